@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import DataQualityError, custom_check
-from starmart.plans import marts, models, quality, refresh
+from starmart.plans import (audits, catalog, customers, history, marts, models, quality,
+                            refresh, sales)
 from starmart.session import scratch_path
 from starmart.sources.store import TableStore
 from starmart.sources.tables import read_staging, read_table
@@ -145,3 +146,202 @@ def custom_quality_check(spark: SparkSession, folder: str) -> DataFrame:
     large = fact(spark, folder).agg(F.count_if(F.col("quantity") > 8).alias("n"))
     return custom_check(spark, "fact_large_quantity", large, expect_zero=False)
 
+
+
+# --- sales reports -----------------------------------------------------------
+
+def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of qualifying orders."""
+    return sales.revenue_by_month(fact(spark, folder))
+
+
+def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units per category and month."""
+    return sales.revenue_by_category_month(fact(spark, folder), dim_products(spark, folder))
+
+
+def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, orders and revenue per customer state."""
+    return sales.revenue_by_state(fact(spark, folder), dim_customers(spark, folder))
+
+
+def revenue_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and products sold per supplier."""
+    return sales.revenue_by_supplier(fact(spark, folder), dim_products(spark, folder))
+
+
+def status_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and stated value per day and raw status."""
+    return sales.status_mix_daily(fact(spark, folder))
+
+
+def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders by final status and return rate per product."""
+    return sales.return_rate_by_product(fact(spark, folder))
+
+
+def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Return rate and returned value per category."""
+    return sales.return_rate_by_category(fact(spark, folder), dim_products(spark, folder))
+
+
+def top10_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling products of each category, ties at the cut kept."""
+    return sales.top_products_per_category(build_mart_top_products(spark, folder))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """ABC classes of sold products by cumulative revenue share."""
+    return sales.product_abc_classes(build_mart_top_products(spark, folder))
+
+
+def product_rolling_7d_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and selling day: units that day and over seven calendar days."""
+    return sales.product_rolling_7d_units(fact(spark, folder))
+
+
+def order_vs_catalog_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Charged prices against the current US list price per product."""
+    return sales.order_vs_catalog_price_gap(fact(spark, folder), dim_products(spark, folder))
+
+
+def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact order value percentiles per category."""
+    return sales.order_value_percentiles(fact(spark, folder), dim_products(spark, folder))
+
+
+def daily_revenue_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero-filled daily revenue with a seven-calendar-day rolling sum."""
+    return sales.daily_revenue_calendar(fact(spark, folder))
+
+
+def revenue_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days more than three standard deviations from the trailing 28-day mean."""
+    return sales.revenue_anomaly_days(fact(spark, folder))
+
+
+def mart_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Qualifying revenue reconciled with the three marts' totals."""
+    return sales.mart_revenue_reconciliation(fact(spark, folder), dim_products(spark, folder),
+                                             dim_customers(spark, folder))
+
+
+# --- customer analytics --------------------------------------------------------
+
+def new_vs_returning_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """New and returning buying customers per day."""
+    return customers.new_vs_returning_daily(fact(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohort retention."""
+    return customers.customer_cohort_retention(fact(spark, folder))
+
+
+def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat-purchase rhythm per customer."""
+    return customers.customer_order_gaps(fact(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores per buying customer."""
+    return customers.customer_rfm_scores(build_mart_customer_ltv(spark, folder))
+
+
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and revenue per state and lifetime-value segment."""
+    return customers.segment_summary(build_mart_customer_ltv(spark, folder))
+
+
+def customer_days_to_first_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from sign-up to first qualifying order per buying customer."""
+    return customers.customer_days_to_first_order(build_mart_customer_ltv(spark, folder))
+
+
+def email_domain_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying customers and lifetime revenue per email domain."""
+    return customers.email_domain_revenue(build_mart_customer_ltv(spark, folder))
+
+
+def customer_email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised emails shared by several customers."""
+    return customers.customer_email_duplicates(dim_customers(spark, folder))
+
+
+# --- catalogue ---------------------------------------------------------------------
+
+def eu_us_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Current EU and US list prices per product on both sheets."""
+    return catalog.eu_us_price_gap(read_table(spark, folder, "catalog_sheets"))
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of stock cover per US product."""
+    return catalog.stock_cover_days(fact(spark, folder), dim_products(spark, folder))
+
+
+def inventory_value_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Products, units on hand and stock value per supplier."""
+    return catalog.inventory_value_by_supplier(dim_products(spark, folder))
+
+
+# --- audits --------------------------------------------------------------------------
+
+def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact orders whose customer or product has no dimension row."""
+    return audits.orphan_rows_report(fact(spark, folder), dim_customers(spark, folder),
+                                     dim_products(spark, folder))
+
+
+def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids repeated in the order and customer staging tables."""
+    st = read_staging(spark, folder)
+    return audits.duplicate_keys_report(st["order_feed"], st["customer_feed"])
+
+
+def invalid_price_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact orders whose total does not match quantity times price."""
+    return audits.invalid_price_orders(fact(spark, folder))
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per column of the three staging tables."""
+    return audits.column_null_profile(read_staging(spark, folder))
+
+
+def status_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw status spelling in the order feed."""
+    return audits.status_value_audit(read_table(spark, folder, "order_feed"))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between order date and first arrival in staging."""
+    return audits.late_arrival_report(read_table(spark, folder, "order_feed"), fact(spark, folder))
+
+
+def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest load, loads and rows of the latest load per staging table."""
+    return audits.table_freshness(read_staging(spark, folder))
+
+
+# --- history -------------------------------------------------------------------------
+
+def fact_orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact as it stood at 2024-01-01 00:00 UTC."""
+    return history.fact_orders_as_of(read_table(spark, folder, "order_feed"),
+                                     history.FACT_ORDERS_AS_OF_INSTANT.replace(" ", "T") + "Z")
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes between successive loads of an order."""
+    return history.order_status_transitions(read_table(spark, folder, "order_feed"))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versioned list prices per product and sheet."""
+    return history.product_price_history(read_table(spark, folder, "catalog_sheets"))
+
+
+def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versioned customer attributes with validity intervals."""
+    return history.customer_scd2_history(read_table(spark, folder, "customer_feed"))

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # monotonically_increasing_id keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
@@ -96,3 +97,38 @@ def rank_desc(df: DataFrame, value: str, out: str,
     firsts = numbered.groupBy(F.col(value).alias("_tie")).agg(F.min("_rn").alias(out))
     return (numbered.join(firsts, F.col(value).eqNullSafe(F.col("_tie")))
                     .drop("_rn", "_tie").withColumn(out, F.col(out).cast("long")))
+
+
+def cumulative_sum(df: DataFrame, value: str, order: Sequence[Column], out: str,
+                   num_partitions: int | None = None, with_total: str | None = None) -> DataFrame:
+    """Running sum of an integer ``value`` (nulls count as 0) in ``order`` over the frame.
+
+    Same scheme as :func:`row_number`: range partitions, a running sum inside
+    each partition (a vectorised pandas cumsum over the sorted batches), and
+    per-partition totals as offsets. ``order`` must be a total order.
+    """
+    n = _partitions(df, num_partitions)
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_pid", F.spark_partition_id().cast("long")))
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
+
+    def running(batches):
+        carry = 0
+        for pdf in batches:
+            local = pdf[value].fillna(0).astype("int64").cumsum() + carry
+            if len(local):
+                carry = int(local.iloc[-1])
+            yield pdf.assign(_local=local)
+
+    local = ranged.mapInPandas(running, schema=schema).checkpoint(eager=True)
+    totals = local.groupBy("_pid").agg(F.sum(F.coalesce(F.col(value), F.lit(0))).alias("_sum"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding,
+                                                    Window.unboundedFollowing)
+    # One row per partition, so the broadcast is bounded by num_partitions.
+    offsets = totals.select("_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"),
+                            F.sum("_sum").over(everything).alias("_total"))
+    res = local.join(F.broadcast(offsets), "_pid").withColumn(out, F.col("_off") + F.col("_local"))
+    if with_total:
+        res = res.withColumn(with_total, F.col("_total"))
+    return res.drop("_pid", "_local", "_off", "_total")

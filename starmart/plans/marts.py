@@ -136,7 +136,7 @@ def build_mart_customer_ltv(fact: DataFrame, dim_customers: DataFrame) -> DataFr
 
 # Reference SQL for the marts (DuckDB dialect), built on the model SQL.
 # Money is summed in integer cents; means round half away from zero.
-def _with_models(body: str) -> str:
+def with_models(body: str) -> str:
     from starmart.plans.models import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_ORDERS_SQL
     return (f"WITH fact_orders AS ({FACT_ORDERS_SQL}),\n"
             f"dim_customers AS ({DIM_CUSTOMERS_SQL}),\n"
@@ -167,7 +167,7 @@ SELECT order_date, total_orders, unique_customers,
          AS revenue_dod_pct
 FROM w
 """
-MART_DAILY_REVENUE_SQL = _with_models(DAILY_REVENUE_BODY)
+MART_DAILY_REVENUE_SQL = with_models(DAILY_REVENUE_BODY)
 
 TOP_PRODUCTS_BODY = f"""
 , sales AS (
@@ -187,7 +187,7 @@ SELECT product_id, product_name, category, supplier, total_orders, units_sold,
        rank() OVER (PARTITION BY category ORDER BY cents DESC NULLS FIRST) AS category_rank
 FROM j
 """
-MART_TOP_PRODUCTS_SQL = _with_models(TOP_PRODUCTS_BODY)
+MART_TOP_PRODUCTS_SQL = with_models(TOP_PRODUCTS_BODY)
 
 CUSTOMER_LTV_BODY = f"""
 , sales AS (
@@ -208,4 +208,4 @@ SELECT customer_id, full_name, email, address_state, customer_since, total_order
        CAST(q AS INTEGER) AS ltv_quartile
 FROM j
 """
-MART_CUSTOMER_LTV_SQL = _with_models(CUSTOMER_LTV_BODY)
+MART_CUSTOMER_LTV_SQL = with_models(CUSTOMER_LTV_BODY)

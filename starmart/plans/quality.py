@@ -98,10 +98,10 @@ FROM m
 
 def _mart_checks_sql() -> str:
     from starmart.plans.marts import (CUSTOMER_LTV_BODY, DAILY_REVENUE_BODY,
-                                      TOP_PRODUCTS_BODY, _with_models)
+                                      TOP_PRODUCTS_BODY, with_models)
 
     def count_of(body: str, where: str = "") -> str:
-        return f"(SELECT count(*) FROM ({_with_models(body)}) {where})"
+        return f"(SELECT count(*) FROM ({with_models(body)}) {where})"
     return f"""
 WITH m AS (
   SELECT 1 AS position, 'mart_daily_revenue_rows' AS "check", {count_of(DAILY_REVENUE_BODY)} AS observed, false AS z

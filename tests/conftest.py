@@ -64,7 +64,7 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 9)
+        return float(f"{value:.10g}")
     if isinstance(value, decimal.Decimal):
         return str(value.quantize(decimal.Decimal("0.01")))
     if isinstance(value, dt.datetime):

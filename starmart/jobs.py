@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import DataQualityError, custom_check
-from starmart.plans import (audits, catalog, customers, history, marts, models, quality,
-                            refresh, sales)
+from starmart.plans import (audits, catalog, customers, history, loads, marts, models,
+                            quality, refresh, sales)
+from starmart.sources import exports
 from starmart.session import scratch_path
 from starmart.sources.store import TableStore
 from starmart.sources.tables import read_staging, read_table
@@ -345,3 +346,101 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versioned customer attributes with validity intervals."""
     return history.customer_scd2_history(read_table(spark, folder, "customer_feed"))
+
+
+# --- loads from raw files ------------------------------------------------------------
+
+# Load instant stamped on rows staged from the raw export tables.
+LOAD_INSTANT = "2025-01-01T06:00:00Z"
+
+
+def stage_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the order CSV export lines; returns the stored staging table."""
+    staged, _ = loads.stage_orders_csv(read_table(spark, folder, "order_export_lines"),
+                                       LOAD_INSTANT)
+    store = new_store(spark, "csv-load")
+    loads.load_to_staging(store, staged, "stg_orders")
+    return store.read("stg_orders")
+
+
+def order_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines rejected by the CSV order load, with the reason."""
+    _, rejected = loads.stage_orders_csv(read_table(spark, folder, "order_export_lines"),
+                                         LOAD_INSTANT)
+    return rejected
+
+
+def stage_customers_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the customer JSON lines (address flattened); returns the stored table."""
+    staged, _ = loads.stage_customers_json(read_table(spark, folder, "customer_json_lines"),
+                                           LOAD_INSTANT)
+    store = new_store(spark, "json-load")
+    loads.load_to_staging(store, staged, "stg_customers")
+    return store.read("stg_customers")
+
+
+def customer_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON lines rejected by the customer load, with the reason."""
+    _, rejected = loads.stage_customers_json(read_table(spark, folder, "customer_json_lines"),
+                                             LOAD_INSTANT)
+    return rejected
+
+
+def reload_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load order_feed into stg_orders twice; the second load replaces the first."""
+    store = new_store(spark, "reload")
+    rows = read_table(spark, folder, "order_feed")
+    loads.load_to_staging(store, rows, "stg_orders")
+    loads.load_to_staging(store, rows, "stg_orders")
+    return store.read("stg_orders")
+
+
+# --- exports ---------------------------------------------------------------------------
+
+def export_marts_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three marts as CSV folders; returns the daily mart read back."""
+    out = scratch_path(spark, "csv-export")
+    f = fact(spark, folder)
+    marts_by_name = {
+        "mart_daily_revenue": marts.build_mart_daily_revenue(f),
+        "mart_top_products": marts.build_mart_top_products(f, dim_products(spark, folder)),
+        "mart_customer_ltv": marts.build_mart_customer_ltv(f, dim_customers(spark, folder)),
+    }
+    for name, df in marts_by_name.items():
+        exports.write_csv(df, f"{out}/{name}")
+    daily = marts_by_name["mart_daily_revenue"]
+    return exports.read_csv_as(spark, f"{out}/mart_daily_revenue", daily.schema)
+
+
+def export_customers_nested_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the customer dimension as nested JSON Lines; returns the files read back."""
+    out = scratch_path(spark, "json-export")
+    exports.write_json_lines(exports.nest_customers(dim_customers(spark, folder)), out)
+    return exports.read_json_lines_as(spark, out, exports.NESTED_CUSTOMER)
+
+
+# In-process embedded database used as the JDBC target of the round trip.
+JDBC_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def orders_jdbc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order fact to a database table twice (replacing rows) and read it back.
+
+    Uses an in-memory embedded database, which lives inside the Spark
+    driver's JVM; on a cluster, point the URL at a shared database.
+    """
+    url = f"jdbc:derby:memory:starmart_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": JDBC_DRIVER}
+    f = fact(spark, folder)
+    exports.jdbc_replace(f, url, "FACT_ORDERS", props)
+    exports.jdbc_replace(f, url, "FACT_ORDERS", props)
+    back = exports.jdbc_read(spark, url, "FACT_ORDERS", f.schema, props)
+    return back
+
+
+def write_fact_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the order fact partitioned by order date; returns it read back in full."""
+    out = scratch_path(spark, "fact-by-date")
+    f = fact(spark, folder)
+    exports.write_by_date(f, out)
+    return exports.read_by_date(spark, out, f.schema)

@@ -105,6 +105,24 @@ class TableStore:
         self._commit(name, version, run_id, rows)
         return rows
 
+    def reload(self, df: DataFrame, name: str, run_id: str | None = None) -> int:
+        """Replace a staging table's rows with one load, keeping its stored schema.
+
+        The first load creates the table with ``df``'s schema. Later loads
+        bind columns by name: an input column the stored schema lacks fails
+        the load; a stored column the input lacks becomes null. Returns the
+        row count of the load.
+        """
+        current = self.current_version(name)
+        if current is not None:
+            stored = self.read(name).schema
+            extra = [c for c in df.columns if c not in stored.fieldNames()]
+            if extra:
+                raise ValueError(f"{name}: input columns {extra} are not in the stored schema")
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
+                             else F.lit(None).cast(f.dataType).alias(f.name) for f in stored])
+        return self.write(df, name, run_id=run_id)
+
     def _validate(self, stored: DataFrame, name: str, key) -> int:
         if not key:
             return stored.count()

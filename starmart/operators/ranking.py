@@ -19,6 +19,13 @@ re-runs.
 
 Ranking within groups (``partition_by``) uses a partitioned window: each
 group is ranked by its own task.
+
+When the optimizer's upper bound on the input size is below
+``SINGLE_TASK_MAX_BYTES`` (setting ``starmart.ranking.singleTaskMaxBytes``),
+the plain window is used instead: one task sorting a few hundred
+megabytes is cheaper than the sampling, checkpoint and join above. The
+bound is Spark's own plan statistic, which never underestimates a scan and
+its aggregates, so large inputs always take the distributed path.
 """
 
 from __future__ import annotations
@@ -34,6 +41,21 @@ _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
+# Inputs up to this many bytes (by the optimizer's estimate) are ranked in one task.
+SINGLE_TASK_MAX_BYTES = 256 * 1024 * 1024
+
+
+def fits_one_task(df: DataFrame) -> bool:
+    """True when the optimizer bounds ``df`` below the single-task limit."""
+    limit = int(df.sparkSession.conf.get("starmart.ranking.singleTaskMaxBytes",
+                                         str(SINGLE_TASK_MAX_BYTES)))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return False
+    return size <= limit
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
@@ -47,6 +69,12 @@ def row_number(df: DataFrame, order: Sequence[Column], out: str = "row_number",
     ``order`` must be a total order. With ``with_total``, also add the frame's
     row count under that name.
     """
+    if fits_one_task(df):
+        w = Window.orderBy(*order)
+        out_df = df.withColumn(out, F.row_number().over(w).cast("long"))
+        if with_total:
+            out_df = out_df.withColumn(with_total, F.count(F.lit(1)).over(Window.partitionBy()))
+        return out_df
     n = _partitions(df, num_partitions)
     numbered = (df.repartitionByRange(n, *order)
                   .sortWithinPartitions(*order)
@@ -88,8 +116,8 @@ def rank_desc(df: DataFrame, value: str, out: str,
 
     Equal values share a rank and the next rank skips.
     """
-    if partition_by:
-        w = Window.partitionBy(*partition_by).orderBy(F.col(value).desc_nulls_first())
+    if partition_by or fits_one_task(df):
+        w = Window.partitionBy(*(partition_by or [])).orderBy(F.col(value).desc_nulls_first())
         return df.withColumn(out, F.rank().over(w).cast("long"))
     ordered = [F.col(value).desc_nulls_first()] + [F.col(c).asc_nulls_last()
                                                    for c in df.columns if c != value]
@@ -107,6 +135,14 @@ def cumulative_sum(df: DataFrame, value: str, order: Sequence[Column], out: str,
     each partition (a vectorised pandas cumsum over the sorted batches), and
     per-partition totals as offsets. ``order`` must be a total order.
     """
+    if fits_one_task(df):
+        running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        value_or_zero = F.coalesce(F.col(value), F.lit(0))
+        res = df.withColumn(out, F.sum(value_or_zero).over(running).cast("long"))
+        if with_total:
+            res = res.withColumn(with_total,
+                                 F.sum(value_or_zero).over(Window.partitionBy()).cast("long"))
+        return res
     n = _partitions(df, num_partitions)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id().cast("long")))

@@ -48,6 +48,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commits made through this object, so that reading a table it just
+        # wrote does not need a job over the commit log.
+        self._known: dict[str, dict] = {}
 
     def _commits_path(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
@@ -66,6 +69,8 @@ class TableStore:
 
     def current_version(self, name: str) -> dict | None:
         """The last commit of the table, or None."""
+        if name in self._known:
+            return self._known[name]
         row = (self.commits(name).orderBy(F.col("version").desc()).limit(1).collect())
         return row[0].asDict() if row else None
 
@@ -81,6 +86,9 @@ class TableStore:
 
     def committed_in_run(self, name: str, run_id: str) -> bool:
         """True when the table already has a commit from ``run_id``."""
+        known = self._known.get(name)
+        if known is not None and known["run_id"] == run_id:
+            return True
         return self.commits(name).where(F.col("run_id") == run_id).limit(1).count() > 0
 
     def write(self, df: DataFrame, name: str, key: Sequence[str] | str | None = None,
@@ -140,7 +148,8 @@ class TableStore:
         return int(stats["rows"] or 0)
 
     def _commit(self, name: str, version: str, run_id: str | None, rows: int) -> None:
-        record = [(name, version, run_id, rows, dt.datetime.now(dt.timezone.utc).isoformat())]
-        (self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1)
+        record = (name, version, run_id, rows, dt.datetime.now(dt.timezone.utc).isoformat())
+        (self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1)
              .write.mode("append").json(self._commits_path(name)))
+        self._known[name] = dict(zip(_COMMIT_SCHEMA.fieldNames(), record))
         log.info("committed %s version %s (%d rows)", name, version, rows)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import DataQualityError, custom_check
-from starmart.plans import (audits, catalog, customers, history, loads, marts, models,
-                            quality, refresh, sales)
+from starmart.plans import (audits, catalog, customers, history, incremental, loads, marts,
+                            models, quality, refresh, sales)
 from starmart.sources import exports
 from starmart.session import scratch_path
 from starmart.sources.store import TableStore
@@ -444,3 +444,35 @@ def write_fact_by_date(spark: SparkSession, folder: str) -> DataFrame:
     f = fact(spark, folder)
     exports.write_by_date(f, out)
     return exports.read_by_date(spark, out, f.schema)
+
+
+# --- incremental maintenance -------------------------------------------------------------
+
+# Loads merged per step by the incremental jobs (about a quarter of daily loads).
+LOADS_PER_MERGE = 92
+
+
+def merge_order_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the order feed's loads, oldest first, into an initially empty stored fact."""
+    store = new_store(spark, "merge-orders")
+    return incremental.merge_order_loads(spark, store, read_table(spark, folder, "order_feed"),
+                                         LOADS_PER_MERGE)
+
+
+def merge_customer_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the customer feed's loads into an initially empty stored dimension."""
+    store = new_store(spark, "merge-customers")
+    return incremental.merge_customer_loads(
+        spark, store, read_table(spark, folder, "customer_feed"), LOADS_PER_MERGE)
+
+
+# Date range recomputed by the range refresh job.
+REFRESH_RANGE = ("2024-06-01", "2024-06-30")
+
+
+def refresh_daily_mart_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the daily mart, then recompute June 2024 only; returns that range's rows."""
+    store = new_store(spark, "range-refresh")
+    f = fact(spark, folder)
+    store.write(marts.build_mart_daily_revenue(f), "mart_daily_revenue", key="order_date")
+    return incremental.refresh_daily_range(store, f, *REFRESH_RANGE)

@@ -131,6 +131,19 @@ class TableStore:
                              else F.lit(None).cast(f.dataType).alias(f.name) for f in stored])
         return self.write(df, name, run_id=run_id)
 
+    def append_log(self, rows: DataFrame, name: str) -> None:
+        """Append records to an append-only log (e.g. the loads a table has applied)."""
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/_logs/{name}")
+
+    def read_log(self, name: str) -> DataFrame | None:
+        """All records of a log, or None when nothing was appended yet."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/_logs/{name}")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
     def _validate(self, stored: DataFrame, name: str, key) -> int:
         if not key:
             return stored.count()

@@ -18,6 +18,7 @@ from starmart.operators.checks import DataQualityError, custom_check
 from starmart.plans import (audits, catalog, customers, history, incremental, loads, marts,
                             models, quality, refresh, sales)
 from starmart.sources import exports
+from starmart.streaming import orders as stream_orders
 from starmart.session import scratch_path
 from starmart.sources.store import TableStore
 from starmart.sources.tables import read_staging, read_table
@@ -476,3 +477,45 @@ def refresh_daily_mart_range(spark: SparkSession, folder: str) -> DataFrame:
     f = fact(spark, folder)
     store.write(marts.build_mart_daily_revenue(f), "mart_daily_revenue", key="order_date")
     return incremental.refresh_daily_range(store, f, *REFRESH_RANGE)
+
+
+# --- streaming -----------------------------------------------------------------------------
+
+
+def _stream_parts(spark: SparkSession, name: str):
+    return new_store(spark, name), scratch_path(spark, f"{name}-checkpoint")
+
+
+def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact kept current from the order feed read as a stream."""
+    store, checkpoint = _stream_parts(spark, "stream-fact")
+    return stream_orders.stream_fact_orders(stream_orders.feed_stream(spark, folder),
+                                            store, checkpoint)
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue kept current from the order stream."""
+    store, checkpoint = _stream_parts(spark, "stream-daily")
+    return stream_orders.stream_daily_revenue(stream_orders.feed_stream(spark, folder),
+                                              store, checkpoint)
+
+
+def stream_drop_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The order stream with exact repeated rows removed, appended to a table."""
+    sink = scratch_path(spark, "stream-distinct")
+    return stream_orders.stream_drop_exact_duplicates(
+        stream_orders.feed_stream(spark, folder), sink, f"{sink}-checkpoint")
+
+
+def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-load data-quality counters from the order stream."""
+    store, checkpoint = _stream_parts(spark, "stream-monitor")
+    return stream_orders.stream_load_monitor(stream_orders.feed_stream(spark, folder),
+                                             store, checkpoint)
+
+
+def stream_on_time_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-day on-time and late order counts from the order stream."""
+    store, checkpoint = _stream_parts(spark, "stream-on-time")
+    return stream_orders.stream_on_time_order_counts(stream_orders.feed_stream(spark, folder),
+                                                     store, checkpoint)

@@ -100,6 +100,18 @@ class TableStore:
         With ``key``, the written rows are checked first: a null or repeated
         key raises :class:`TableRejected` and nothing is committed.
         """
+        version, rows = self.prepare(df, name, key, sort_by, partition_by)
+        self.publish(name, version, rows, run_id)
+        return rows
+
+    def prepare(self, df: DataFrame, name: str, key: Sequence[str] | str | None = None,
+                sort_by: Sequence[str] | None = None,
+                partition_by: Sequence[str] | None = None) -> tuple[str, int]:
+        """Write and check a new version without making it current.
+
+        Returns ``(version, row_count)`` for :meth:`publish`; until then
+        readers keep seeing the previous version.
+        """
         version = (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
                    + "-" + uuid.uuid4().hex[:8])
         path = self._version_path(name, version)
@@ -108,10 +120,15 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        stored = self.spark.read.parquet(path)
-        rows = self._validate(stored, name, key)
+        return version, self._validate(self.spark.read.parquet(path), name, key)
+
+    def read_version(self, name: str, version: str) -> DataFrame:
+        """A prepared or committed version of a table."""
+        return self.spark.read.parquet(self._version_path(name, version))
+
+    def publish(self, name: str, version: str, rows: int, run_id: str | None = None) -> None:
+        """Make a prepared version current by appending its commit record."""
         self._commit(name, version, run_id, rows)
-        return rows
 
     def reload(self, df: DataFrame, name: str, run_id: str | None = None) -> int:
         """Replace a staging table's rows with one load, keeping its stored schema.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import DataQualityError, custom_check
-from starmart.plans import (audits, catalog, customers, history, incremental, loads, marts,
+from starmart.plans import (approx, audits, catalog, customers, history, incremental, loads, marts,
                             models, quality, refresh, sales)
 from starmart.sources import exports
 from starmart.streaming import orders as stream_orders
@@ -519,3 +519,25 @@ def stream_on_time_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     store, checkpoint = _stream_parts(spark, "stream-on-time")
     return stream_orders.stream_on_time_order_counts(stream_orders.feed_stream(spark, folder),
                                                      store, checkpoint)
+
+
+# --- approximate aggregates and sampling -----------------------------------------------------
+
+def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buying customers per day."""
+    return approx.approx_distinct_customers_daily(fact(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate order value quantiles per category and month."""
+    return approx.approx_order_value_quantiles(fact(spark, folder), dim_products(spark, folder))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with more than one percent of a month's qualifying orders."""
+    return approx.approx_heavy_hitter_products(fact(spark, folder))
+
+
+def sample_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded one-percent sample of fact orders from every status."""
+    return approx.sample_orders_by_status(fact(spark, folder))

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import DataQualityError, custom_check
-from starmart.plans import (approx, audits, catalog, customers, history, incremental, loads, marts,
-                            models, quality, refresh, sales)
+from starmart.plans import (approx, audits, catalog, customers, graphs, history, incremental,
+                            learning, loads, marts, models, quality, refresh, sales)
 from starmart.sources import exports
+from starmart.sources import json_lines as json_parse
 from starmart.streaming import orders as stream_orders
 from starmart.session import scratch_path
 from starmart.sources.store import TableStore
@@ -541,3 +542,52 @@ def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
 def sample_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded one-percent sample of fact orders from every status."""
     return approx.sample_orders_by_status(fact(spark, folder))
+
+
+# --- linking records and models ----------------------------------------------------------
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers linked transitively through a shared email or phone number."""
+    return graphs.identity_clusters(dim_customers(spark, folder))
+
+
+def fuzzy_customer_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records from the feed and the sign-up files that likely describe one person.
+
+    Records are the latest feed record per customer and every accepted
+    sign-up line; each gets the id of its match group.
+    """
+    feed = dim_customers(spark, folder).select(
+        F.concat(F.lit("feed:"), F.col("customer_id")).alias("record_id"),
+        F.lit("customer_feed").alias("source"), "customer_id",
+        F.col("full_name").alias("name"), "email", "address_street", "address_zip")
+    lines = read_table(spark, folder, "customer_json_lines")
+    signups = (json_parse.parse_customer_lines(lines).where(F.col("reason").isNull())
+               .select(F.concat(F.lit("signup:"), F.col("file_name"), F.lit(":"),
+                                F.col("line_no").cast("string")).alias("record_id"),
+                       F.lit("customer_json_lines").alias("source"), "customer_id", "name",
+                       "email", "address_street", "address_zip"))
+    records = feed.unionByName(signups)
+    matches = graphs.fuzzy_customer_matches(records)
+    return records.join(matches, "record_id").select(
+        "record_id", "source", "customer_id", "name", "match_id", "match_size")
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Four behavioural segments by k-means on spend, frequency and recency."""
+    return learning.kmeans_segments(customer_rfm_scores(spark, folder))
+
+
+def predict_order_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Return probability of each delivered order from 2024-07-01 on."""
+    return learning.order_return_risk(fact(spark, folder), dim_products(spark, folder))
+
+
+def predict_customer_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probability of each customer who bought before 2024-07-01."""
+    return learning.churn_risk(fact(spark, folder))
+
+
+def forecast_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily units per product for the four weeks after the last order date."""
+    return learning.demand_forecast(fact(spark, folder))

@@ -91,7 +91,7 @@ def sample_orders_by_status(fact: DataFrame, fraction: float = SAMPLE_FRACTION,
     same seed). A stratum whose draw picks nothing contributes its order
     with the smallest hash, found by a per-status aggregate, not a window.
     """
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("order_id"))) % 1_000_000_007) / 1_000_000_007.0
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(1_000_000_007)) / 1_000_000_007.0
     scored = fact.withColumn("_u", u)
     picked = scored.where(F.col("_u") < fraction)
     strata = scored.groupBy("status").agg(F.count_if(F.col("_u") < fraction).alias("_k"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import DataQualityError, custom_check
+from starmart.operators.ranking import materialize
 from starmart.plans import (approx, audits, catalog, customers, graphs, history, incremental,
                             learning, loads, marts, models, quality, refresh, sales)
 from starmart.sources import exports
@@ -92,8 +93,11 @@ def model_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The five mart checks over freshly built marts."""
-    f = fact(spark, folder)
+    """The five mart checks over freshly built marts.
+
+    The fact feeds all three marts, so it is built once and checkpointed.
+    """
+    f, _ = materialize(fact(spark, folder))
     return quality.mart_checks(
         spark, marts.build_mart_daily_revenue(f),
         marts.build_mart_top_products(f, dim_products(spark, folder)),

@@ -1,31 +1,31 @@
-"""Ranks and tiles over a whole table without a single-task sort.
+"""Ranks, tiles and running sums over a whole table without a single-task sort.
 
 A window with no ``PARTITION BY`` runs in one task, which does not scale to
-a table of customers. Here the rows are range-partitioned on the ordering
-(Spark samples the keys for balanced ranges), sorted within each partition
-and numbered locally; each partition's row count gives the offset of its
-first row. Only the per-partition counts (one row per partition) are
-broadcast. The numbered rows are checkpointed to the shared checkpoint
-folder, so the numbering stays fixed if an executor is lost and a stage
-re-runs.
-
-* ``row_number``: the distributed number above; the ordering must be total
-  (end it with a unique key).
+a table of customers. The distributed form here range-partitions the rows
+on the ordering (Spark samples the keys for balanced ranges), sorts within
+each partition and numbers rows locally; each partition's row count gives
+the offset of its first row, and only those counts (one row per partition)
+are broadcast.
+
+The input is first checkpointed to the shared checkpoint folder
+(:func:`materialize`). That computes the upstream plan once, gives an exact
+row count for choosing the plan, and makes everything downstream
+deterministic: the range sampling, the partition contents and the row
+numbers are the same however often a stage is recomputed, for instance
+after a lost executor. Inputs of at most ``SINGLE_TASK_MAX_ROWS`` rows
+(setting ``starmart.ranking.singleTaskMaxRows``) use a plain window, which
+is cheaper at that size.
+
+* ``row_number``: the ordering must be total (end it with a unique key).
 * ``rank_desc``: ``1 +`` the rows with a greater value, i.e. the smallest row
-  number of the value's tie group. Ties are resolved by an aggregate and a
+  number of the value's tie group; ties are resolved by an aggregate and a
   join on the value, which adaptive execution splits if one value is hot.
 * ``ntile``: the standard tile formula on the row number and the row count;
   buckets differ in size by at most one, larger buckets first.
+* ``cumulative_sum``: a running sum in the same scheme.
 
 Ranking within groups (``partition_by``) uses a partitioned window: each
 group is ranked by its own task.
-
-When the optimizer's upper bound on the input size is below
-``SINGLE_TASK_MAX_BYTES`` (setting ``starmart.ranking.singleTaskMaxBytes``),
-the plain window is used instead: one task sorting a few hundred
-megabytes is cheaper than the sampling, checkpoint and join above. The
-bound is Spark's own plan statistic, which never underestimates a scan and
-its aggregates, so large inputs always take the distributed path.
 """
 
 from __future__ import annotations
@@ -36,24 +36,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Inputs with at most this many rows are ordered by one window task.
+SINGLE_TASK_MAX_ROWS = 2_000_000
 # monotonically_increasing_id keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
-# Inputs up to this many bytes (by the optimizer's estimate) are ranked in one task.
-SINGLE_TASK_MAX_BYTES = 256 * 1024 * 1024
+def materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` to the shared checkpoint folder; return it with its row count."""
+    saved = df.checkpoint(eager=True)
+    return saved, saved.count()
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """True when the optimizer bounds ``df`` below the single-task limit."""
-    limit = int(df.sparkSession.conf.get("starmart.ranking.singleTaskMaxBytes",
-                                         str(SINGLE_TASK_MAX_BYTES)))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return False
-    return size <= limit
+def _single_task(df: DataFrame, rows: int) -> bool:
+    limit = int(df.sparkSession.conf.get("starmart.ranking.singleTaskMaxRows",
+                                         str(SINGLE_TASK_MAX_ROWS)))
+    return rows <= limit
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -62,34 +61,39 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _offsets(counts: DataFrame, value: str) -> DataFrame:
+    """Per partition: the sum of ``value`` over earlier partitions, and the grand total.
+
+    ``counts`` has one row per partition, so this window and the broadcast
+    that follows are bounded by the number of partitions.
+    """
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding,
+                                                    Window.unboundedFollowing)
+    return counts.select("_pid", F.coalesce(F.sum(value).over(before), F.lit(0)).alias("_off"),
+                         F.sum(value).over(everything).alias("_total"))
+
+
 def row_number(df: DataFrame, order: Sequence[Column], out: str = "row_number",
-               num_partitions: int | None = None, with_total: str | None = None) -> DataFrame:
+               num_partitions: int | None = None, with_total: str | None = None,
+               rows: int | None = None) -> DataFrame:
     """Add a 1-based row number in ``order`` across the whole frame.
 
-    ``order`` must be a total order. With ``with_total``, also add the frame's
-    row count under that name.
+    ``order`` must be a total order. With ``with_total``, also add the row
+    count. Pass ``rows`` only for a frame returned by :func:`materialize`
+    (or derived from one by deterministic steps).
     """
-    if fits_one_task(df):
-        w = Window.orderBy(*order)
-        out_df = df.withColumn(out, F.row_number().over(w).cast("long"))
-        if with_total:
-            out_df = out_df.withColumn(with_total, F.count(F.lit(1)).over(Window.partitionBy()))
-        return out_df
-    n = _partitions(df, num_partitions)
-    numbered = (df.repartitionByRange(n, *order)
+    if rows is None:
+        df, rows = materialize(df)
+    if _single_task(df, rows):
+        out_df = df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
+        return out_df.withColumn(with_total, F.lit(rows).cast("long")) if with_total else out_df
+    numbered = (df.repartitionByRange(_partitions(df, num_partitions), *order)
                   .sortWithinPartitions(*order)
                   .withColumn("_mid", F.monotonically_increasing_id())
-                  .withColumn("_pid", F.shiftright("_mid", _PARTITION_SHIFT))
-                  .checkpoint(eager=True))
+                  .withColumn("_pid", F.shiftright("_mid", _PARTITION_SHIFT)))
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding,
-                                                    Window.unboundedFollowing)
-    # One row per partition: a size bound of num_partitions rows.
-    offsets = counts.select("_pid",
-                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
-                            F.sum("_cnt").over(everything).alias("_total"))
-    out_df = numbered.join(F.broadcast(offsets), "_pid").withColumn(
+    out_df = numbered.join(F.broadcast(_offsets(counts, "_cnt")), "_pid").withColumn(
         out, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)) + 1)
     if with_total:
         out_df = out_df.withColumn(with_total, F.col("_total"))
@@ -97,9 +101,9 @@ def row_number(df: DataFrame, order: Sequence[Column], out: str = "row_number",
 
 
 def ntile(df: DataFrame, buckets: int, order: Sequence[Column], out: str,
-          num_partitions: int | None = None) -> DataFrame:
+          num_partitions: int | None = None, rows: int | None = None) -> DataFrame:
     """Split rows in ``order`` into ``buckets`` consecutive near-equal buckets (1-based)."""
-    numbered = row_number(df, order, "_rn", num_partitions, with_total="_n")
+    numbered = row_number(df, order, "_rn", num_partitions, with_total="_n", rows=rows)
     rn, n = F.col("_rn"), F.col("_n")
     q = F.floor(n / buckets).cast("long")
     m = (n - q * buckets).cast("long")
@@ -111,40 +115,47 @@ def ntile(df: DataFrame, buckets: int, order: Sequence[Column], out: str,
 
 def rank_desc(df: DataFrame, value: str, out: str,
               partition_by: Sequence[str] | None = None,
-              num_partitions: int | None = None) -> DataFrame:
+              num_partitions: int | None = None, rows: int | None = None) -> DataFrame:
     """SQL ``RANK() OVER (ORDER BY value DESC NULLS FIRST)`` as a ``long``.
 
     Equal values share a rank and the next rank skips.
     """
-    if partition_by or fits_one_task(df):
-        w = Window.partitionBy(*(partition_by or [])).orderBy(F.col(value).desc_nulls_first())
+    if partition_by:
+        w = Window.partitionBy(*partition_by).orderBy(F.col(value).desc_nulls_first())
+        return df.withColumn(out, F.rank().over(w).cast("long"))
+    if rows is None:
+        df, rows = materialize(df)
+    if _single_task(df, rows):
+        w = Window.orderBy(F.col(value).desc_nulls_first())
         return df.withColumn(out, F.rank().over(w).cast("long"))
     ordered = [F.col(value).desc_nulls_first()] + [F.col(c).asc_nulls_last()
                                                    for c in df.columns if c != value]
-    numbered = row_number(df, ordered, "_rn", num_partitions)
+    numbered = row_number(df, ordered, "_rn", num_partitions, rows=rows)
     firsts = numbered.groupBy(F.col(value).alias("_tie")).agg(F.min("_rn").alias(out))
     return (numbered.join(firsts, F.col(value).eqNullSafe(F.col("_tie")))
                     .drop("_rn", "_tie").withColumn(out, F.col(out).cast("long")))
 
 
 def cumulative_sum(df: DataFrame, value: str, order: Sequence[Column], out: str,
-                   num_partitions: int | None = None, with_total: str | None = None) -> DataFrame:
+                   num_partitions: int | None = None, with_total: str | None = None,
+                   rows: int | None = None) -> DataFrame:
     """Running sum of an integer ``value`` (nulls count as 0) in ``order`` over the frame.
 
-    Same scheme as :func:`row_number`: range partitions, a running sum inside
-    each partition (a vectorised pandas cumsum over the sorted batches), and
-    per-partition totals as offsets. ``order`` must be a total order.
+    ``order`` must be a total order. The running sum inside each range
+    partition is a vectorised pandas cumsum over the sorted batches.
     """
-    if fits_one_task(df):
+    if rows is None:
+        df, rows = materialize(df)
+    value_or_zero = F.coalesce(F.col(value), F.lit(0))
+    if _single_task(df, rows):
         running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        value_or_zero = F.coalesce(F.col(value), F.lit(0))
         res = df.withColumn(out, F.sum(value_or_zero).over(running).cast("long"))
         if with_total:
             res = res.withColumn(with_total,
                                  F.sum(value_or_zero).over(Window.partitionBy()).cast("long"))
         return res
-    n = _partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = (df.repartitionByRange(_partitions(df, num_partitions), *order)
+                .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id().cast("long")))
     schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
 
@@ -156,15 +167,10 @@ def cumulative_sum(df: DataFrame, value: str, order: Sequence[Column], out: str,
                 carry = int(local.iloc[-1])
             yield pdf.assign(_local=local)
 
-    local = ranged.mapInPandas(running, schema=schema).checkpoint(eager=True)
-    totals = local.groupBy("_pid").agg(F.sum(F.coalesce(F.col(value), F.lit(0))).alias("_sum"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding,
-                                                    Window.unboundedFollowing)
-    # One row per partition, so the broadcast is bounded by num_partitions.
-    offsets = totals.select("_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"),
-                            F.sum("_sum").over(everything).alias("_total"))
-    res = local.join(F.broadcast(offsets), "_pid").withColumn(out, F.col("_off") + F.col("_local"))
+    local = ranged.mapInPandas(running, schema=schema)
+    totals = local.groupBy("_pid").agg(F.sum(value_or_zero).alias("_sum"))
+    res = local.join(F.broadcast(_offsets(totals, "_sum")), "_pid") \
+               .withColumn(out, F.col("_off") + F.col("_local"))
     if with_total:
         res = res.withColumn(with_total, F.col("_total"))
     return res.drop("_pid", "_local", "_off", "_total")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import cents, cents_to_money, mean_cents
-from starmart.operators.ranking import ntile
+from starmart.operators.ranking import materialize, ntile
 from starmart.plans.marts import CUSTOMER_LTV_BODY, MEAN_SQL, MONEY_SQL, qualifying_orders, with_models
 
 # Buckets of each RFM score (5 is best).
@@ -82,9 +82,13 @@ def customer_rfm_scores(mart_customer_ltv: DataFrame) -> DataFrame:
         F.datediff(F.lit(latest), F.col("last_order_date")).cast("int").alias("recency_days"),
         F.col("total_orders").alias("frequency"), F.col("lifetime_value").alias("monetary"))
     cid = F.col("customer_id").asc()
-    scored = ntile(base, RFM_BUCKETS, [F.col("recency_days").asc_nulls_last(), cid], "rb")
-    scored = ntile(scored, RFM_BUCKETS, [F.col("frequency").desc_nulls_first(), cid], "fb")
-    scored = ntile(scored, RFM_BUCKETS, [F.col("monetary").desc_nulls_first(), cid], "mb")
+    base, rows = materialize(base)
+    scored = ntile(base, RFM_BUCKETS, [F.col("recency_days").asc_nulls_last(), cid], "rb",
+                   rows=rows)
+    scored = ntile(scored, RFM_BUCKETS, [F.col("frequency").desc_nulls_first(), cid], "fb",
+                   rows=rows)
+    scored = ntile(scored, RFM_BUCKETS, [F.col("monetary").desc_nulls_first(), cid], "mb",
+                   rows=rows)
     top = RFM_BUCKETS + 1
     return scored.select(
         "customer_id", "recency_days", "frequency", "monetary",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import (cents, cents_to_money, is_qualifying, mean_cents,
                                 percent_change)
-from starmart.operators.ranking import ntile, rank_desc
+from starmart.operators.ranking import materialize, ntile, rank_desc
 
 # Rows in the rolling revenue window (the current row and the six before it).
 ROLLING_ROWS = 7
@@ -58,9 +58,22 @@ def daily_revenue_from_base(base: DataFrame) -> DataFrame:
         percent_change(F.col("revenue_cents"), previous).alias("revenue_dod_pct"))
 
 
+# Row order of each stored mart.
+DAILY_ORDER = ["order_date"]
+TOP_PRODUCTS_ORDER = ["revenue_rank", "product_id"]
+
+
+def customer_ltv_order() -> list:
+    """Row order of the stored lifetime-value mart: highest value first."""
+    return [F.col("lifetime_value").desc_nulls_first(), F.col("customer_id")]
+
+
 def build_mart_daily_revenue(fact: DataFrame) -> DataFrame:
-    """Per day: orders, customers, revenue, mean order, units, 7-row rolling revenue, growth."""
-    return daily_revenue_from_base(daily_revenue_base(fact)).orderBy("order_date")
+    """Per day: orders, customers, revenue, mean order, units, 7-row rolling revenue, growth.
+
+    Rows are unordered here; the stored mart is written in date order.
+    """
+    return daily_revenue_from_base(daily_revenue_base(fact))
 
 
 def product_sales(fact: DataFrame) -> DataFrame:
@@ -75,7 +88,7 @@ def product_sales(fact: DataFrame) -> DataFrame:
 
 
 def build_mart_top_products(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Per sold catalogue product: sales, mean price, buyers and three ranks."""
+    """Per sold catalogue product: sales, mean price, buyers and three ranks (unordered)."""
     sales = product_sales(fact).join(
         dim_products.select("product_id", "product_name", "category", "supplier"),
         "product_id", "inner")
@@ -87,10 +100,11 @@ def build_mart_top_products(fact: DataFrame, dim_products: DataFrame) -> DataFra
         cents_to_money(mean_cents(F.col("price_cents"), F.col("priced_orders")))
         .alias("avg_selling_price"),
         F.col("unique_buyers").cast("long").alias("unique_buyers"))
-    ranked = rank_desc(sales, "gross_revenue", "revenue_rank")
-    ranked = rank_desc(ranked, "units_sold", "volume_rank")
-    ranked = rank_desc(ranked, "gross_revenue", "category_rank", partition_by=["category"])
-    return ranked.orderBy("revenue_rank", "product_id")
+    # One row per product: stored once, then ranked (by one task when small).
+    sales, rows = materialize(sales)
+    ranked = rank_desc(sales, "gross_revenue", "revenue_rank", rows=rows)
+    ranked = rank_desc(ranked, "units_sold", "volume_rank", rows=rows)
+    return rank_desc(ranked, "gross_revenue", "category_rank", partition_by=["category"])
 
 
 def customer_sales(fact: DataFrame) -> DataFrame:
@@ -113,7 +127,10 @@ def segment_label(bucket) -> F.Column:
 
 
 def build_mart_customer_ltv(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Per buying customer: orders, spend, mean order, dates, span, quartile and segment."""
+    """Per buying customer: orders, spend, mean order, dates, span, quartile and segment.
+
+    Rows are unordered here; the stored mart is written by lifetime value.
+    """
     ltv = customer_sales(fact).join(
         dim_customers.select("customer_id", "full_name", "email", "address_state",
                              "customer_since"),
@@ -126,12 +143,12 @@ def build_mart_customer_ltv(fact: DataFrame, dim_customers: DataFrame) -> DataFr
         .alias("avg_order_value"),
         "first_order_date", "last_order_date",
         F.datediff("last_order_date", "first_order_date").cast("int").alias("active_days"))
+    ltv, rows = materialize(ltv)
     ltv = ntile(ltv, LTV_BUCKETS, [F.col("lifetime_value").desc_nulls_first(),
-                                   F.col("customer_id").asc()], "ltv_quartile")
-    return (ltv.select(*[c for c in ltv.columns if c != "ltv_quartile"],
-                       segment_label(F.col("ltv_quartile")).alias("customer_segment"),
-                       "ltv_quartile")
-               .orderBy(F.col("lifetime_value").desc_nulls_first(), "customer_id"))
+                                   F.col("customer_id").asc()], "ltv_quartile", rows=rows)
+    return ltv.select(*[c for c in ltv.columns if c != "ltv_quartile"],
+                      segment_label(F.col("ltv_quartile")).alias("customer_segment"),
+                      "ltv_quartile")
 
 
 # Reference SQL for the marts (DuckDB dialect), built on the model SQL.

@@ -33,10 +33,10 @@ def _counts(spark: SparkSession, pairs: list[tuple[str, int]]) -> DataFrame:
 
 def warn_orphans(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> dict:
     """Log a warning with the fact's orphan counts; the build carries on."""
-    counts = {
-        "customer": orphan_count(fact, dim_customers, "customer_id").collect()[0]["observed"],
-        "product": orphan_count(fact, dim_products, "product_id").collect()[0]["observed"],
-    }
+    both = (orphan_count(fact, dim_customers, "customer_id").withColumn("kind", F.lit("customer"))
+            .unionByName(orphan_count(fact, dim_products, "product_id")
+                         .withColumn("kind", F.lit("product"))))
+    counts = {r["kind"]: r["observed"] for r in both.collect()}
     if counts["customer"] or counts["product"]:
         log.warning("fact_orders has %d orders without a customer and %d without a product",
                     counts["customer"], counts["product"])
@@ -80,12 +80,12 @@ def build_marts(spark: SparkSession, store: TableStore, run_id: str | None = Non
     """Rebuild the three marts from the stored models; returns ``(table_name, row_count)``."""
     fact = store.read("fact_orders")
     plans = {
-        "mart_daily_revenue": (lambda: marts.daily_revenue_from_base(
-            marts.daily_revenue_base(fact)), "order_date", ["order_date"]),
+        "mart_daily_revenue": (lambda: marts.build_mart_daily_revenue(fact), "order_date",
+                               marts.DAILY_ORDER),
         "mart_top_products": (lambda: marts.build_mart_top_products(
-            fact, store.read("dim_products")), "product_id", ["revenue_rank", "product_id"]),
+            fact, store.read("dim_products")), "product_id", marts.TOP_PRODUCTS_ORDER),
         "mart_customer_ltv": (lambda: marts.build_mart_customer_ltv(
-            fact, store.read("dim_customers")), "customer_id", None),
+            fact, store.read("dim_customers")), "customer_id", marts.customer_ltv_order()),
     }
     counts = []
     for name, (build, key, sort_by) in plans.items():

@@ -15,9 +15,9 @@ from starmart.operators.ranking import cumulative_sum, ntile, rank_desc, row_num
 @pytest.fixture
 def distributed(spark):
     """Force the range-partitioned path whatever the input size."""
-    spark.conf.set("starmart.ranking.singleTaskMaxBytes", "0")
+    spark.conf.set("starmart.ranking.singleTaskMaxRows", "0")
     yield
-    spark.conf.unset("starmart.ranking.singleTaskMaxBytes")
+    spark.conf.unset("starmart.ranking.singleTaskMaxRows")
 
 
 def _values(n, seed=7):
@@ -58,11 +58,11 @@ def test_single_task_path_matches_distributed(spark):
     df = spark.createDataFrame(_values(50), "k string, v long")
     order = [F.col("v").desc_nulls_first(), F.col("k").asc()]
     small = {r.k: (r.rk, r.t) for r in ntile(rank_desc(df, "v", "rk"), 4, order, "t").collect()}
-    spark.conf.set("starmart.ranking.singleTaskMaxBytes", "0")
+    spark.conf.set("starmart.ranking.singleTaskMaxRows", "0")
     try:
         big = {r.k: (r.rk, r.t) for r in ntile(rank_desc(df, "v", "rk"), 4, order, "t").collect()}
     finally:
-        spark.conf.unset("starmart.ranking.singleTaskMaxBytes")
+        spark.conf.unset("starmart.ranking.singleTaskMaxRows")
     assert small == big
 
 

@@ -18,6 +18,30 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per shuffle partition after adaptive coalescing, and per scan split.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings for a cluster run over about ``input_bytes`` of staged data.
+
+    Shuffle partitions start at one per ``PARTITION_BYTES`` of input (at
+    least twice the cores) and adaptive execution coalesces the small ones;
+    a partition several times the median is split by the skew-join rule, so
+    one hot key does not land in one task.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        **DEFAULT_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    }
+
+
 def get_session(app_name: str = "starmart", master: str | None = None,
                 conf: dict[str, str] | None = None) -> SparkSession:
     """Return the active session, or build one with ``DEFAULT_CONF`` applied."""

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.schemas import ADDRESS_FIELDS
+from pyspark.sql import types as T
+
+from starmart.schemas import ADDRESS, ADDRESS_FIELDS
 
 # Top-level text fields copied from each record.
 CUSTOMER_FIELDS = ["customer_id", "name", "email", "phone", "created_at"]
@@ -69,6 +71,33 @@ def quarantined_customers(parsed: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "reason", "line"))
 
 
+# One customer record as exported: text fields and a nested address.
+CUSTOMER_RECORD = T.StructType(
+    [T.StructField(n, T.StringType()) for n in ("customer_id", "name", "email", "phone")]
+    + [T.StructField("address", ADDRESS), T.StructField("created_at", T.StringType())])
+
+
+def read_customer_json_arrays(spark, path: str, ingested_at) -> DataFrame:
+    """Customer records from JSON files that each hold one array of objects.
+
+    Read with a fixed schema in fail-fast mode, so a truncated or malformed
+    file stops the load instead of yielding rows of nulls. A record without
+    an address is an error; absent address fields are null and undeclared
+    fields are ignored. Each file is parsed by one task (an array cannot be
+    split), so large exports are better delivered as JSON Lines.
+    """
+    records = (spark.read.schema(CUSTOMER_RECORD).option("multiLine", "true")
+               .option("mode", "FAILFAST").json(path))
+    addr = F.col("address")
+    checked = F.when(addr.isNull(), F.raise_error(
+        F.concat(F.lit("customer record without address: "),
+                 F.coalesce(F.col("customer_id"), F.lit("(no id)"))))).otherwise(addr)
+    return records.select(
+        *CUSTOMER_FIELDS[:4], "created_at", checked.alias("_addr")).select(
+        *CUSTOMER_FIELDS, *[F.col("_addr")[n].alias(f"address_{n}") for n in ADDRESS_FIELDS],
+        F.lit(ingested_at).cast("timestamp").alias("ingested_at"))
+
+
 def read_json_lines(spark, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` for the JSON Lines files under ``path``."""
     from starmart.sources.csv_lines import read_text_lines

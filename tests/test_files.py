@@ -182,3 +182,30 @@ def test_date_filter_reads_one_partition(spark, tmp_path):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_date" in plan
     assert one.count() == fact.where(F.col("order_date") == "2024-03-01").count()
+
+
+def test_json_array_file(spark, tmp_path):
+    from starmart.sources import json_lines as jl
+    # Made-up customer export: an indented array, a numeric-looking zip kept as text.
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "customers.json").write_text(
+        '[\n  {"customer_id": "c1", "name": "Ann", "email": "a@x.com", "phone": "555",\n'
+        '   "address": {"street": "1 Main", "city": "T", "state": "NY", "zip": "01234",\n'
+        '               "country": "US", "extra": 1}, "created_at": "2023-01-01T00:00:00"},\n'
+        '  {"customer_id": "c2", "name": "Bo", "address": {"city": "U"}, "other": true}\n]\n')
+    rows = {r.customer_id: r for r in
+            jl.read_customer_json_arrays(spark, str(good), "2024-01-01T06:00:00Z").collect()}
+    assert rows["c1"].address_zip == "01234" and rows["c1"].address_country == "US"
+    assert rows["c2"].address_city == "U" and rows["c2"].address_zip is None
+    assert rows["c2"].email is None
+    no_address = tmp_path / "no_address"
+    no_address.mkdir()
+    (no_address / "c.json").write_text('[{"customer_id": "c3", "name": "Cy"}]')
+    with pytest.raises(Exception, match="without address"):
+        jl.read_customer_json_arrays(spark, str(no_address), "2024-01-01T06:00:00Z").collect()
+    truncated = tmp_path / "truncated"
+    truncated.mkdir()
+    (truncated / "c.json").write_text('[{"customer_id": "c4", "address": {"city": "V"}')
+    with pytest.raises(Exception):
+        jl.read_customer_json_arrays(spark, str(truncated), "2024-01-01T06:00:00Z").collect()

@@ -331,6 +331,21 @@ def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return audits.table_freshness(read_staging(spark, folder))
 
 
+def order_load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order load: rows, new, changed and repeated orders."""
+    return audits.order_load_changes(read_table(spark, folder, "order_feed"))
+
+
+def invalid_price_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order date: orders failing or escaping the price check."""
+    return audits.invalid_price_rate_daily(fact(spark, folder))
+
+
+def ltv_by_signup_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying customers and lifetime value per sign-up month."""
+    return customers.ltv_by_signup_month(build_mart_customer_ltv(spark, folder))
+
+
 # --- history -------------------------------------------------------------------------
 
 def fact_orders_as_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,6 +124,44 @@ def table_freshness(tables: dict[str, DataFrame]) -> DataFrame:
         F.col("last_load_rows").cast("long"))
 
 
+def order_load_changes(order_feed: DataFrame) -> DataFrame:
+    """What each order load brought: new orders, changed orders and plain repeats.
+
+    Per order and load the tie rule picks one row; it is compared with the
+    same order's row in its previous load. ``changed_orders`` differ in any
+    column, ``status_changes`` in status, ``repeated_orders`` in nothing.
+    """
+    from starmart.operators.dedup import latest_per_key
+    per_load = latest_per_key(order_feed, ["order_id", "ingested_at"])
+    cols = [c for c in order_feed.columns if c not in ("order_id", "ingested_at")]
+    w = Window.partitionBy("order_id").orderBy("ingested_at")
+    state = F.struct(*cols)
+    prev = F.lag(state).over(w)
+    marked = per_load.select(
+        "ingested_at", prev.isNull().alias("_new"),
+        (prev.isNotNull() & ~state.eqNullSafe(prev)).alias("_changed"),
+        (prev.isNotNull() & ~F.col("status").eqNullSafe(prev["status"])).alias("_status"))
+    rows = order_feed.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("row_count"))
+    orders = marked.groupBy("ingested_at").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("_new").alias("new_orders"),
+        F.count_if("_changed").alias("changed_orders"),
+        F.count_if("_status").alias("status_changes"),
+        F.count_if(~F.col("_new") & ~F.col("_changed")).alias("repeated_orders"))
+    return rows.join(orders, "ingested_at").select(
+        "ingested_at", "row_count", "orders", "new_orders", "changed_orders", "status_changes",
+        "repeated_orders")
+
+
+def invalid_price_rate_daily(fact: DataFrame) -> DataFrame:
+    """Per order date: fact orders, orders failing the price check, unknown, and the share."""
+    agg = fact.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(~F.col("price_is_valid")).alias("invalid_orders"),
+        F.count_if(F.col("price_is_valid").isNull()).alias("unchecked_orders"))
+    return agg.withColumn("invalid_share",
+                          (F.col("invalid_orders") / F.col("orders")).cast("double"))
+
+
 # --- reference SQL (DuckDB dialect) --------------------------------------------------
 
 ORPHAN_ROWS_REPORT_SQL = with_models("""
@@ -198,3 +236,37 @@ COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
         ("catalog_sheets", ["product_id", "name", "category", "unit_price", "stock_quantity",
                             "supplier", "region", "ingested_at"])]
     for c, e in [(c, c) for c in cols])
+
+ORDER_LOAD_CHANGES_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (
+             PARTITION BY order_id, ingested_at
+             ORDER BY customer_id ASC NULLS LAST, product_id ASC NULLS LAST,
+                      quantity ASC NULLS LAST, unit_price ASC NULLS LAST,
+                      total_price ASC NULLS LAST, order_date ASC NULLS LAST,
+                      status ASC NULLS LAST) AS rn FROM order_feed) WHERE rn = 1),
+p AS (SELECT ingested_at, row_number() OVER w = 1 AS is_new,
+             row_number() OVER w > 1 AND (customer_id, product_id, quantity, unit_price,
+                                          total_price, order_date, status)
+               IS DISTINCT FROM (lag(customer_id) OVER w, lag(product_id) OVER w,
+                                 lag(quantity) OVER w, lag(unit_price) OVER w,
+                                 lag(total_price) OVER w, lag(order_date) OVER w,
+                                 lag(status) OVER w) AS is_changed,
+             row_number() OVER w > 1 AND status IS DISTINCT FROM lag(status) OVER w
+               AS is_status
+      FROM l WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at)),
+r AS (SELECT ingested_at, count(*) AS row_count FROM order_feed GROUP BY 1)
+SELECT r.ingested_at, r.row_count, count(*) AS orders,
+       count(*) FILTER (WHERE is_new) AS new_orders,
+       count(*) FILTER (WHERE is_changed) AS changed_orders,
+       count(*) FILTER (WHERE is_status) AS status_changes,
+       count(*) FILTER (WHERE NOT is_new AND NOT is_changed) AS repeated_orders
+FROM p JOIN r USING (ingested_at) GROUP BY r.ingested_at, r.row_count
+"""
+
+INVALID_PRICE_RATE_DAILY_SQL = with_models("""
+SELECT order_date, count(*) AS orders,
+       count(*) FILTER (WHERE NOT price_is_valid) AS invalid_orders,
+       count(*) FILTER (WHERE price_is_valid IS NULL) AS unchecked_orders,
+       CAST(count(*) FILTER (WHERE NOT price_is_valid) AS DOUBLE) / count(*) AS invalid_share
+FROM fact_orders GROUP BY order_date
+""")

@@ -134,6 +134,17 @@ def customer_email_duplicates(dim_customers: DataFrame) -> DataFrame:
             .where(F.col("customer_count") >= 2))
 
 
+def ltv_by_signup_month(mart_customer_ltv: DataFrame) -> DataFrame:
+    """Per sign-up month (null when unknown): buying customers, lifetime value and its mean."""
+    agg = mart_customer_ltv.groupBy(F.trunc(F.to_date("customer_since"), "month")
+                                    .alias("signup_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum((F.col("lifetime_value") * 100).cast("long")).alias("c"))
+    return agg.select("signup_month", "customers", cents_to_money("c").alias("lifetime_value"),
+                      cents_to_money(mean_cents(F.col("c"), F.col("customers")))
+                      .alias("avg_lifetime_value"))
+
+
 # --- reference SQL (DuckDB dialect) --------------------------------------------------
 
 _CENTS = "CAST(round(total_price * 100) AS BIGINT)"
@@ -217,3 +228,12 @@ CUSTOMER_EMAIL_DUPLICATES_SQL = with_models("""
 SELECT email, count(*) AS customer_count, list_sort(list(customer_id)) AS customer_ids
 FROM dim_customers WHERE email IS NOT NULL GROUP BY email HAVING count(*) >= 2
 """)
+
+LTV_BY_SIGNUP_MONTH_SQL = with_models(_LTV + f"""
+, s AS (SELECT CAST(date_trunc('month', CAST(customer_since AS DATE)) AS DATE) AS signup_month,
+               count(*) AS customers, sum(CAST(lifetime_value * 100 AS BIGINT)) AS c
+        FROM ltv GROUP BY 1)
+SELECT signup_month, customers, {MONEY_SQL.format(c='c')} AS lifetime_value,
+       {MONEY_SQL.format(c=MEAN_SQL.format(s='c', n='customers'))} AS avg_lifetime_value
+FROM s
+""")

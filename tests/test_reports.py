@@ -14,11 +14,11 @@ REPORTS = {
             "daily_revenue_calendar", "revenue_anomaly_days", "mart_revenue_reconciliation"],
     customers: ["new_vs_returning_daily", "customer_cohort_retention", "customer_order_gaps",
                 "customer_rfm_scores", "segment_summary", "customer_days_to_first_order",
-                "email_domain_revenue", "customer_email_duplicates"],
+                "email_domain_revenue", "customer_email_duplicates", "ltv_by_signup_month"],
     catalog: ["eu_us_price_gap", "stock_cover_days", "inventory_value_by_supplier"],
     audits: ["orphan_rows_report", "duplicate_keys_report", "invalid_price_orders",
              "column_null_profile", "status_value_audit", "late_arrival_report",
-             "table_freshness"],
+             "table_freshness", "order_load_changes", "invalid_price_rate_daily"],
     history: ["fact_orders_as_of", "order_status_transitions", "product_price_history",
               "customer_scd2_history"],
 }

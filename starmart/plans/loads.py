@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.sources import csv_lines, json_lines, workbooks
+from starmart.schemas import ADDRESS_FIELDS
 from starmart.sources.store import TableStore
 
 # Catalogue sheets read from each workbook and their columns.
@@ -48,6 +49,13 @@ def stage_products_workbooks(spark: SparkSession, path: str, manifest: DataFrame
             .select(*CATALOG_COLUMNS, F.col("sheet").alias("region"), "ingested_at"))
 
 
+def nest_address(flat_customers: DataFrame) -> DataFrame:
+    """Flat staged customer rows in the customer feed's shape (address as a struct)."""
+    address = F.struct(*[F.col(f"address_{n}").alias(n) for n in ADDRESS_FIELDS])
+    return flat_customers.select("customer_id", "name", "email", "phone",
+                                 address.alias("address"), "created_at", "ingested_at")
+
+
 def load_to_staging(store: TableStore, rows: DataFrame, table: str) -> int:
     """Replace ``table`` with ``rows`` keeping its schema; returns the loaded row count."""
     return store.reload(rows, table)

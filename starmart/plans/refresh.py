@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.checks import DataQualityError, collect_report, gate, orphan_count
-from starmart.plans import marts, models, quality
+from starmart.plans import loads, marts, models, quality
 from starmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -108,16 +108,15 @@ def stage_tables(store: TableStore, staging: dict[str, DataFrame],
     return counts
 
 
-def gated_refresh(spark: SparkSession, staging: dict[str, DataFrame], store: TableStore,
-                  raise_on_failure: bool = True) -> DataFrame:
-    """Staging, checks, models, checks, marts, checks; stop at the first failed layer.
+def run_gated_layers(spark: SparkSession, store: TableStore, run_id: str,
+                     raise_on_failure: bool = True) -> DataFrame:
+    """Checks, models, checks, marts, checks over the staging tables already stored.
 
-    Returns the report rows of every layer that ran; the report is also
-    stored as table ``check_report``. When a check failed, nothing after its
-    layer is built and :class:`DataQualityError` is raised (carrying the
-    report) unless ``raise_on_failure`` is false.
+    Returns the report rows of every layer that ran (also stored as
+    ``check_report``). When a check failed, nothing after its layer is built
+    and :class:`DataQualityError` is raised with the report, unless
+    ``raise_on_failure`` is false.
     """
-    run_id = uuid.uuid4().hex
     rows: list[dict] = []
     failure: DataQualityError | None = None
 
@@ -132,7 +131,6 @@ def gated_refresh(spark: SparkSession, staging: dict[str, DataFrame], store: Tab
             return False
         return True
 
-    stage_tables(store, staging, run_id)
     if run_layer(quality.staging_checks(spark, store.read("stg_orders"),
                                         store.read("stg_customers"),
                                         store.read("stg_products"))):
@@ -153,6 +151,41 @@ def gated_refresh(spark: SparkSession, staging: dict[str, DataFrame], store: Tab
         F.expr("case layer when 'staging' then 1 when 'models' then 2 else 3 end"), "position")
 
 
+def gated_refresh(spark: SparkSession, staging: dict[str, DataFrame], store: TableStore,
+                  raise_on_failure: bool = True) -> DataFrame:
+    """Staging, checks, models, checks, marts, checks; stop at the first failed layer.
+
+    ``staging`` holds the staged feeds (order_feed, customer_feed,
+    catalog_sheets) as loaded; see :func:`run_gated_layers` for the rest.
+    """
+    run_id = uuid.uuid4().hex
+    stage_tables(store, staging, run_id)
+    return run_gated_layers(spark, store, run_id, raise_on_failure)
+
+
+def refresh_from_files(spark: SparkSession, store: TableStore, order_lines: DataFrame,
+                       customer_lines: DataFrame, products: DataFrame, ingested_at,
+                       raise_on_failure: bool = True) -> DataFrame:
+    """The daily refresh from raw exports: load staging, then the gated layers.
+
+    ``order_lines`` and ``customer_lines`` are ``(file_name, line_no, line)``
+    of the CSV order exports and JSON Lines sign-ups (see
+    ``sources.csv_lines.read_text_lines``); ``products`` are catalogue rows
+    read from the workbooks (``loads.stage_products_workbooks``). Rejected
+    lines go to ``quarantine_orders`` and ``quarantine_customers``; each
+    staging table is replaced by its load, keeping its schema.
+    """
+    run_id = uuid.uuid4().hex
+    orders, bad_orders = loads.stage_orders_csv(order_lines, ingested_at)
+    customers, bad_customers = loads.stage_customers_json(customer_lines, ingested_at)
+    store.reload(orders, "stg_orders", run_id)
+    store.reload(loads.nest_address(customers), "stg_customers", run_id)
+    store.reload(products, "stg_products", run_id)
+    store.write(bad_orders, "quarantine_orders", run_id=run_id)
+    store.write(bad_customers, "quarantine_customers", run_id=run_id)
+    return run_gated_layers(spark, store, run_id, raise_on_failure)
+
+
 def full_refresh(spark: SparkSession, staging: dict[str, DataFrame], store: TableStore,
                  run_id: str) -> DataFrame:
     """Ungated refresh that can be restarted with the same ``run_id``.

@@ -77,3 +77,45 @@ def test_restart_after_failed_write_equals_uninterrupted_run(spark, tmp_path, mo
     # Each table has exactly one commit from the run.
     commits = TableStore(spark, root).commits("fact_orders").where(F.col("run_id") == "run-b")
     assert commits.count() == 1
+
+
+def test_refresh_from_files_passes_gates_and_quarantines(spark, tmp_path):
+    import datetime as dt
+
+    from starmart.sources.csv_lines import read_text_lines
+    # Made-up exports: a reordered CSV header, a bad date line and a malformed JSON line.
+    orders_dir = tmp_path / "orders"
+    orders_dir.mkdir()
+    (orders_dir / "export1.csv").write_text(
+        "status,order_id,customer_id,product_id,quantity,unit_price,total_price,order_date\n"
+        "completed,A1,c1,P1,2,5.00,10.00,2024-03-01\n"
+        "completed,A2,c2,P1,1,7.50,7.50,2024-03-02\n"
+        'returned,A3,c1,P2,1,3.00,3.00,2024-03-02\n'
+        "completed,A4,c2,P2,1,3.00,3.00,2024-02-30\n")
+    customers_dir = tmp_path / "customers"
+    customers_dir.mkdir()
+    (customers_dir / "signups.jsonl").write_text(
+        '{"customer_id": "c1", "name": "Ann", "email": "A@X.COM", "phone": "555-0101", '
+        '"created_at": "2023-01-01T00:00:00", "address": {"state": "NY", "zip": 1234}}\n'
+        '{"customer_id": "c2", "name": "Bo", "email": "b@x.com", "phone": null, '
+        '"created_at": "2023-02-01T00:00:00", "address": {"state": "CA"}}\n'
+        '{"customer_id": "c3", "name": "Cy"\n')
+    products = spark.createDataFrame(
+        [(p, n, "Home", 5.0, 10, "Acme", r, dt.datetime(2024, 3, 3, 6))
+         for p, n, r in [("P1", "Lamp", "US"), ("P2", "Desk", "US"), ("P1", "Lampe", "EU")]],
+        "product_id string, name string, category string, unit_price double, "
+        "stock_quantity long, supplier string, region string, ingested_at timestamp")
+    store = TableStore(spark, str(tmp_path / "wh"))
+    report = refresh.refresh_from_files(
+        spark, store, read_text_lines(spark, str(orders_dir)),
+        read_text_lines(spark, str(customers_dir)), products, "2024-03-03T06:00:00Z").collect()
+    assert [r.layer for r in report] == ["staging"] * 5 + ["models"] * 6 + ["marts"] * 5
+    assert all(r.passed for r in report)
+    assert store.read("stg_orders").count() == 3
+    assert [r.reason for r in store.read("quarantine_orders").collect()] == ["bad_date"]
+    assert [r.reason for r in store.read("quarantine_customers").collect()] == ["not_json"]
+    dim = {r.customer_id: r for r in store.read("dim_customers").collect()}
+    assert dim["c1"].email == "a@x.com" and dim["c1"].address_zip == "1234"
+    daily = {r.order_date: r.gross_revenue for r in store.read("mart_daily_revenue").collect()}
+    assert {str(k): str(v) for k, v in daily.items()} == {"2024-03-01": "10.00",
+                                                         "2024-03-02": "7.50"}

@@ -4,8 +4,10 @@ A merge keeps, per key, the latest row among the stored row and the new
 load's rows under the same tie rule as the full build, so merging every
 load once (in any grouping) gives exactly the full build, and merging a
 load again changes nothing. Only keys present in the new rows are
-re-ranked; the rest of the stored table is copied through an anti-join
-with the (small) set of changed keys.
+re-ranked. The order fact is stored by order month and a merge rewrites
+only the months it touches (loads bring mostly recent orders); the
+customer dimension, whose loads touch customers everywhere, is rewritten
+with the untouched rows copied through an anti-join with the changed keys.
 
 Applied loads are recorded in a log next to the table, after the table's
 new version is committed; a restart resumes at the first unrecorded load,
@@ -66,16 +68,62 @@ def _batches(items: list, size: int):
         yield items[start:start + size]
 
 
+# Partition column of the stored fact: months since 1970-01 of order_date, -1 when null.
+MONTH_PART = "order_month"
+
+
+def month_part(date_col: str = "order_date") -> Column:
+    """The fact's storage partition of a row: its order month as an integer."""
+    months = F.months_between(F.trunc(F.col(date_col), "month"),
+                              F.lit("1970-01-01").cast("date")).cast("int")
+    return F.coalesce(months, F.lit(-1))
+
+
+def merge_fact_rows(store: TableStore, typed: DataFrame, run_id: str | None = None) -> int:
+    """Upsert typed fact rows into the stored ``fact_orders``, rewriting touched months only.
+
+    The months to rewrite are those of the new rows and those already
+    holding any of their orders (found by scanning two columns of the
+    fact). Within them the tie rule picks each order's row; every other
+    month keeps its files. Returns the rows written.
+    """
+    order = _fact_order()
+    if not store.exists("fact_orders"):
+        first = first_per_key(typed, "order_id", order)
+        return store.write_partitioned(_by_month(first), "fact_orders", MONTH_PART,
+                                       key="order_id", run_id=run_id)
+    current = store.read("fact_orders")
+    keys = typed.select("order_id").distinct()
+    holding = (current.select("order_id", month_part().alias(MONTH_PART))
+               .join(keys, "order_id", "left_semi").select(MONTH_PART))
+    # One value per touched month comes back to the driver.
+    months = [r[0] for r in holding.union(typed.select(month_part().alias(MONTH_PART)))
+              .distinct().collect()]
+    scoped = store.read_partitions("fact_orders", months)
+    merged = merge_latest(scoped, typed, "order_id", order)
+    return store.replace_partitions(_by_month(merged), "fact_orders", MONTH_PART, months,
+                                    key="order_id", run_id=run_id)
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Rows with their month, range-partitioned on (month, order): each task writes a
+    contiguous run of months, and a very large month is split over several tasks."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.withColumn(MONTH_PART, month_part())
+            .repartitionByRange(n, F.col(MONTH_PART), F.col("order_id")))
+
+
 def merge_order_loads(spark: SparkSession, store: TableStore, order_feed: DataFrame,
                       loads_per_merge: int = 1) -> DataFrame:
-    """Merge every unapplied load of ``order_feed`` into the stored ``fact_orders``."""
+    """Merge every unapplied load of ``order_feed`` into the stored ``fact_orders``.
+
+    The fact is stored by order month, and a merge rewrites only the months
+    its orders touch (see :func:`merge_fact_rows`).
+    """
     for batch in _batches(pending_loads(order_feed, store, "fact_orders_loads"),
                           loads_per_merge):
         rows = order_feed.where(F.col("ingested_at").isin(batch))
-        typed = type_order_rows(latest_per_key(rows, "order_id"))
-        current = store.read("fact_orders") if store.exists("fact_orders") else None
-        store.write(merge_latest(current, typed, "order_id", _fact_order()),
-                    "fact_orders", key="order_id")
+        merge_fact_rows(store, type_order_rows(latest_per_key(rows, "order_id")))
         store.append_log(spark.createDataFrame([(t,) for t in batch], "ingested_at timestamp"),
                          "fact_orders_loads")
         log.info("merged %d order loads up to %s", len(batch), batch[-1])

@@ -13,6 +13,13 @@ Layout under ``root``::
     <table>/versions/<version>/part-*.parquet
     <table>/_commits/part-*.json      # version, run_id, row_count, committed_at
 
+A partitioned table (:meth:`TableStore.write_partitioned`) keeps one folder
+per partition value inside each version, and its commit carries a manifest
+naming, for every partition, the version folder that holds it. Replacing
+some partitions (:meth:`TableStore.replace_partitions`) writes only those
+and copies the rest of the manifest, so an update costs the partitions it
+touches, not the table.
+
 The commit log is appended with ordinary Spark writes; each commit is one
 small file, so the log grows by one file per refresh. Old versions are kept
 for reproducing earlier reports; removing them is left to retention tooling.
@@ -21,6 +28,7 @@ for reproducing earlier reports; removing them is left to retention tooling.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import uuid
 from collections.abc import Sequence
@@ -35,6 +43,8 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()), T.StructField("version", T.StringType()),
     T.StructField("run_id", T.StringType()), T.StructField("row_count", T.LongType()),
     T.StructField("committed_at", T.StringType()),
+    T.StructField("part_col", T.StringType()), T.StructField("manifest", T.StringType()),
+    T.StructField("schema", T.StringType()),
 ])
 
 
@@ -82,8 +92,27 @@ class TableStore:
         current = self.current_version(name)
         if current is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        if current.get("manifest") is not None:
+            manifest = json.loads(current["manifest"])
+            return self._read_partitions(name, current, list(manifest))
         return self.spark.read.parquet(self._version_path(name, current["version"]))
 
+    def _partition_path(self, name: str, version: str, part_col: str, value) -> str:
+        return f"{self._version_path(name, version)}/{part_col}={value}"
+
+    def _read_partitions(self, name: str, current: dict, values: list) -> DataFrame:
+        manifest = json.loads(current["manifest"])
+        schema = T.StructType.fromJson(json.loads(current["schema"]))
+        paths = [self._partition_path(name, manifest[str(v)]["version"], current["part_col"], v)
+                 for v in values if str(v) in manifest]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_partitions(self, name: str, values: list) -> DataFrame:
+        """Rows of the listed partitions of a partitioned table (absent ones are empty)."""
+        return self._read_partitions(name, self.current_version(name), values)
+
     def committed_in_run(self, name: str, run_id: str) -> bool:
         """True when the table already has a commit from ``run_id``."""
         known = self._known.get(name)
@@ -122,6 +151,48 @@ class TableStore:
         writer.parquet(path)
         return version, self._validate(self.spark.read.parquet(path), name, key)
 
+    def write_partitioned(self, df: DataFrame, name: str, part_col: str,
+                          key: Sequence[str] | str | None = None,
+                          run_id: str | None = None) -> int:
+        """Write ``df`` as a new version laid out by the integer column ``part_col``.
+
+        ``part_col`` is dropped from the stored rows (it must be derivable
+        from them); every partition of the new version becomes current.
+        """
+        return self._write_parts(df, name, part_col, {}, [], key, run_id)
+
+    def replace_partitions(self, df: DataFrame, name: str, part_col: str, values: list,
+                           key: Sequence[str] | str | None = None,
+                           run_id: str | None = None) -> int:
+        """Replace the partitions ``values`` of a partitioned table with the rows of ``df``.
+
+        ``df`` must hold only rows of those partitions; a listed partition
+        with no rows in ``df`` becomes empty, and all other partitions stay
+        as they are. Returns the rows written.
+        """
+        current = self.current_version(name)
+        manifest = json.loads(current["manifest"])
+        return self._write_parts(df, name, part_col, manifest, [str(v) for v in values], key,
+                                 run_id)
+
+    def _write_parts(self, df, name, part_col, manifest, replaced, key, run_id) -> int:
+        version = (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+                   + "-" + uuid.uuid4().hex[:8])
+        path = self._version_path(name, version)
+        df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
+        written = self.spark.read.parquet(path)
+        rows = self._validate(written.drop(part_col), name, key)
+        # One row per partition value: the partition column comes from folder names.
+        counts = {str(r[0]): r[1] for r in written.groupBy(part_col).count().collect()}
+        new_manifest = {p: entry for p, entry in manifest.items() if p not in replaced}
+        new_manifest.update({p: {"version": version, "rows": n} for p, n in counts.items()})
+        schema = json.dumps(written.drop(part_col).schema.jsonValue())
+        total = sum(entry["rows"] for entry in new_manifest.values())
+        self._commit(name, version, run_id, total,
+                     extra={"part_col": part_col, "manifest": json.dumps(new_manifest),
+                            "schema": schema})
+        return rows
+
     def read_version(self, name: str, version: str) -> DataFrame:
         """A prepared or committed version of a table."""
         return self.spark.read.parquet(self._version_path(name, version))
@@ -177,8 +248,11 @@ class TableStore:
                                 f"{stats['repeated_keys']} repeated values of key {keys}")
         return int(stats["rows"] or 0)
 
-    def _commit(self, name: str, version: str, run_id: str | None, rows: int) -> None:
-        record = (name, version, run_id, rows, dt.datetime.now(dt.timezone.utc).isoformat())
+    def _commit(self, name: str, version: str, run_id: str | None, rows: int,
+                extra: dict | None = None) -> None:
+        extra = extra or {}
+        record = (name, version, run_id, rows, dt.datetime.now(dt.timezone.utc).isoformat(),
+                  extra.get("part_col"), extra.get("manifest"), extra.get("schema"))
         (self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1)
              .write.mode("append").json(self._commits_path(name)))
         self._known[name] = dict(zip(_COMMIT_SCHEMA.fieldNames(), record))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
+from starmart.operators.dedup import latest_per_key
 from starmart.plans import incremental, marts, models
 from starmart.schemas import ORDER_FEED
 from starmart.sources.store import TableStore
@@ -73,3 +74,33 @@ def test_range_refresh_equals_full_rebuild(spark):
     got = jobs.refresh_daily_mart_range(spark, path)
     want = full.where(F.col("order_date").between("2024-06-01", "2024-06-30"))
     assert _same(got, want)
+
+
+def test_merge_rewrites_only_touched_months(spark, feed, tmp_path):
+    import json
+    store = TableStore(spark, str(tmp_path / "wh"))
+    february = spark.createDataFrame(
+        [("O7", "C2", "P1", 1, 4.0, 4.0, "2024-02-10", "completed", "2024-02-11 06:00:00")],
+        "order_id string, customer_id string, product_id string, quantity long, "
+        "unit_price double, total_price double, order_date string, status string, ts string"
+    ).withColumn("ingested_at", F.col("ts").cast("timestamp")).drop("ts")
+    base = feed.unionByName(february)
+    incremental.merge_fact_rows(store, models.type_order_rows(
+        latest_per_key(base, "order_id")))
+    before = json.loads(store.current_version("fact_orders")["manifest"])
+    # Made-up later load: one January order changes and one March order is new.
+    later = spark.createDataFrame(
+        [("O1", "C1", "P1", 1, 10.0, 10.0, "2024-01-01", "cancelled", "2024-03-05 06:00:00"),
+         ("O9", "C2", "P2", 1, 2.0, 2.0, "2024-03-04", "completed", "2024-03-05 06:00:00")],
+        "order_id string, customer_id string, product_id string, quantity long, "
+        "unit_price double, total_price double, order_date string, status string, ts string"
+    ).withColumn("ingested_at", F.col("ts").cast("timestamp")).drop("ts")
+    incremental.merge_fact_rows(store, models.type_order_rows(later))
+    after = json.loads(store.current_version("fact_orders")["manifest"])
+    jan = str(54 * 12)
+    mar = str(54 * 12 + 2)
+    untouched = [m for m in before if m != jan]
+    assert untouched and all(after[m] == before[m] for m in untouched)
+    assert after[jan]["version"] != before[jan]["version"] and mar in after
+    assert _same(store.read("fact_orders"), models.build_fact_orders(base.unionByName(later)))
+    assert str(54 * 12 + 1) in untouched

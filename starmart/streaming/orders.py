@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions import cents, cents_to_money, is_qualifying, price_is_valid, utc_date
 from starmart.functions.cleaning import CANONICAL_STATUSES
 from starmart.operators.dedup import latest_per_key
-from starmart.plans.incremental import FACT_TIE_COLUMNS, merge_latest
+from starmart.plans.incremental import FACT_TIE_COLUMNS, merge_fact_rows, merge_latest
 from starmart.plans.models import type_order_rows
 from starmart.schemas import ORDER_FEED
 from starmart.sources.store import TableStore
@@ -62,12 +62,16 @@ def merged_fact(store: TableStore, batch: DataFrame) -> tuple[DataFrame | None,
 # --- fact -----------------------------------------------------------------------------
 
 def stream_fact_orders(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
-    """Keep ``fact_orders`` current from the order stream; returns the stored fact."""
+    """Keep ``fact_orders`` current from the order stream; returns the stored fact.
+
+    Each micro-batch is upserted with the month-scoped merge, so it rewrites
+    only the order months its rows touch.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(batch_id)
         if not store.committed_in_run("fact_orders", tag):
-            _, _, merged = merged_fact(store, batch)
-            store.write(merged, "fact_orders", key="order_id", run_id=tag)
+            typed = type_order_rows(latest_per_key(batch, "order_id"))
+            merge_fact_rows(store, typed, run_id=tag)
     run_to_end(stream, handle, checkpoint)
     return store.read("fact_orders")
 

@@ -331,6 +331,11 @@ def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return audits.table_freshness(read_staging(spark, folder))
 
 
+def csv_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How each order export file's header differs from the expected columns."""
+    return audits.csv_header_drift(read_table(spark, folder, "order_export_lines"))
+
+
 def order_load_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per order load: rows, new, changed and repeated orders."""
     return audits.order_load_changes(read_table(spark, folder, "order_feed"))

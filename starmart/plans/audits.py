@@ -124,6 +124,35 @@ def table_freshness(tables: dict[str, DataFrame]) -> DataFrame:
         F.col("last_load_rows").cast("long"))
 
 
+# Order export columns in their expected order.
+EXPECTED_ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "unit_price",
+                          "total_price", "order_date", "status"]
+
+
+def csv_header_drift(lines: DataFrame,
+                     expected: list[str] = EXPECTED_ORDER_COLUMNS) -> DataFrame:
+    """Per export file: its header names, expected names it lacks, names it adds,
+    whether the expected names it has are out of order, and its data lines.
+
+    The header is line 0 split on commas, names kept exactly.
+    """
+    want = F.array(*[F.lit(c) for c in expected])
+    files = lines.groupBy("file_name").agg(
+        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("_header_line"),
+        F.count_if(F.col("line_no") > 0).alias("data_lines"))
+    header = F.split(F.col("_header_line"), ",", -1)
+    with_header = files.withColumn("header", header)
+    h = F.col("header")
+    present_in_header = F.filter(h, lambda x: F.array_contains(want, x))
+    present_in_expected = F.filter(want, lambda x: F.array_contains(h, x))
+    return with_header.select(
+        "file_name", "header",
+        F.filter(want, lambda x: ~F.array_contains(h, x)).alias("missing_columns"),
+        F.filter(h, lambda x: ~F.array_contains(want, x)).alias("extra_columns"),
+        (present_in_header != present_in_expected).alias("reordered"),
+        F.col("data_lines").cast("long").alias("data_lines"))
+
+
 def order_load_changes(order_feed: DataFrame) -> DataFrame:
     """What each order load brought: new orders, changed orders and plain repeats.
 
@@ -270,3 +299,20 @@ SELECT order_date, count(*) AS orders,
        CAST(count(*) FILTER (WHERE NOT price_is_valid) AS DOUBLE) / count(*) AS invalid_share
 FROM fact_orders GROUP BY order_date
 """)
+
+CSV_HEADER_DRIFT_SQL = """
+WITH f AS (SELECT file_name, max(line) FILTER (WHERE line_no = 0) AS header_line,
+                  count(*) FILTER (WHERE line_no > 0) AS data_lines
+           FROM order_export_lines GROUP BY file_name),
+h AS (SELECT file_name, string_split(header_line, ',') AS header, data_lines,
+             ['order_id', 'customer_id', 'product_id', 'quantity', 'unit_price',
+              'total_price', 'order_date', 'status'] AS want
+      FROM f)
+SELECT file_name, header,
+       list_filter(want, lambda x: NOT list_contains(header, x)) AS missing_columns,
+       list_filter(header, lambda x: NOT list_contains(want, x)) AS extra_columns,
+       list_filter(header, lambda x: list_contains(want, x))
+         <> list_filter(want, lambda x: list_contains(header, x)) AS reordered,
+       data_lines
+FROM h
+"""

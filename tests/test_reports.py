@@ -18,7 +18,8 @@ REPORTS = {
     catalog: ["eu_us_price_gap", "stock_cover_days", "inventory_value_by_supplier"],
     audits: ["orphan_rows_report", "duplicate_keys_report", "invalid_price_orders",
              "column_null_profile", "status_value_audit", "late_arrival_report",
-             "table_freshness", "order_load_changes", "invalid_price_rate_daily"],
+             "table_freshness", "order_load_changes", "invalid_price_rate_daily",
+             "csv_header_drift"],
     history: ["fact_orders_as_of", "order_status_transitions", "product_price_history",
               "customer_scd2_history"],
 }

@@ -65,7 +65,7 @@ def orphan_count(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("observed")))
 
 
-def _verdict(observed: Column, expect_zero: bool) -> Column:
+def _passes(observed: Column, expect_zero: bool) -> Column:
     ok = (observed == 0) if expect_zero else (observed > 0)
     return F.coalesce(ok, F.lit(False))
 
@@ -87,13 +87,13 @@ def report(spark: SparkSession, layer: str, checks: list[Check | tuple]) -> Data
             frames.append(frame.select(
                 F.lit(layer).alias("layer"), F.lit(pos).cast("int").alias("position"),
                 F.lit(name).alias("check"), F.col("observed").cast("long").alias("observed"),
-                _verdict(F.col("observed"), expect_zero).alias("passed")))
+                _passes(F.col("observed"), expect_zero).alias("passed")))
     for members in groups.values():
         table = members[0][1].table
         agg = table.agg(*[c.metric.cast("long").alias(f"m{pos}") for pos, c in members])
         rows = [F.struct(F.lit(pos).cast("int").alias("position"), F.lit(c.name).alias("check"),
                          F.col(f"m{pos}").alias("observed"),
-                         _verdict(F.col(f"m{pos}"), c.expect_zero).alias("passed"))
+                         _passes(F.col(f"m{pos}"), c.expect_zero).alias("passed"))
                 for pos, c in members]
         frames.append(agg.select(F.lit(layer).alias("layer"), F.inline(F.array(*rows))))
     out = frames[0]

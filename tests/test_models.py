@@ -124,7 +124,7 @@ def test_forecast_beats_zero_on_holdout(spark):
               .groupBy("product_id", F.col("order_date").alias("forecast_date"))
               .agg(F.sum("quantity").alias("units")))
     both = fc.join(actual, ["product_id", "forecast_date"], "left").fillna(0, ["units"])
-    # The forecast estimates expected units, so it is judged by squared error,
+    # The forecast estimates expected units, so it is measured by squared error,
     # daily and over each product's four-week total, against forecasting zero.
     err = both.agg(F.avg((F.col("forecast_units") - F.col("units")) ** 2).alias("model"),
                    F.avg(F.col("units") ** 2).alias("zero")).first()

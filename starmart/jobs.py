@@ -112,7 +112,7 @@ def gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = new_store(spark, "refresh")
     try:
-        return refresh.gated_refresh(spark, read_staging(spark, folder), store)
+        return refresh.gated_refresh_from_folder(spark, folder, store)
     except DataQualityError:
         return store.read("check_report").orderBy(
             F.expr("case layer when 'staging' then 1 when 'models' then 2 else 3 end"),
@@ -120,16 +120,16 @@ def gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the staged feeds, then rebuild and store the three models."""
+    """Register the staged feeds, then rebuild and store the three models."""
     store = new_store(spark, "models")
-    refresh.stage_tables(store, read_staging(spark, folder))
+    refresh.register_staging(store, folder)
     return refresh.build_models(spark, store)
 
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Store staging and models, then rebuild the marts from the stored models."""
+    """Store the models, then rebuild the marts from the stored models."""
     store = new_store(spark, "marts")
-    refresh.stage_tables(store, read_staging(spark, folder))
+    refresh.register_staging(store, folder)
     refresh.build_models(spark, store)
     return refresh.build_marts(spark, store)
 

@@ -96,6 +96,28 @@ def build_marts(spark: SparkSession, store: TableStore, run_id: str | None = Non
     return _counts(spark, counts)
 
 
+def register_staging(store: TableStore, folder: str, run_id: str | None = None
+                     ) -> list[tuple[str, int]]:
+    """Register the staged feeds in ``folder`` as stg_orders, stg_customers and
+    stg_products without copying them; returns their row counts."""
+    counts = []
+    for name, source in STAGING_NAMES.items():
+        done = _skip(store, name, run_id)
+        if done is None:
+            done = store.register_external(name, f"{folder.rstrip('/')}/{source}.parquet",
+                                           run_id)
+        counts.append((name, done))
+    return counts
+
+
+def gated_refresh_from_folder(spark: SparkSession, folder: str, store: TableStore,
+                              raise_on_failure: bool = True) -> DataFrame:
+    """The gated refresh over staged feeds already stored as Parquet in ``folder``."""
+    run_id = uuid.uuid4().hex
+    register_staging(store, folder, run_id)
+    return run_gated_layers(spark, store, run_id, raise_on_failure)
+
+
 def stage_tables(store: TableStore, staging: dict[str, DataFrame],
                  run_id: str | None = None) -> list[tuple[str, int]]:
     """Store the staged feeds as stg_orders, stg_customers and stg_products."""

@@ -44,7 +44,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("row_count", T.LongType()),
     T.StructField("committed_at", T.StringType()),
     T.StructField("part_col", T.StringType()), T.StructField("manifest", T.StringType()),
-    T.StructField("schema", T.StringType()),
+    T.StructField("schema", T.StringType()), T.StructField("external", T.StringType()),
 ])
 
 
@@ -92,6 +92,8 @@ class TableStore:
         current = self.current_version(name)
         if current is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        if current.get("external") is not None:
+            return self.spark.read.parquet(current["external"])
         if current.get("manifest") is not None:
             manifest = json.loads(current["manifest"])
             return self._read_partitions(name, current, list(manifest))
@@ -193,6 +195,18 @@ class TableStore:
                             "schema": schema})
         return rows
 
+    def register_external(self, name: str, path: str, run_id: str | None = None) -> int:
+        """Make Parquet data that already exists at ``path`` the table's current version.
+
+        Nothing is copied: staged feeds that are already Parquet become
+        staging tables by reference. Returns the row count (from file footers).
+        """
+        rows = self.spark.read.parquet(path).count()
+        version = (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+                   + "-" + uuid.uuid4().hex[:8])
+        self._commit(name, version, run_id, rows, extra={"external": path})
+        return rows
+
     def read_version(self, name: str, version: str) -> DataFrame:
         """A prepared or committed version of a table."""
         return self.spark.read.parquet(self._version_path(name, version))
@@ -252,7 +266,8 @@ class TableStore:
                 extra: dict | None = None) -> None:
         extra = extra or {}
         record = (name, version, run_id, rows, dt.datetime.now(dt.timezone.utc).isoformat(),
-                  extra.get("part_col"), extra.get("manifest"), extra.get("schema"))
+                  extra.get("part_col"), extra.get("manifest"), extra.get("schema"),
+                  extra.get("external"))
         (self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1)
              .write.mode("append").json(self._commits_path(name)))
         self._known[name] = dict(zip(_COMMIT_SCHEMA.fieldNames(), record))

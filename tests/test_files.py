@@ -209,3 +209,13 @@ def test_json_array_file(spark, tmp_path):
     (truncated / "c.json").write_text('[{"customer_id": "c4", "address": {"city": "V"}')
     with pytest.raises(Exception):
         jl.read_customer_json_arrays(spark, str(truncated), "2024-01-01T06:00:00Z").collect()
+
+
+def test_external_staging_is_registered_without_copying(spark, tmp_path):
+    from starmart.sources.store import TableStore
+    path = f"{sf_dir('sf0.001')}/order_feed.parquet"
+    store = TableStore(spark, str(tmp_path / "wh"))
+    rows = store.register_external("stg_orders", path)
+    assert rows == spark.read.parquet(path).count()
+    assert store.read("stg_orders").inputFiles() == spark.read.parquet(path).inputFiles()
+    assert not (tmp_path / "wh" / "stg_orders" / "versions").exists()

@@ -27,14 +27,17 @@ from starmart.sources.tables import read_staging, read_table
 
 
 def fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact built from the folder's order feed."""
     return models.build_fact_orders(read_table(spark, folder, "order_feed"))
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension built from the folder's customer feed."""
     return models.build_dim_customers(read_table(spark, folder, "customer_feed"))
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension built from the folder's catalogue sheets."""
     return models.build_dim_products(read_table(spark, folder, "catalog_sheets"))
 
 
@@ -135,16 +138,20 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """An ungated refresh interrupted after its models and restarted with the same run id.
+    """An ungated refresh stopped inside a write and restarted with the same run id.
 
-    The first attempt stops once the models are stored, before any mart; the
-    restart skips the tables that run already committed and finishes the rest.
+    The first attempt stores staging and models, then stops while writing
+    the daily mart: its files are written but never committed. The restart
+    skips the tables that run already committed, ignores the stray files and
+    finishes the rest.
     """
     store = new_store(spark, "restart")
     staging = read_staging(spark, folder)
     run_id = uuid.uuid4().hex
     refresh.stage_tables(store, staging, run_id)
     refresh.build_models(spark, store, run_id)
+    store.prepare(marts.build_mart_daily_revenue(store.read("fact_orders")),
+                  "mart_daily_revenue", key="order_date")
     return refresh.full_refresh(spark, staging, store, run_id)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions import cents, cents_to_money, is_qualifying, price_is_valid, utc_date
 from starmart.functions.cleaning import CANONICAL_STATUSES
 from starmart.operators.dedup import latest_per_key
-from starmart.plans.incremental import FACT_TIE_COLUMNS, merge_fact_rows, merge_latest
+from starmart.plans.incremental import merge_fact_rows
 from starmart.plans.models import type_order_rows
 from starmart.schemas import ORDER_FEED
 from starmart.sources.store import TableStore
@@ -44,21 +44,6 @@ def _tag(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def _fact_order():
-    return ([F.col("ingested_at").desc_nulls_first()]
-            + [F.col(c).asc_nulls_last() for c in FACT_TIE_COLUMNS])
-
-
-def merged_fact(store: TableStore, batch: DataFrame) -> tuple[DataFrame | None, DataFrame,
-                                                             DataFrame]:
-    """The stored fact with a batch merged in: (replaced rows, new rows, merged fact)."""
-    new_rows = type_order_rows(latest_per_key(batch, "order_id"))
-    current = store.read("fact_orders") if store.exists("fact_orders") else None
-    replaced = (current.join(new_rows.select("order_id"), "order_id", "left_semi")
-                if current is not None else None)
-    return replaced, new_rows, merge_latest(current, new_rows, "order_id", _fact_order())
-
-
 # --- fact -----------------------------------------------------------------------------
 
 def stream_fact_orders(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
@@ -90,30 +75,36 @@ def _daily_totals(fact: DataFrame) -> DataFrame:
 def stream_daily_revenue(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Daily revenue from the order stream, each order counted through its current row.
 
-    Per batch, the merged fact is written as a new (not yet current)
-    version; the dates touched by a new or a replaced row are recomputed
-    from it and committed; then the fact version is published. A batch
-    replayed between the two commits finds the daily totals done and only
-    publishes the fact again.
+    Per batch: the dates it touches (dates of its rows and of the stored rows
+    they replace) are logged under the batch's tag; the fact is upserted
+    with the month-scoped merge; the logged dates are recomputed from the
+    merged fact and committed. A batch replayed after any of these steps
+    skips the steps already committed and reads its dates from the log.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(batch_id)
-        if store.committed_in_run("fact_orders", tag):
+        if store.committed_in_run("daily_revenue", tag):
             return
-        replaced, new_rows, merged = merged_fact(store, batch)
-        version, rows = store.prepare(merged, "fact_orders", key="order_id")
-        if not store.committed_in_run("daily_revenue", tag):
+        if not store.committed_in_run("fact_orders", tag):
+            new_rows = type_order_rows(latest_per_key(batch, "order_id"))
             dates = new_rows.select("order_date")
-            if replaced is not None:
+            if store.exists("fact_orders"):
+                replaced = (store.read("fact_orders")
+                            .join(new_rows.select("order_id"), "order_id", "left_semi"))
                 dates = dates.unionByName(replaced.select("order_date"))
-            dates = dates.where(F.col("order_date").isNotNull()).distinct()
-            fact = store.read_version("fact_orders", version)
-            fresh = _daily_totals(fact.join(dates, "order_date", "left_semi"))
-            if store.exists("daily_revenue"):
-                kept = store.read("daily_revenue").join(dates, "order_date", "left_anti")
-                fresh = kept.unionByName(fresh)
-            store.write(fresh, "daily_revenue", key="order_date", run_id=tag)
-        store.publish("fact_orders", version, rows, run_id=tag)
+            store.append_log(dates.where(F.col("order_date").isNotNull()).distinct()
+                             .withColumn("tag", F.lit(tag)), "daily_revenue_dates")
+            merge_fact_rows(store, new_rows, run_id=tag)
+        logged = store.read_log("daily_revenue_dates")
+        if logged is None:
+            return
+        dates = logged.where(F.col("tag") == tag).select("order_date").distinct()
+        fact = store.read("fact_orders")
+        fresh = _daily_totals(fact.join(dates, "order_date", "left_semi"))
+        if store.exists("daily_revenue"):
+            kept = store.read("daily_revenue").join(dates, "order_date", "left_anti")
+            fresh = kept.unionByName(fresh)
+        store.write(fresh, "daily_revenue", key="order_date", run_id=tag)
     run_to_end(stream, handle, checkpoint)
     return store.read("daily_revenue")
 

@@ -81,7 +81,9 @@ class TableStore:
         """The last commit of the table, or None."""
         if name in self._known:
             return self._known[name]
-        row = (self.commits(name).orderBy(F.col("version").desc()).limit(1).collect())
+        # The last commit wins, whenever its write started.
+        row = (self.commits(name).orderBy(F.col("committed_at").desc(), F.col("version").desc())
+               .limit(1).collect())
         return row[0].asDict() if row else None
 
     def exists(self, name: str) -> bool:

@@ -8,6 +8,8 @@ store, so a repeated load never doubles rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,23 @@ CATALOG_COLUMNS = ["product_id", "name", "category", "unit_price", "stock_quanti
 CATALOG_TYPES = {"unit_price": "double", "stock_quantity": "bigint"}
 
 
-def stage_orders_csv(lines: DataFrame, ingested_at) -> tuple[DataFrame, DataFrame]:
-    """Order export lines to ``(staged rows, quarantined lines)``."""
+def load_instant(ingested_at=None):
+    """The instant stamped on a load: the given one, or now (UTC)."""
+    if ingested_at is None:
+        return dt.datetime.now(dt.timezone.utc).isoformat()
+    return ingested_at
+
+
+def stage_orders_csv(lines: DataFrame, ingested_at=None) -> tuple[DataFrame, DataFrame]:
+    """Order export lines to ``(staged rows, quarantined lines)``, stamped with one instant."""
+    ingested_at = load_instant(ingested_at)
     parsed = csv_lines.parse_csv_lines(lines)
     return (csv_lines.staged_rows(parsed, ingested_at), csv_lines.quarantined_rows(parsed))
 
 
-def stage_customers_json(lines: DataFrame, ingested_at) -> tuple[DataFrame, DataFrame]:
-    """Customer JSON lines to ``(staged flat rows, quarantined lines)``."""
+def stage_customers_json(lines: DataFrame, ingested_at=None) -> tuple[DataFrame, DataFrame]:
+    """Customer JSON lines to ``(staged flat rows, quarantined lines)``, stamped with one instant."""
+    ingested_at = load_instant(ingested_at)
     parsed = json_lines.parse_customer_lines(lines)
     return (json_lines.staged_customers(parsed, ingested_at),
             json_lines.quarantined_customers(parsed))

@@ -186,7 +186,7 @@ def gated_refresh(spark: SparkSession, staging: dict[str, DataFrame], store: Tab
 
 
 def refresh_from_files(spark: SparkSession, store: TableStore, order_lines: DataFrame,
-                       customer_lines: DataFrame, products: DataFrame, ingested_at,
+                       customer_lines: DataFrame, products: DataFrame, ingested_at=None,
                        raise_on_failure: bool = True) -> DataFrame:
     """The daily refresh from raw exports: load staging, then the gated layers.
 
@@ -198,6 +198,7 @@ def refresh_from_files(spark: SparkSession, store: TableStore, order_lines: Data
     staging table is replaced by its load, keeping its schema.
     """
     run_id = uuid.uuid4().hex
+    ingested_at = loads.load_instant(ingested_at)
     orders, bad_orders = loads.stage_orders_csv(order_lines, ingested_at)
     customers, bad_customers = loads.stage_customers_json(customer_lines, ingested_at)
     store.reload(orders, "stg_orders", run_id)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,12 @@ def build_models(spark: SparkSession, store: TableStore, run_id: str | None = No
 
 
 def build_marts(spark: SparkSession, store: TableStore, run_id: str | None = None) -> DataFrame:
-    """Rebuild the three marts from the stored models; returns ``(table_name, row_count)``."""
+    """Rebuild the three marts from the stored models; returns ``(table_name, row_count)``.
+
+    The marts are independent, so their jobs are submitted from three
+    threads and share the executors; a failed mart does not stop the others,
+    and the first failure is raised once all three have finished.
+    """
     fact = store.read("fact_orders")
     plans = {
         "mart_daily_revenue": (lambda: marts.build_mart_daily_revenue(fact), "order_date",
@@ -87,13 +93,20 @@ def build_marts(spark: SparkSession, store: TableStore, run_id: str | None = Non
         "mart_customer_ltv": (lambda: marts.build_mart_customer_ltv(
             fact, store.read("dim_customers")), "customer_id", marts.customer_ltv_order()),
     }
-    counts = []
-    for name, (build, key, sort_by) in plans.items():
+
+    def build(name: str) -> int:
         done = _skip(store, name, run_id)
         if done is None:
-            done = store.write(build(), name, key=key, sort_by=sort_by, run_id=run_id)
-        counts.append((name, done))
-    return _counts(spark, counts)
+            make, key, sort_by = plans[name]
+            done = store.write(make(), name, key=key, sort_by=sort_by, run_id=run_id)
+        return done
+
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        futures = {name: pool.submit(build, name) for name in plans}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return _counts(spark, [(name, futures[name].result()) for name in plans])
 
 
 def register_staging(store: TableStore, folder: str, run_id: str | None = None

@@ -119,3 +119,19 @@ def test_refresh_from_files_passes_gates_and_quarantines(spark, tmp_path):
     daily = {r.order_date: r.gross_revenue for r in store.read("mart_daily_revenue").collect()}
     assert {str(k): str(v) for k, v in daily.items()} == {"2024-03-01": "10.00",
                                                          "2024-03-02": "7.50"}
+
+
+def test_failed_mart_does_not_stop_the_others(spark, tmp_path, monkeypatch):
+    from starmart.plans import marts
+    store = TableStore(spark, str(tmp_path / "wh"))
+    refresh.register_staging(store, sf_dir("sf0.001"))
+    refresh.build_models(spark, store)
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("product mart failed")
+
+    monkeypatch.setattr(marts, "build_mart_top_products", broken)
+    with pytest.raises(RuntimeError, match="product mart failed"):
+        refresh.build_marts(spark, store)
+    assert store.exists("mart_daily_revenue") and store.exists("mart_customer_ltv")
+    assert not store.exists("mart_top_products")

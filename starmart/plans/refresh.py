@@ -65,12 +65,14 @@ def build_models(spark: SparkSession, store: TableStore, run_id: str | None = No
     ]:
         done = _skip(store, name, run_id)
         if done is None:
-            done = store.write(build(store.read(source)), name, key=key, run_id=run_id)
+            done = store.write(build(store.read(source)), name, key=key, run_id=run_id,
+                               cluster_by=[key])
         counts.append((name, done))
     done = _skip(store, "fact_orders", run_id)
     if done is None:
         fact = models.build_fact_orders(store.read("stg_orders"))
-        done = store.write(fact, "fact_orders", key="order_id", run_id=run_id)
+        done = store.write(fact, "fact_orders", key="order_id", run_id=run_id,
+                           cluster_by=["order_date", "order_id"])
         warn_orphans(store.read("fact_orders"), store.read("dim_customers"),
                      store.read("dim_products"))
     counts.append(("fact_orders", done))

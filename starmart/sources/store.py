@@ -127,12 +127,17 @@ class TableStore:
     def write(self, df: DataFrame, name: str, key: Sequence[str] | str | None = None,
               sort_by: Sequence[str] | None = None,
               partition_by: Sequence[str] | None = None,
-              run_id: str | None = None) -> int:
+              run_id: str | None = None, cluster_by: Sequence[str] | None = None) -> int:
         """Write ``df`` as the table's next version and commit it; return its row count.
 
         With ``key``, the written rows are checked first: a null or repeated
         key raises :class:`TableRejected` and nothing is committed.
+        ``sort_by`` orders the whole table (a range shuffle); ``cluster_by``
+        only sorts each task's rows, which costs no shuffle and still lets
+        Parquet row-group statistics skip data for filters on those columns.
         """
+        if cluster_by and not sort_by:
+            df = df.sortWithinPartitions(*cluster_by)
         version, rows = self.prepare(df, name, key, sort_by, partition_by)
         self.publish(name, version, rows, run_id)
         return rows

@@ -28,7 +28,7 @@ from starmart.session import shared_dir
 # Text bytes per block; a longer document makes a block of its own.
 BLOCK_BYTES = 4 << 20
 # Text bytes whose keys one task compares.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 # A document without an id counts as later than every other one.
 NO_ID = np.iinfo(np.int64).max
 

@@ -63,18 +63,21 @@ class _Arcs:
         lengths = np.diff(breaks)
         # How many bytes lie between each byte and the line feed before it, that one included.
         self.context = np.arange(1, len(letters)) - np.repeat(self.spelled, lengths)
-        runs = np.zeros((SPELLING_ORDER, len(self.context)), np.uint64)
+        taught = np.repeat(learned[~self.is_end] > 0, lengths)
         code = np.zeros(len(self.context), np.uint64)
+        keys, grams_learned, self.gram, known = [], [], [], 0
         for n in range(SPELLING_ORDER):
             code[max(0, n - 1):] |= letters[:len(letters) - n][max(0, 1 - n):].astype(np.uint64) << np.uint64(8 * n)
-            runs[n] = np.where(self.context >= n, code | np.uint64((n + 1) << 56), 0)
-        grams, gram = B.distinct((B.mixed(runs.ravel()) >> np.uint64(2)) | (_TOP | _TOP >> np.uint64(1)))
-        self.gram = gram.reshape(runs.shape)
-        taught = np.repeat(learned[~self.is_end] > 0, lengths)
-        self.keys = np.concatenate((singles, pairs | _TOP, grams))
+            # Runs of each length have a range of keys of their own; what a run cannot reach counts as empty.
+            run = B.mixed(np.where(self.context >= n, code, np.uint64(1 << 63))) >> np.uint64(4)
+            grams, gram = B.distinct(run | np.uint64(12 + n) << np.uint64(60))
+            keys.append(grams)
+            grams_learned.append(np.bincount(gram, taught, len(grams)))
+            self.gram.append((gram + known).astype(np.int32))
+            known += len(grams)
+        self.keys = np.concatenate((singles, pairs | _TOP, *keys))
         self.learned = np.concatenate((learned, np.bincount(self.pair, self.train, len(pairs)),
-                                       np.bincount(self.gram.ravel(), np.tile(taught, SPELLING_ORDER), len(grams)))
-                                      ).astype(np.uint32)
+                                       *grams_learned)).astype(np.uint32)
         self.cuts = [len(singles), len(singles) + len(pairs)]
 
     def spelling(self, grams: np.ndarray) -> np.ndarray:

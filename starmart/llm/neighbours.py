@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.session import shared_dir
 
 # Vectors the partitions are learned from, rows per part aimed at, and the most parts.
-SAMPLE_ROWS = 8_192
+SAMPLE_ROWS = 4_096
 PART_ROWS = 2_000
 MAX_PARTS = 128
 GRAPH_NEIGHBOURS = 10
@@ -28,6 +28,8 @@ GRAPH_NEIGHBOURS = 10
 TARGET = 0.95
 # Queries and rows that are compared at a time.
 QUERIES_AT_ONCE, ROWS_AT_ONCE = 256, 8_192
+# Neighbours found that a task gathers before it keeps only the nearest of each query.
+GATHERED = 200_000
 
 
 class Router(NamedTuple):
@@ -167,6 +169,20 @@ def nearest(rows: DataFrame, is_query: Column, id_col: str = "vec_id", vector_co
         return pack
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for found in compared(batches):
+            held.append(found)
+            size += len(found)
+            if size > GATHERED:
+                held = [_best(pd.concat(held), count)]
+                size = len(held[0])
+                if size > GATHERED // 2:
+                    yield held[0]
+                    held, size = [], 0
+        if held:
+            yield _best(pd.concat(held), count)
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 ids, asking = np.frombuffer(row.ids, np.int64), np.frombuffer(row.asking, np.int64)
@@ -195,8 +211,12 @@ def _closest(asking: np.ndarray, queries: np.ndarray, ids: np.ndarray, x: np.nda
     # Rounding may reorder what is as good as tied, so a little more than needed is measured exactly.
     query, row = np.nonzero((far <= (last + 1e-9 * (own + squares.max()))[:, None]) & np.isfinite(far))
     score = np.sqrt(((queries[query] - x[row]) ** 2).sum(axis=1))
-    order = np.lexsort((ids[row], score, query))
-    query, row, score = query[order], row[order], score[order]
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    best = rank < count
-    return pd.DataFrame({"query_id": asking[query[best]], "id": ids[row[best]], "score": score[best]})
+    return _best(pd.DataFrame({"query_id": asking[query], "id": ids[row], "score": score}), count)
+
+
+def _best(found: pd.DataFrame, count: int) -> pd.DataFrame:
+    """The ``count`` nearest of each query, ties to the smaller id."""
+    query, row, score = (found[name].to_numpy() for name in ("query_id", "id", "score"))
+    order = np.lexsort((row, score, query))
+    query = query[order]
+    return found.iloc[order[np.arange(len(query)) - np.searchsorted(query, query) < count]]

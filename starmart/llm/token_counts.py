@@ -73,8 +73,8 @@ class Transducer(dict):
         if len(units) < 2:
             return StateMap(chunk, 0, None)
         inner = units[1:-1]
-        if new := set(inner) - self.keys():
-            self.compile(list(new))
+        if new := [unit for unit in set(inner) if unit not in self]:
+            self.compile(new)
         return StateMap(units[0], sum(map(self.__getitem__, inner)), units[-1])
 
     def compose(self, left: StateMap, right: StateMap) -> StateMap:

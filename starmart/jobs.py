@@ -100,7 +100,7 @@ def mart_checks(spark: SparkSession, folder: str) -> DataFrame:
 
     The fact feeds all three marts, so it is built once and checkpointed.
     """
-    f, _ = materialize(fact(spark, folder))
+    f = materialize(fact(spark, folder))
     return quality.mart_checks(
         spark, marts.build_mart_daily_revenue(f),
         marts.build_mart_top_products(f, dim_products(spark, folder)),

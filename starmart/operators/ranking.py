@@ -7,14 +7,9 @@ each partition and numbers rows locally; each partition's row count gives
 the offset of its first row, and only those counts (one row per partition)
 are broadcast.
 
-The input is first checkpointed to the shared checkpoint folder
-(:func:`materialize`). That computes the upstream plan once, gives an exact
-row count for choosing the plan, and makes everything downstream
-deterministic: the range sampling, the partition contents and the row
-numbers are the same however often a stage is recomputed, for instance
-after a lost executor. Inputs of at most ``SINGLE_TASK_MAX_ROWS`` rows
-(setting ``starmart.ranking.singleTaskMaxRows``) use a plain window, which
-is cheaper at that size.
+The numbered rows are checkpointed in the shared folder before they are
+counted. Running the range partitioning a second time would sample other
+bounds, and counts and row numbers would no longer belong together.
 
 * ``row_number``: the ordering must be total (end it with a unique key).
 * ``rank_desc``: ``1 +`` the rows with a greater value, i.e. the smallest row
@@ -36,23 +31,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Inputs with at most this many rows are ordered by one window task.
-SINGLE_TASK_MAX_ROWS = 2_000_000
 # monotonically_increasing_id keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
-def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` to the shared checkpoint folder; return it with its row count."""
-    saved = df.checkpoint(eager=True)
-    return saved, saved.count()
-
-
-def _single_task(df: DataFrame, rows: int) -> bool:
-    limit = int(df.sparkSession.conf.get("starmart.ranking.singleTaskMaxRows",
-                                         str(SINGLE_TASK_MAX_ROWS)))
-    return rows <= limit
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, so that it is computed once."""
+    return df.checkpoint(eager=True)
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -75,23 +61,17 @@ def _offsets(counts: DataFrame, value: str) -> DataFrame:
 
 
 def row_number(df: DataFrame, order: Sequence[Column], out: str = "row_number",
-               num_partitions: int | None = None, with_total: str | None = None,
-               rows: int | None = None) -> DataFrame:
+               num_partitions: int | None = None, with_total: str | None = None) -> DataFrame:
     """Add a 1-based row number in ``order`` across the whole frame.
 
     ``order`` must be a total order. With ``with_total``, also add the row
-    count. Pass ``rows`` only for a frame returned by :func:`materialize`
-    (or derived from one by deterministic steps).
+    count. The numbered rows are checkpointed before they are counted: a second
+    run of the range partitioning could draw other bounds.
     """
-    if rows is None:
-        df, rows = materialize(df)
-    if _single_task(df, rows):
-        out_df = df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
-        return out_df.withColumn(with_total, F.lit(rows).cast("long")) if with_total else out_df
     numbered = (df.repartitionByRange(_partitions(df, num_partitions), *order)
                   .sortWithinPartitions(*order)
                   .withColumn("_mid", F.monotonically_increasing_id())
-                  .withColumn("_pid", F.shiftright("_mid", _PARTITION_SHIFT)))
+                  .withColumn("_pid", F.shiftright("_mid", _PARTITION_SHIFT)).checkpoint())
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     out_df = numbered.join(F.broadcast(_offsets(counts, "_cnt")), "_pid").withColumn(
         out, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)) + 1)
@@ -101,9 +81,9 @@ def row_number(df: DataFrame, order: Sequence[Column], out: str = "row_number",
 
 
 def ntile(df: DataFrame, buckets: int, order: Sequence[Column], out: str,
-          num_partitions: int | None = None, rows: int | None = None) -> DataFrame:
+          num_partitions: int | None = None) -> DataFrame:
     """Split rows in ``order`` into ``buckets`` consecutive near-equal buckets (1-based)."""
-    numbered = row_number(df, order, "_rn", num_partitions, with_total="_n", rows=rows)
+    numbered = row_number(df, order, "_rn", num_partitions, with_total="_n")
     rn, n = F.col("_rn"), F.col("_n")
     q = F.floor(n / buckets).cast("long")
     m = (n - q * buckets).cast("long")
@@ -115,7 +95,7 @@ def ntile(df: DataFrame, buckets: int, order: Sequence[Column], out: str,
 
 def rank_desc(df: DataFrame, value: str, out: str,
               partition_by: Sequence[str] | None = None,
-              num_partitions: int | None = None, rows: int | None = None) -> DataFrame:
+              num_partitions: int | None = None) -> DataFrame:
     """SQL ``RANK() OVER (ORDER BY value DESC NULLS FIRST)`` as a ``long``.
 
     Equal values share a rank and the next rank skips.
@@ -123,37 +103,22 @@ def rank_desc(df: DataFrame, value: str, out: str,
     if partition_by:
         w = Window.partitionBy(*partition_by).orderBy(F.col(value).desc_nulls_first())
         return df.withColumn(out, F.rank().over(w).cast("long"))
-    if rows is None:
-        df, rows = materialize(df)
-    if _single_task(df, rows):
-        w = Window.orderBy(F.col(value).desc_nulls_first())
-        return df.withColumn(out, F.rank().over(w).cast("long"))
     ordered = [F.col(value).desc_nulls_first()] + [F.col(c).asc_nulls_last()
                                                    for c in df.columns if c != value]
-    numbered = row_number(df, ordered, "_rn", num_partitions, rows=rows)
+    numbered = row_number(df, ordered, "_rn", num_partitions)
     firsts = numbered.groupBy(F.col(value).alias("_tie")).agg(F.min("_rn").alias(out))
     return (numbered.join(firsts, F.col(value).eqNullSafe(F.col("_tie")))
                     .drop("_rn", "_tie").withColumn(out, F.col(out).cast("long")))
 
 
 def cumulative_sum(df: DataFrame, value: str, order: Sequence[Column], out: str,
-                   num_partitions: int | None = None, with_total: str | None = None,
-                   rows: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, with_total: str | None = None) -> DataFrame:
     """Running sum of an integer ``value`` (nulls count as 0) in ``order`` over the frame.
 
     ``order`` must be a total order. The running sum inside each range
     partition is a vectorised pandas cumsum over the sorted batches.
     """
-    if rows is None:
-        df, rows = materialize(df)
     value_or_zero = F.coalesce(F.col(value), F.lit(0))
-    if _single_task(df, rows):
-        running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        res = df.withColumn(out, F.sum(value_or_zero).over(running).cast("long"))
-        if with_total:
-            res = res.withColumn(with_total,
-                                 F.sum(value_or_zero).over(Window.partitionBy()).cast("long"))
-        return res
     ranged = (df.repartitionByRange(_partitions(df, num_partitions), *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id().cast("long")))
@@ -167,7 +132,7 @@ def cumulative_sum(df: DataFrame, value: str, order: Sequence[Column], out: str,
                 carry = int(local.iloc[-1])
             yield pdf.assign(_local=local)
 
-    local = ranged.mapInPandas(running, schema=schema)
+    local = ranged.mapInPandas(running, schema=schema).checkpoint()
     totals = local.groupBy("_pid").agg(F.sum(value_or_zero).alias("_sum"))
     res = local.join(F.broadcast(_offsets(totals, "_sum")), "_pid") \
                .withColumn(out, F.col("_off") + F.col("_local"))

@@ -5,9 +5,7 @@ and address) belong together, transitively. Each group of records sharing
 one key value is linked as a star to its smallest record id, which needs
 one edge per record instead of one per pair, so a key shared by very many
 records costs as many edges as records. Components are then found by
-min-label propagation: every record takes the smallest label among itself
-and its neighbours, then jumps to its label's label, until nothing changes.
-Labels are checkpointed each round to cut the lineage of the loop.
+``starmart.operators.components``.
 """
 
 from __future__ import annotations
@@ -18,9 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import phone_digits
-
-# Rounds after which label propagation stops even if labels still change.
-MAX_ROUNDS = 50
+from starmart.operators.components import connected_components
 
 
 def star_edges(records: DataFrame, node: str, keys: Sequence[Column]) -> DataFrame:
@@ -37,32 +33,18 @@ def star_edges(records: DataFrame, node: str, keys: Sequence[Column]) -> DataFra
     return edges.distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def clusters(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node id of the node's component."""
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = (edges.join(labels, edges["dst"] == labels["node"])
-                  .select(edges["src"].alias("node"), labels["label"]))
-        best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (best.alias("a").join(best.alias("b"), F.col("a.label") == F.col("b.node"))
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.col("b.label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    linked = connected_components(edges).withColumnRenamed("node", "linked")
+    return (nodes.select("node").distinct().join(linked, F.col("node") == F.col("linked"), "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def identity_clusters(dim_customers: DataFrame) -> DataFrame:
     """Per customer: the smallest customer id linked to it through shared email or phone digits."""
     keys = [F.col("email"), phone_digits("phone")]
     edges = star_edges(dim_customers, "customer_id", keys)
-    comps = connected_components(dim_customers.select(F.col("customer_id").alias("node")), edges)
+    comps = clusters(dim_customers.select(F.col("customer_id").alias("node")), edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comps.join(sizes, "component")
             .select(F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"),
@@ -84,7 +66,7 @@ _PLAIN = "aaaaaa" "eeee" "iiii" "oooooo" "uuuu" "ncyy"
 
 def _words(text: Column) -> Column:
     """Lower-case words of a text with accents and punctuation removed."""
-    plain = F.lower(F.translate(text, _ACCENTED, _PLAIN))
+    plain = F.translate(F.lower(text), _ACCENTED, _PLAIN)
     return F.filter(F.split(F.regexp_replace(plain, r"[^a-z0-9 ]", " "), " +"),
                     lambda w: F.length(w) > 0)
 
@@ -114,14 +96,14 @@ def fuzzy_customer_matches(records: DataFrame) -> DataFrame:
     smallest record id of its group) and ``match_size``.
     """
     nk = name_key(F.col("name"))
-    zip5 = F.lpad(F.regexp_replace(F.col("address_zip"), r"[^0-9]", ""), 5, "0")
+    digits = F.regexp_replace(F.col("address_zip"), r"[^0-9]", "")
     sep = F.lit("|")
     # concat is null when any part is null, so a missing zip, street or email links nothing.
-    keys = [F.when(F.length(zip5) > 0, F.concat(nk, sep, zip5)),
+    keys = [F.when(F.length(digits) > 0, F.concat(nk, sep, F.lpad(digits, 5, "0"))),
             F.concat(nk, sep, street_key(F.col("address_street"))),
             F.concat(nk, sep, F.lower(F.trim(F.col("email"))))]
     edges = star_edges(records, "record_id", keys)
-    comps = connected_components(records.select(F.col("record_id").alias("node")), edges)
+    comps = clusters(records.select(F.col("record_id").alias("node")), edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("match_size"))
     return (comps.join(sizes, "component")
             .select(F.col("node").alias("record_id"), F.col("component").alias("match_id"),

@@ -101,9 +101,9 @@ def build_mart_top_products(fact: DataFrame, dim_products: DataFrame) -> DataFra
         .alias("avg_selling_price"),
         F.col("unique_buyers").cast("long").alias("unique_buyers"))
     # One row per product: stored once, then ranked (by one task when small).
-    sales, rows = materialize(sales)
-    ranked = rank_desc(sales, "gross_revenue", "revenue_rank", rows=rows)
-    ranked = rank_desc(ranked, "units_sold", "volume_rank", rows=rows)
+    sales = materialize(sales)
+    ranked = rank_desc(sales, "gross_revenue", "revenue_rank")
+    ranked = rank_desc(ranked, "units_sold", "volume_rank")
     return rank_desc(ranked, "gross_revenue", "category_rank", partition_by=["category"])
 
 
@@ -143,9 +143,9 @@ def build_mart_customer_ltv(fact: DataFrame, dim_customers: DataFrame) -> DataFr
         .alias("avg_order_value"),
         "first_order_date", "last_order_date",
         F.datediff("last_order_date", "first_order_date").cast("int").alias("active_days"))
-    ltv, rows = materialize(ltv)
+    ltv = materialize(ltv)
     ltv = ntile(ltv, LTV_BUCKETS, [F.col("lifetime_value").desc_nulls_first(),
-                                   F.col("customer_id").asc()], "ltv_quartile", rows=rows)
+                                   F.col("customer_id").asc()], "ltv_quartile")
     return ltv.select(*[c for c in ltv.columns if c != "ltv_quartile"],
                       segment_label(F.col("ltv_quartile")).alias("customer_segment"),
                       "ltv_quartile")

@@ -23,12 +23,11 @@ DEDUP_WATERMARK = "1 day"
 
 def feed_stream(spark: SparkSession, folder: str, table: str = "order_feed",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files of one feed table in ``folder``, read as a stream."""
-    reader = (spark.readStream.schema(ORDER_FEED)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """One feed table in ``folder``, single files or folders of part files, read as a stream."""
+    reader = spark.readStream.schema(ORDER_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -40,8 +39,9 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def _tag(batch_id: int) -> str:
-    return f"batch-{batch_id}"
+def _tag(checkpoint: str, batch_id: int) -> str:
+    """Names a batch of one stream; streams with other checkpoints number theirs anew."""
+    return f"{checkpoint}#batch-{batch_id}"
 
 
 # --- fact -----------------------------------------------------------------------------
@@ -53,7 +53,7 @@ def stream_fact_orders(stream: DataFrame, store: TableStore, checkpoint: str) ->
     only the order months its rows touch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
+        tag = _tag(checkpoint, batch_id)
         if not store.committed_in_run("fact_orders", tag):
             typed = type_order_rows(latest_per_key(batch, "order_id"))
             merge_fact_rows(store, typed, run_id=tag)
@@ -82,7 +82,7 @@ def stream_daily_revenue(stream: DataFrame, store: TableStore, checkpoint: str)
     skips the steps already committed and reads its dates from the log.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
+        tag = _tag(checkpoint, batch_id)
         if store.committed_in_run("daily_revenue", tag):
             return
         if not store.committed_in_run("fact_orders", tag):
@@ -169,7 +169,7 @@ def stream_load_monitor(stream: DataFrame, store: TableStore, checkpoint: str) -
     about one load). The last load is emitted when the stream ends.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
+        tag = _tag(checkpoint, batch_id)
         if store.committed_in_run("open_load", tag):
             return
         rows = batch
@@ -230,7 +230,7 @@ def stream_on_time_order_counts(stream: DataFrame, store: TableStore, checkpoint
             store.write(done, "final_days", key="order_date", run_id=tag)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
+        tag = _tag(checkpoint, batch_id)
         if store.committed_in_run("open_pairs", tag):
             return
         rows = classify(batch)

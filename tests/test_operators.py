@@ -12,14 +12,6 @@ from starmart.operators.dedup import latest_per_key
 from starmart.operators.ranking import cumulative_sum, ntile, rank_desc, row_number
 
 
-@pytest.fixture
-def distributed(spark):
-    """Force the range-partitioned path whatever the input size."""
-    spark.conf.set("starmart.ranking.singleTaskMaxRows", "0")
-    yield
-    spark.conf.unset("starmart.ranking.singleTaskMaxRows")
-
-
 def _values(n, seed=7):
     rnd = random.Random(seed)
     # Few distinct values so that ties are common; some nulls.
@@ -27,7 +19,7 @@ def _values(n, seed=7):
 
 
 @pytest.mark.parametrize("n", [1, 5, 37, 400])
-def test_distributed_rank_ntile_row_number_match_builtins(spark, distributed, n):
+def test_distributed_rank_ntile_row_number_match_builtins(spark, n):
     df = spark.createDataFrame(_values(n), "k string, v long").repartition(5)
     order = [F.col("v").desc_nulls_first(), F.col("k").asc()]
     w = Window.orderBy(*order)
@@ -42,7 +34,7 @@ def test_distributed_rank_ntile_row_number_match_builtins(spark, distributed, n)
     assert {r.k: (r.rn, r.rk, r.t4, r.t5) for r in got.collect()} == want
 
 
-def test_distributed_cumulative_sum_matches_window(spark, distributed):
+def test_distributed_cumulative_sum_matches_window(spark):
     df = spark.createDataFrame(_values(300, seed=3), "k string, v long").repartition(6)
     order = [F.col("v").desc_nulls_first(), F.col("k").asc()]
     w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -54,16 +46,14 @@ def test_distributed_cumulative_sum_matches_window(spark, distributed):
     assert {r.t for r in rows} == {sum(v or 0 for _, v in _values(300, seed=3))}
 
 
-def test_single_task_path_matches_distributed(spark):
-    df = spark.createDataFrame(_values(50), "k string, v long")
-    order = [F.col("v").desc_nulls_first(), F.col("k").asc()]
-    small = {r.k: (r.rk, r.t) for r in ntile(rank_desc(df, "v", "rk"), 4, order, "t").collect()}
-    spark.conf.set("starmart.ranking.singleTaskMaxRows", "0")
-    try:
-        big = {r.k: (r.rk, r.t) for r in ntile(rank_desc(df, "v", "rk"), 4, order, "t").collect()}
-    finally:
-        spark.conf.unset("starmart.ranking.singleTaskMaxRows")
-    assert small == big
+def test_every_row_of_a_large_frame_gets_its_own_number(spark):
+    # Large enough that range partitioning only sees a sample of the rows.
+    rows = 400_000
+    df = spark.range(rows).select("id", F.xxhash64("id").alias("v"), F.repeat(F.lit("x"), 20).alias("pad"))
+    got = row_number(df, [F.col("v").asc()], "rn", num_partitions=16, with_total="n")
+    assert got.agg(F.countDistinct("rn"), F.min("rn"), F.max("rn"), F.max("n")).first() == (rows,) + (1, rows, rows)
+    before = Window.orderBy("rn")
+    assert got.withColumn("last", F.lag("v").over(before)).where("last >= v").count() == 0
 
 
 def test_latest_per_key_tie_rule(spark):
@@ -89,3 +79,11 @@ def test_money_rounding_is_half_away_from_zero(spark):
     pct = [r.x for r in one.select(percent_change(F.col("g"), F.col("p")).alias("x")).collect()]
     assert pct == [None, Decimal("-66.58"), Decimal("-100.00")]
     assert one.select(cents_to_money(F.lit(-5)).alias("m")).first().m == Decimal("-0.05")
+
+
+def test_a_long_chain_is_one_component(spark):
+    from starmart.operators.components import connected_components
+    edges = [(i, i + 1) for i in range(1, 201)] + [(500, 501), (7, 7), (None, 3)]
+    got = {r.node: r.component for r in connected_components(
+        spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {**dict.fromkeys(range(1, 202), 1), 500: 500, 501: 500}

@@ -26,8 +26,8 @@ from starmart.llm.blocks import RollingHash, word_spans
 PASS_BYTES = 16 << 20
 # Bytes of documents hashed at a time.
 SLICE_BYTES = 2 << 20
-# Letters A to Z become lower case; ASCII punctuation separates words.
-_PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() or c == 10 else 32 for c in range(256))
+# ASCII punctuation separates words.
+_PLAIN = bytes(c if c >= 128 or chr(c).isalnum() or c == 10 else 32 for c in range(256))
 
 
 class _Seeds:
@@ -86,11 +86,11 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id"
     Repeated rows are reported as often as they occur.
     """
     spark = docs.sparkSession
-    known = tests.select(F.col(f"`{test_id_col}`").alias("id"), F.col(f"`{test_text_col}`").cast("string").alias("text")
+    known = tests.select(F.col(f"`{test_id_col}`").alias("id"), F.lower(F.col(f"`{test_text_col}`").cast("string")).alias("text")
                          ).where("text is not null")
     passes = 1 + int(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
     test_name = test_id_col if test_id_col != id_col else f"test_{test_id_col}"
-    source = docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`").cast("string").cast("binary").alias("text")
+    source = docs.select(F.col(f"`{id_col}`"), F.lower(F.col(f"`{text_col}`").cast("string")).cast("binary").alias("text")
                          ).where("text is not null")
     schema = T.StructType([source.schema[0], T.StructField(test_name, known.schema["id"].dataType),
                            T.StructField("coverage", T.DoubleType())])

@@ -5,9 +5,8 @@ from starmart.functions.money import (cents, cents_to_money, div_round_half_away
                                       mean_cents, percent_change)
 from starmart.functions.cleaning import (is_qualifying, parse_date, parse_timestamp_ntz,
                                          price_is_valid, normalize_email, trim_spaces,
-                                         utc_date, phone_digits, null_safe_distinct_key)
+                                         utc_date, phone_digits)
 
 __all__ = ["cents", "cents_to_money", "div_round_half_away", "mean_cents", "percent_change",
            "is_qualifying", "parse_date", "parse_timestamp_ntz", "price_is_valid",
-           "normalize_email", "trim_spaces", "utc_date", "phone_digits",
-           "null_safe_distinct_key"]
+           "normalize_email", "trim_spaces", "utc_date", "phone_digits"]

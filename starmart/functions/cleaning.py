@@ -68,8 +68,3 @@ def phone_digits(phone: Column | str) -> Column:
     digits = F.when((F.length(digits) == 11) & digits.startswith("1"),
                     F.substring(digits, 2, 10)).otherwise(digits)
     return F.when(F.length(digits) > 0, digits)
-
-
-def null_safe_distinct_key(*cols: Column | str) -> Column:
-    """One value that is equal for rows equal in all ``cols``, nulls equal to nulls."""
-    return F.struct(*[_col(c) for c in cols])

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.checks import DataQualityError, custom_check
 from starmart.operators.ranking import materialize
-from starmart.plans import (approx, audits, catalog, customers, graphs, history, incremental,
-                            learning, loads, marts, models, quality, refresh, sales)
+from starmart.plans import (approx, audits, catalog, cross_selling, customers, graphs, history,
+                            incremental, learning, loads, marts, models, pricing, quality, refresh,
+                            sales)
 from starmart.sources import exports
 from starmart.sources import json_lines as json_parse
 from starmart.streaming import orders as stream_orders
@@ -49,35 +50,60 @@ def new_store(spark: SparkSession, name: str) -> TableStore:
 # --- star schema -------------------------------------------------------------
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The order fact: latest staged row per order, typed and flagged."""
-    return fact(spark, folder)
+    """Store the order fact (latest staged row per order) and warn about orphan orders."""
+    store = new_store(spark, "fact")
+    refresh.write_model(store, "fact_orders", fact(spark, folder))
+    stored = store.read("fact_orders")
+    refresh.warn_orphans(stored, dim_customers(spark, folder), dim_products(spark, folder))
+    return stored
 
 
 def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension: latest record per customer, cleaned."""
-    return dim_customers(spark, folder)
+    """Store the customer dimension: latest record per customer, cleaned."""
+    store = new_store(spark, "customers")
+    refresh.write_model(store, "dim_customers", dim_customers(spark, folder))
+    return store.read("dim_customers")
 
 
 def build_dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension: latest US-sheet row per product, trimmed."""
-    return dim_products(spark, folder)
+    """Store the product dimension: latest US-sheet row per product, trimmed."""
+    store = new_store(spark, "products")
+    refresh.write_model(store, "dim_products", dim_products(spark, folder))
+    return store.read("dim_products")
 
 
 # --- marts -------------------------------------------------------------------
 
+def product_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The product performance mart built from the folder's feeds."""
+    return marts.build_mart_top_products(fact(spark, folder), dim_products(spark, folder))
+
+
+def customer_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer lifetime value mart built from the folder's feeds."""
+    return marts.build_mart_customer_ltv(fact(spark, folder), dim_customers(spark, folder))
+
+
 def build_mart_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue mart."""
-    return marts.build_mart_daily_revenue(fact(spark, folder))
+    """Store the daily revenue mart in date order."""
+    store = new_store(spark, "daily-mart")
+    refresh.write_mart(store, "mart_daily_revenue",
+                       marts.build_mart_daily_revenue(fact(spark, folder)))
+    return store.read("mart_daily_revenue")
 
 
 def build_mart_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Product performance mart."""
-    return marts.build_mart_top_products(fact(spark, folder), dim_products(spark, folder))
+    """Store the product performance mart in order of revenue rank."""
+    store = new_store(spark, "product-mart")
+    refresh.write_mart(store, "mart_top_products", product_mart(spark, folder))
+    return store.read("mart_top_products")
 
 
 def build_mart_customer_ltv(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer lifetime value mart."""
-    return marts.build_mart_customer_ltv(fact(spark, folder), dim_customers(spark, folder))
+    """Store the customer lifetime value mart, highest value first."""
+    store = new_store(spark, "customer-mart")
+    refresh.write_mart(store, "mart_customer_ltv", customer_mart(spark, folder))
+    return store.read("mart_customer_ltv")
 
 
 # --- checks and refresh ------------------------------------------------------
@@ -90,9 +116,12 @@ def staging_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The six model checks over freshly built models."""
+    """The six model checks over freshly built models.
+
+    Several checks read the fact, so it is built once and checkpointed.
+    """
     return quality.model_checks(spark, dim_customers(spark, folder),
-                                dim_products(spark, folder), fact(spark, folder))
+                                dim_products(spark, folder), materialize(fact(spark, folder)))
 
 
 def mart_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,12 +230,12 @@ def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def top10_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products of each category, ties at the cut kept."""
-    return sales.top_products_per_category(build_mart_top_products(spark, folder))
+    return sales.top_products_per_category(product_mart(spark, folder))
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """ABC classes of sold products by cumulative revenue share."""
-    return sales.product_abc_classes(build_mart_top_products(spark, folder))
+    return sales.product_abc_classes(product_mart(spark, folder))
 
 
 def product_rolling_7d_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,9 +264,27 @@ def revenue_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Qualifying revenue reconciled with the three marts' totals."""
-    return sales.mart_revenue_reconciliation(fact(spark, folder), dim_products(spark, folder),
-                                             dim_customers(spark, folder))
+    """Store models and marts, then reconcile qualifying revenue with the stored marts' totals."""
+    store = new_store(spark, "reconciliation")
+    refresh.register_staging(store, folder)
+    refresh.build_models(spark, store)
+    refresh.build_marts(spark, store)
+    return sales.mart_revenue_reconciliation(
+        *[store.read(name) for name in ("fact_orders", "dim_products", "dim_customers",
+                                        "mart_daily_revenue", "mart_top_products",
+                                        "mart_customer_ltv")])
+
+
+def product_cooccurrence_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the categories its buyers also buy from, with lift."""
+    return cross_selling.product_cooccurrence_lift(fact(spark, folder),
+                                                   dim_products(spark, folder))
+
+
+def sales_by_price_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue under each list price of a product."""
+    return pricing.sales_by_price_version(fact(spark, folder),
+                                          read_table(spark, folder, "catalog_sheets"))
 
 
 # --- customer analytics --------------------------------------------------------
@@ -259,22 +306,22 @@ def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and monetary scores per buying customer."""
-    return customers.customer_rfm_scores(build_mart_customer_ltv(spark, folder))
+    return customers.customer_rfm_scores(customer_mart(spark, folder))
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and revenue per state and lifetime-value segment."""
-    return customers.segment_summary(build_mart_customer_ltv(spark, folder))
+    return customers.segment_summary(customer_mart(spark, folder))
 
 
 def customer_days_to_first_order(spark: SparkSession, folder: str) -> DataFrame:
     """Days from sign-up to first qualifying order per buying customer."""
-    return customers.customer_days_to_first_order(build_mart_customer_ltv(spark, folder))
+    return customers.customer_days_to_first_order(customer_mart(spark, folder))
 
 
 def email_domain_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Buying customers and lifetime revenue per email domain."""
-    return customers.email_domain_revenue(build_mart_customer_ltv(spark, folder))
+    return customers.email_domain_revenue(customer_mart(spark, folder))
 
 
 def customer_email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,7 +402,7 @@ def invalid_price_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def ltv_by_signup_month(spark: SparkSession, folder: str) -> DataFrame:
     """Buying customers and lifetime value per sign-up month."""
-    return customers.ltv_by_signup_month(build_mart_customer_ltv(spark, folder))
+    return customers.ltv_by_signup_month(customer_mart(spark, folder))
 
 
 # --- history -------------------------------------------------------------------------
@@ -377,8 +424,10 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Versioned customer attributes with validity intervals."""
-    return history.customer_scd2_history(read_table(spark, folder, "customer_feed"))
+    """Versioned customer attributes, merged load by load into a stored history."""
+    store = new_store(spark, "customer-history")
+    return incremental.merge_customer_history(
+        spark, store, read_table(spark, folder, "customer_feed"), LOADS_PER_MERGE)
 
 
 # --- loads from raw files ------------------------------------------------------------
@@ -506,8 +555,9 @@ REFRESH_RANGE = ("2024-06-01", "2024-06-30")
 def refresh_daily_mart_range(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily mart, then recompute June 2024 only; returns that range's rows."""
     store = new_store(spark, "range-refresh")
-    f = fact(spark, folder)
-    store.write(marts.build_mart_daily_revenue(f), "mart_daily_revenue", key="order_date")
+    refresh.write_model(store, "fact_orders", fact(spark, folder))
+    f = store.read("fact_orders")
+    refresh.write_mart(store, "mart_daily_revenue", marts.build_mart_daily_revenue(f))
     return incremental.refresh_daily_range(store, f, *REFRESH_RANGE)
 
 
@@ -534,9 +584,9 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_drop_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The order stream with exact repeated rows removed, appended to a table."""
-    sink = scratch_path(spark, "stream-distinct")
+    store, checkpoint = _stream_parts(spark, "stream-distinct")
     return stream_orders.stream_drop_exact_duplicates(
-        stream_orders.feed_stream(spark, folder), sink, f"{sink}-checkpoint")
+        stream_orders.feed_stream(spark, folder), store, checkpoint)
 
 
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -572,7 +622,7 @@ def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded one-percent sample of fact orders from every status."""
-    return approx.sample_orders_by_status(fact(spark, folder))
+    return approx.sample_orders_by_status(materialize(fact(spark, folder)))
 
 
 # --- linking records and models ----------------------------------------------------------
@@ -582,6 +632,16 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.identity_clusters(dim_customers(spark, folder))
 
 
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one record per person and which record each customer id belongs to."""
+    store = new_store(spark, "persons")
+    customers_now = materialize(dim_customers(spark, folder))
+    store.write(graphs.identity_clusters(customers_now), "customer_clusters", key="customer_id")
+    store.write(graphs.merge_accounts(customers_now, store.read("customer_clusters"),
+                                      fact(spark, folder)), "merged_customers", key="cluster_id")
+    return store.read("merged_customers")
+
+
 def fuzzy_customer_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Customer records from the feed and the sign-up files that likely describe one person.
 

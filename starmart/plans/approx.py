@@ -1,6 +1,6 @@
 """Approximate aggregates and sampling for cheap scans over the full history.
 
-The sketches are Spark's mergeable aggregates (HyperLogLog++ for distinct
+The sketches are Spark's mergeable aggregates (HyperLogLog for distinct
 counts, the Greenwald-Khanna summary behind ``percentile_approx``), so each
 task builds a small partial sketch and only sketches are shuffled; a hot
 group costs one sketch per task, never its rows.
@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.plans.marts import qualifying_orders
 
-# Relative standard deviation of the distinct-count sketch (5% is five sigma).
-DISTINCT_RSD = 0.01
-# Days with at most this many orders get an exact distinct count: on small
-# counts one sketch collision is already several percent.
-EXACT_DISTINCT_MAX_ORDERS = 2000
+# Distinct-count sketches have two to this power registers: a standard error of 0.8%.
+DISTINCT_SKETCH_SIZE = 14
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -32,25 +29,12 @@ def _dated(fact: DataFrame) -> DataFrame:
     return qualifying_orders(fact).where(F.col("order_date").isNotNull())
 
 
-def approx_distinct_customers_daily(fact: DataFrame, rsd: float = DISTINCT_RSD,
-                                    exact_max_orders: int = EXACT_DISTINCT_MAX_ORDERS
-                                    ) -> DataFrame:
-    """Per day: exact order count and an estimate of distinct buying customers.
-
-    A day's order count bounds its customers, so days with at most
-    ``exact_max_orders`` orders are counted exactly (their (day, customer)
-    pairs are a bounded shuffle); larger days use the sketch.
-    """
-    dated = _dated(fact)
-    days = (dated.groupBy("order_date")
+def approx_distinct_customers_daily(fact: DataFrame) -> DataFrame:
+    """Per day: exact order count and an estimate of distinct buying customers."""
+    sketch = F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_SIZE)
+    return (_dated(fact).groupBy("order_date")
             .agg(F.count(F.lit(1)).alias("total_orders"),
-                 F.approx_count_distinct("customer_id", rsd).alias("sketch")))
-    small = days.where(F.col("total_orders") <= exact_max_orders).select("order_date")
-    exact = (dated.join(small, "order_date", "left_semi").groupBy("order_date")
-             .agg(F.count_distinct("customer_id").alias("exact")))
-    return (days.join(exact, "order_date", "left")
-            .select("order_date", "total_orders",
-                    F.coalesce("exact", "sketch").cast("double").alias("approx_customers")))
+                 F.hll_sketch_estimate(sketch).cast("double").alias("approx_customers")))
 
 
 def approx_order_value_quantiles(fact: DataFrame, dim_products: DataFrame,

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import phone_digits
+from starmart.functions import cents_to_money, phone_digits
 from starmart.operators.components import connected_components
+from starmart.plans.marts import customer_sales
 
 
 def star_edges(records: DataFrame, node: str, keys: Sequence[Column]) -> DataFrame:
@@ -51,6 +52,37 @@ def identity_clusters(dim_customers: DataFrame) -> DataFrame:
                     "cluster_size"))
 
 
+def merge_accounts(dim_customers: DataFrame, memberships: DataFrame, fact: DataFrame) -> DataFrame:
+    """One record per person: the accounts of each cluster combined, with all their purchases.
+
+    ``memberships`` gives each customer's ``cluster_id``. The newest account that
+    has a value provides it; the address comes whole from the newest account that
+    has any part of one. Every choice is an aggregate, so a person with very many
+    accounts is combined on the map side like any other.
+    """
+    newest = F.struct((-F.unix_micros("ingested_at")).alias("age"), "customer_id")
+    address = [c for c in dim_customers.columns if c.startswith("address_")]
+
+    def first_known(value: Column, known: Column) -> Column:
+        # min_by passes over rows whose ordering is null.
+        return F.min_by(value, F.when(known, newest))
+
+    accounts = (dim_customers.join(memberships.select("customer_id", "cluster_id"), "customer_id")
+                .join(customer_sales(fact).select("customer_id", "total_orders", "revenue_cents"),
+                      "customer_id", "left"))
+    has_address = F.coalesce(*address).isNotNull()
+    merged = accounts.groupBy("cluster_id").agg(
+        *[first_known(F.col(c), F.col(c).isNotNull()).alias(c)
+          for c in ("full_name", "email", "phone")],
+        first_known(F.struct(*address), has_address).alias("address"),
+        F.min("customer_since").alias("customer_since"),
+        F.count(F.lit(1)).alias("account_count"),
+        F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
+        cents_to_money(F.coalesce(F.sum("revenue_cents"), F.lit(0))).alias("lifetime_value"))
+    return merged.select("cluster_id", "full_name", "email", "phone", "address.*",
+                         "customer_since", "account_count", "total_orders", "lifetime_value")
+
+
 # --- fuzzy matching ------------------------------------------------------------------------
 
 # Street words and their common short forms, for address keys.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dedup import first_per_key, latest_per_key
 from starmart.plans import marts
+from starmart.plans.history import CUSTOMER_TRACKED, versions
 from starmart.plans.models import clean_customer_rows, type_order_rows
 from starmart.sources.store import TableStore
 
@@ -150,6 +151,47 @@ def merge_customer_loads(spark: SparkSession, store: TableStore, customer_feed:
     return store.read("dim_customers")
 
 
+def extend_history(stored: DataFrame, per_load: DataFrame) -> DataFrame:
+    """A versioned customer history with newer loads merged in.
+
+    ``per_load`` has one cleaned row per customer and load. Only the open version
+    of each customer in it is compared and, when a value changed, closed; closed
+    versions and other customers stay as they are. Rows from before the open
+    version are skipped, so a load merged again changes nothing.
+    """
+    keys = per_load.select("customer_id").distinct()
+    touched = stored.where("is_current").join(keys, "customer_id", "left_semi")
+    base = touched.select("customer_id", F.col("version").alias("base"),
+                          F.col("valid_from").alias("since"))
+    newer = (per_load.join(base, "customer_id", "left")
+             .where(F.col("since").isNull() | (F.col("ingested_at") > F.col("since"))))
+    state = ["customer_id", *CUSTOMER_TRACKED]
+    rows = (touched.select(*state, F.col("valid_from").alias("ingested_at"))
+            .unionByName(newer.select(*state, "ingested_at")))
+    renewed = (versions(rows, ["customer_id"], CUSTOMER_TRACKED).join(base, "customer_id", "left")
+               .withColumn("version", (F.col("version") + F.coalesce("base", F.lit(1)) - 1).cast("int")))
+    return (stored.where(~F.col("is_current"))
+            .unionByName(stored.where("is_current").join(keys, "customer_id", "left_anti"))
+            .unionByName(renewed.select(*stored.columns)))
+
+
+def merge_customer_history(spark: SparkSession, store: TableStore, customer_feed: DataFrame,
+                           loads_per_merge: int = 1) -> DataFrame:
+    """Merge every unapplied load of ``customer_feed`` into the stored ``customer_history``."""
+    for batch in _batches(pending_loads(customer_feed, store, "customer_history_loads"),
+                          loads_per_merge):
+        rows = customer_feed.where(F.col("ingested_at").isin(batch))
+        per_load = clean_customer_rows(latest_per_key(rows, ["customer_id", "ingested_at"]))
+        if store.exists("customer_history"):
+            merged = extend_history(store.read("customer_history"), per_load)
+        else:
+            merged = versions(per_load, ["customer_id"], CUSTOMER_TRACKED)
+        store.write(merged, "customer_history", key=["customer_id", "version"])
+        store.append_log(spark.createDataFrame([(t,) for t in batch], "ingested_at timestamp"),
+                         "customer_history_loads")
+    return store.read("customer_history")
+
+
 def refresh_daily_range(store: TableStore, fact: DataFrame, start, end) -> DataFrame:
     """Recompute the stored daily mart's rows from ``start`` to ``end`` (inclusive).
 

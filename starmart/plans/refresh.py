@@ -28,6 +28,30 @@ STAGING_NAMES = {"stg_orders": "order_feed", "stg_customers": "customer_feed",
                  "stg_products": "catalog_sheets"}
 
 
+# Key of each stored table, and the columns its tasks sort their rows by.
+MODEL_LAYOUT = {
+    "dim_customers": ("customer_id", ["customer_id"]),
+    "dim_products": ("product_id", ["product_id"]),
+    "fact_orders": ("order_id", ["order_date", "order_id"]),
+}
+
+
+def write_model(store: TableStore, name: str, df: DataFrame, run_id: str | None = None) -> int:
+    """Store a model as its next version; a null or repeated key rejects it."""
+    key, cluster_by = MODEL_LAYOUT[name]
+    return store.write(df, name, key=key, run_id=run_id, cluster_by=cluster_by)
+
+
+def write_mart(store: TableStore, name: str, df: DataFrame, run_id: str | None = None) -> int:
+    """Store a mart in its row order; a null or repeated key rejects it."""
+    key, sort_by = {
+        "mart_daily_revenue": ("order_date", marts.DAILY_ORDER),
+        "mart_top_products": ("product_id", marts.TOP_PRODUCTS_ORDER),
+        "mart_customer_ltv": ("customer_id", marts.customer_ltv_order()),
+    }[name]
+    return store.write(df, name, key=key, sort_by=sort_by, run_id=run_id)
+
+
 def _counts(spark: SparkSession, pairs: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(pairs, schemas.TABLE_COUNTS)
 
@@ -59,20 +83,18 @@ def build_models(spark: SparkSession, store: TableStore, run_id: str | None = No
     tables already committed by that run are skipped (restart).
     """
     counts = []
-    for name, build, source, key in [
-        ("dim_customers", models.build_dim_customers, "stg_customers", "customer_id"),
-        ("dim_products", models.build_dim_products, "stg_products", "product_id"),
+    for name, build, source in [
+        ("dim_customers", models.build_dim_customers, "stg_customers"),
+        ("dim_products", models.build_dim_products, "stg_products"),
     ]:
         done = _skip(store, name, run_id)
         if done is None:
-            done = store.write(build(store.read(source)), name, key=key, run_id=run_id,
-                               cluster_by=[key])
+            done = write_model(store, name, build(store.read(source)), run_id)
         counts.append((name, done))
     done = _skip(store, "fact_orders", run_id)
     if done is None:
         fact = models.build_fact_orders(store.read("stg_orders"))
-        done = store.write(fact, "fact_orders", key="order_id", run_id=run_id,
-                           cluster_by=["order_date", "order_id"])
+        done = write_model(store, "fact_orders", fact, run_id)
         warn_orphans(store.read("fact_orders"), store.read("dim_customers"),
                      store.read("dim_products"))
     counts.append(("fact_orders", done))
@@ -88,19 +110,17 @@ def build_marts(spark: SparkSession, store: TableStore, run_id: str | None = Non
     """
     fact = store.read("fact_orders")
     plans = {
-        "mart_daily_revenue": (lambda: marts.build_mart_daily_revenue(fact), "order_date",
-                               marts.DAILY_ORDER),
-        "mart_top_products": (lambda: marts.build_mart_top_products(
-            fact, store.read("dim_products")), "product_id", marts.TOP_PRODUCTS_ORDER),
-        "mart_customer_ltv": (lambda: marts.build_mart_customer_ltv(
-            fact, store.read("dim_customers")), "customer_id", marts.customer_ltv_order()),
+        "mart_daily_revenue": lambda: marts.build_mart_daily_revenue(fact),
+        "mart_top_products": lambda: marts.build_mart_top_products(
+            fact, store.read("dim_products")),
+        "mart_customer_ltv": lambda: marts.build_mart_customer_ltv(
+            fact, store.read("dim_customers")),
     }
 
     def build(name: str) -> int:
         done = _skip(store, name, run_id)
         if done is None:
-            make, key, sort_by = plans[name]
-            done = store.write(make(), name, key=key, sort_by=sort_by, run_id=run_id)
+            done = write_mart(store, name, plans[name](), run_id)
         return done
 
     with ThreadPoolExecutor(max_workers=len(plans)) as pool:

@@ -8,6 +8,8 @@ skewed join key. Money is summed as integer cents.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -288,48 +290,35 @@ def revenue_anomaly_days(fact: DataFrame, trailing_days: int = TRAILING_DAYS,
 
 
 def mart_revenue_reconciliation(fact: DataFrame, dim_products: DataFrame,
-                                dim_customers: DataFrame) -> DataFrame:
-    """One row reconciling qualifying revenue with the three marts' totals.
+                                dim_customers: DataFrame, daily: DataFrame,
+                                top_products: DataFrame, customer_ltv: DataFrame) -> DataFrame:
+    """One row reconciling the fact's qualifying revenue with the totals of the three marts.
 
-    The mart totals equal the qualifying revenue minus what each mart leaves
-    out: null-dated orders (daily), orders without a product row (products)
-    and orders without a customer row (customers).
+    Each mart's total plus what it leaves out must give the qualifying revenue:
+    null-dated orders (daily), orders without a product row (products) and
+    orders without a customer row (customers).
     """
     q = qualifying_orders(fact).select("product_id", "customer_id", "order_date",
                                        cents("total_price").alias("c"))
-    by_product = (q.groupBy("product_id").agg(F.sum("c").alias("c"))
-                  .join(dim_products.select("product_id", F.lit(True).alias("known")),
-                        "product_id", "left")
-                  .agg(F.sum(F.when(F.col("known"), F.col("c"))).alias("product_total"),
-                       F.sum(F.when(F.col("known").isNull(), F.col("c")))
-                       .alias("product_orphan")))
-    by_customer = (q.groupBy("customer_id").agg(F.sum("c").alias("c"))
-                   .join(dim_customers.select("customer_id", F.lit(True).alias("known")),
-                         "customer_id", "left")
-                   .agg(F.sum(F.when(F.col("known"), F.col("c"))).alias("customer_total"),
-                        F.sum(F.when(F.col("known").isNull(), F.col("c")))
-                        .alias("customer_orphan")))
-    overall = q.agg(F.sum("c").alias("qualifying"),
-                    F.sum(F.when(F.col("order_date").isNotNull(), F.col("c"))).alias("daily"),
-                    F.sum(F.when(F.col("order_date").isNull(), F.col("c"))).alias("null_date"))
-    def pairs(frame: DataFrame, *names: str) -> DataFrame:
-        return frame.select(F.inline(F.array(*[
-            F.struct(F.lit(n).alias("k"), F.col(n).cast("long").alias("v")) for n in names])))
-
-    metrics = (pairs(overall, "qualifying", "daily", "null_date")
-               .unionByName(pairs(by_product, "product_total", "product_orphan"))
-               .unionByName(pairs(by_customer, "customer_total", "customer_orphan")))
-
-    def pick(k):
-        return cents_to_money(F.coalesce(F.sum(F.when(F.col("k") == k, F.col("v"))), F.lit(0)))
-
-    return metrics.agg(pick("qualifying").alias("qualifying_revenue"),
-                       pick("daily").alias("daily_total"),
-                       pick("product_total").alias("product_total"),
-                       pick("customer_total").alias("customer_total"),
-                       pick("null_date").alias("null_date_revenue"),
-                       pick("product_orphan").alias("product_orphan_revenue"),
-                       pick("customer_orphan").alias("customer_orphan_revenue"))
+
+    def orphans(dim: DataFrame, key: str) -> DataFrame:
+        return q.groupBy(key).agg(F.sum("c").alias("c")).join(dim.select(key), key, "left_anti")
+
+    parts = {
+        "qualifying_revenue": q,
+        "daily_total": daily.select(cents("gross_revenue").alias("c")),
+        "product_total": top_products.select(cents("gross_revenue").alias("c")),
+        "customer_total": customer_ltv.select(cents("lifetime_value").alias("c")),
+        "null_date_revenue": q.where(F.col("order_date").isNull()),
+        "product_orphan_revenue": orphans(dim_products, "product_id"),
+        "customer_orphan_revenue": orphans(dim_customers, "customer_id"),
+    }
+    sums = reduce(DataFrame.unionByName, [
+        rows.agg(F.sum("c").alias("c")).withColumn("name", F.lit(name))
+        for name, rows in parts.items()])
+    return sums.agg(*[
+        cents_to_money(F.coalesce(F.sum(F.when(F.col("name") == name, F.col("c"))), F.lit(0)))
+        .alias(name) for name in parts])
 
 
 # --- reference SQL (DuckDB dialect) --------------------------------------------------

@@ -189,7 +189,8 @@ class TableStore:
                    + "-" + uuid.uuid4().hex[:8])
         path = self._version_path(name, version)
         df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
-        written = self.spark.read.parquet(path)
+        # The schema is given because a write without rows leaves no file to take it from.
+        written = self.spark.read.schema(df.schema).parquet(path)
         rows = self._validate(written.drop(part_col), name, key)
         # One row per partition value: the partition column comes from folder names.
         counts = {str(r[0]): r[1] for r in written.groupBy(part_col).count().collect()}
@@ -214,6 +215,15 @@ class TableStore:
         self._commit(name, version, run_id, rows, extra={"external": path})
         return rows
 
+    def append(self, df: DataFrame, name: str, run_id: str | None = None) -> int:
+        """Add rows to a table as a part of their own; the parts before it stay as they are."""
+        current = self.current_version(name)
+        part = len(json.loads(current["manifest"])) if current else 0
+        rows = df.withColumn("part", F.lit(part))
+        if current is None:
+            return self.write_partitioned(rows, name, "part", run_id=run_id)
+        return self.replace_partitions(rows, name, "part", [part], run_id=run_id)
+
     def read_version(self, name: str, version: str) -> DataFrame:
         """A prepared or committed version of a table."""
         return self.spark.read.parquet(self._version_path(name, version))

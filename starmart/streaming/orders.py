@@ -17,8 +17,6 @@ from starmart.sources.store import TableStore
 
 # Rows count as on time when they arrive at most this many days after their order date.
 ON_TIME_DAYS = 3
-# Watermark delay for exact-duplicate removal; copies share their load instant.
-DEDUP_WATERMARK = "1 day"
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str = "order_feed",
@@ -111,22 +109,33 @@ def stream_daily_revenue(stream: DataFrame, store: TableStore, checkpoint: str)
 
 # --- exact duplicates --------------------------------------------------------------------
 
-def stream_drop_exact_duplicates(stream: DataFrame, sink: str, checkpoint: str,
-                                 delay: str = DEDUP_WATERMARK) -> DataFrame:
-    """Append each distinct feed row once to a Parquet table at ``sink``.
+def stream_drop_exact_duplicates(stream: DataFrame, store: TableStore,
+                                 checkpoint: str) -> DataFrame:
+    """Append each distinct feed row once to the stored table ``distinct_orders``.
 
-    Spark's streaming deduplication keeps the rows seen within the
-    watermark delay as state (copies share their load instant, so the state
-    holds about one load); the file sink commits each batch exactly once.
+    Copies share their load instant, so a batch is compared only with the stored
+    rows of its span of loads, which Parquet statistics find without reading the
+    rest. Loads may arrive in any order and at any distance.
     """
-    spark = stream.sparkSession
-    query = (stream.withWatermark("ingested_at", delay)
-             .dropDuplicates(stream.columns)
-             .writeStream.format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(stream.schema).parquet(sink)
+    columns = stream.columns
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = _tag(checkpoint, batch_id)
+        if store.committed_in_run("distinct_orders", tag):
+            return
+        rows = batch.withColumn("stored", F.lit(False))
+        if store.exists("distinct_orders"):
+            first, last = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+            loaded = F.col("ingested_at")
+            known = store.read("distinct_orders").where(
+                loaded.isNull() | loaded.between(F.lit(first), F.lit(last)))
+            rows = rows.unionByName(known.withColumn("stored", F.lit(True)))
+        # Grouping treats nulls as equal, which a join would not.
+        new = rows.groupBy(*columns).agg(F.bool_or("stored").alias("stored")).where(~F.col("stored"))
+        store.append(new.select(*columns), "distinct_orders", run_id=tag)
+
+    run_to_end(stream, handle, checkpoint)
+    return store.read("distinct_orders")
 
 
 # --- per-load monitor ----------------------------------------------------------------------

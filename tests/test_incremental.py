@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.operators.dedup import latest_per_key
-from starmart.plans import incremental, marts, models
+from starmart.plans import history, incremental, marts, models
 from starmart.schemas import ORDER_FEED
 from starmart.sources.store import TableStore
 from tests.conftest import sf_dir
@@ -68,6 +68,29 @@ def test_customer_merge_equals_dimension(spark, tmp_path):
     assert _same(got, models.build_dim_customers(feed))
 
 
+def test_customer_history_grows_load_by_load(spark, tmp_path):
+    # Made-up customer loads: a change, a return to the old value, an unchanged repeat, a null.
+    loads = [("C1", "Ann", "01"), ("C2", "Bo", "01"), ("C1", "Anna", "02"), ("C1", "Ann", "03"),
+             ("C2", "Bo", "03"), ("C2", None, "04"), ("C3", "Cy", "04"), ("C1", "Ann", "05")]
+    feed = spark.createDataFrame(
+        [(c, n, f"2024-01-{d} 06:00:00") for c, n, d in loads],
+        "customer_id string, name string, ts string").select(
+        "customer_id", "name", F.lit(" A@example.com").alias("email"), F.lit("1").alias("phone"),
+        F.struct(*[F.lit("x").alias(c) for c in ("street", "city", "state", "zip", "country")])
+        .alias("address"), F.lit("2023-05-01T08:00:00").alias("created_at"),
+        F.col("ts").cast("timestamp").alias("ingested_at"))
+    want = history.customer_scd2_history(feed)
+    assert want.count() == 6
+    root = str(tmp_path / "wh")
+    early = feed.where(F.col("ingested_at") < "2024-01-03")
+    incremental.merge_customer_history(spark, TableStore(spark, root), early)
+    store = TableStore(spark, root)
+    assert _same(incremental.merge_customer_history(spark, store, feed), want)
+    # Every load merged once more leaves the history as it is.
+    per_load = models.clean_customer_rows(latest_per_key(feed, ["customer_id", "ingested_at"]))
+    assert _same(incremental.extend_history(store.read("customer_history"), per_load), want)
+
+
 def test_range_refresh_equals_full_rebuild(spark):
     path = sf_dir("sf0.01")
     full = marts.build_mart_daily_revenue(jobs.fact(spark, path))

@@ -3,7 +3,7 @@
 import pytest
 
 from starmart import jobs
-from starmart.plans import audits, catalog, customers, history, sales
+from starmart.plans import audits, catalog, cross_selling, customers, history, pricing, sales
 from tests.conftest import assert_same_rows, sf_dir
 
 REPORTS = {
@@ -22,6 +22,8 @@ REPORTS = {
              "csv_header_drift"],
     history: ["fact_orders_as_of", "order_status_transitions", "product_price_history",
               "customer_scd2_history"],
+    cross_selling: ["product_cooccurrence_lift"],
+    pricing: ["sales_by_price_version"],
 }
 CASES = [(name, getattr(module, f"{name.upper()}_SQL"))
          for module, names in REPORTS.items() for name in names]

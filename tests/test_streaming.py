@@ -74,14 +74,40 @@ def test_stream_daily_revenue_equals_mart(spark, tmp_path, feed_parts, restart):
     assert _same(got, want)
 
 
-def test_stream_distinct_rows(spark, tmp_path, feed_parts):
-    sink = str(tmp_path / "sink")
+@pytest.mark.parametrize("restart", [False, True])
+def test_stream_distinct_rows(spark, tmp_path, feed_parts, restart):
+    got = _run(spark, tmp_path, feed_parts, so.stream_drop_exact_duplicates, restart)
+    feed = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "order_feed.parquet"))
+    assert got.count() == feed.distinct().count() and _same(got, feed.distinct())
+
+
+def test_stream_distinct_rows_newest_first_and_delivered_twice(spark, tmp_path, feed_parts):
+    live = tmp_path / "live"
+    live.mkdir()
+    for i, name in enumerate(sorted(os.listdir(feed_parts), reverse=True) * 2):
+        target = live / f"order_feed_{i:03d}.parquet"
+        target.write_bytes(open(os.path.join(feed_parts, name), "rb").read())
+        os.utime(target, (time.time() + i, time.time() + i))
     got = so.stream_drop_exact_duplicates(
-        so.feed_stream(spark, feed_parts, max_files_per_trigger=1), sink, str(tmp_path / "ck"))
+        so.feed_stream(spark, str(live), max_files_per_trigger=1),
+        TableStore(spark, str(tmp_path / "store")), str(tmp_path / "ck"))
     feed = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "order_feed.parquet"))
     assert got.count() == feed.distinct().count() and _same(got, feed.distinct())
 
 
+def test_two_streams_fill_one_stored_fact(spark, tmp_path, feed_parts):
+    store = TableStore(spark, str(tmp_path / "store"))
+    names = sorted(os.listdir(feed_parts))
+    for part, chosen in (("a", names[:3]), ("b", names[3:])):
+        live = tmp_path / part
+        live.mkdir()
+        for name in chosen:
+            os.link(os.path.join(feed_parts, name), live / name)
+        got = so.stream_fact_orders(so.feed_stream(spark, str(live)), store,
+                                    str(tmp_path / f"ck-{part}"))
+    assert _same(got, jobs.fact(spark, sf_dir("sf0.01")))
+
+
 def test_stream_load_monitor_matches_batch_stats(spark, tmp_path, feed_parts):
     got = _run(spark, tmp_path, feed_parts, so.stream_load_monitor)
     feed = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "order_feed.parquet"))

@@ -41,10 +41,6 @@ def cluster_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(PARTITION_BYTES),
         "spark.sql.adaptive.localShuffleReader.enabled": "true",
-        # Streaming deduplication keeps about one load of rows as state; RocksDB
-        # keeps it off the JVM heap.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators.checks import DataQualityError, custom_check
 from starmart.operators.ranking import materialize
 from starmart.plans import (approx, audits, catalog, cross_selling, customers, graphs, history,
-                            incremental, learning, loads, marts, models, pricing, quality, refresh,
+                            incremental, learning, loads, lookup, marts, models, pricing, quality, refresh,
                             sales)
 from starmart.sources import exports
 from starmart.sources import json_lines as json_parse
@@ -106,6 +106,17 @@ def build_mart_customer_ltv(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("mart_customer_ltv")
 
 
+def store_marts_for_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the customer and product marts for lookups; returns what each lookup finds."""
+    store = new_store(spark, "lookup")
+    f = materialize(fact(spark, folder))
+    lookup.store_for_lookup(store, "mart_customer_ltv",
+                            marts.build_mart_customer_ltv(f, dim_customers(spark, folder)))
+    lookup.store_for_lookup(store, "mart_top_products",
+                            marts.build_mart_top_products(f, dim_products(spark, folder)))
+    return lookup.lookup_totals(store)
+
+
 # --- checks and refresh ------------------------------------------------------
 
 def staging_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,11 +448,11 @@ LOAD_INSTANT = "2025-01-01T06:00:00Z"
 
 
 def stage_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the order CSV export lines; returns the stored staging table."""
-    staged, _ = loads.stage_orders_csv(read_table(spark, folder, "order_export_lines"),
-                                       LOAD_INSTANT)
+    """Stage the order CSV export lines, rejected ones apart; returns the stored staging table."""
+    staged, rejected = loads.stage_orders_csv(read_table(spark, folder, "order_export_lines"),
+                                              LOAD_INSTANT)
     store = new_store(spark, "csv-load")
-    loads.load_to_staging(store, staged, "stg_orders")
+    loads.load_to_staging(store, staged, "stg_orders", rejected)
     return store.read("stg_orders")
 
 
@@ -453,11 +464,11 @@ def order_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_customers_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the customer JSON lines (address flattened); returns the stored table."""
-    staged, _ = loads.stage_customers_json(read_table(spark, folder, "customer_json_lines"),
-                                           LOAD_INSTANT)
+    """Stage the customer JSON lines, rejected ones apart; returns the stored table."""
+    staged, rejected = loads.stage_customers_json(
+        read_table(spark, folder, "customer_json_lines"), LOAD_INSTANT)
     store = new_store(spark, "json-load")
-    loads.load_to_staging(store, staged, "stg_customers")
+    loads.load_to_staging(store, staged, "stg_customers", rejected)
     return store.read("stg_customers")
 
 
@@ -480,18 +491,14 @@ def reload_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
 # --- exports ---------------------------------------------------------------------------
 
 def export_marts_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the three marts as CSV folders; returns the daily mart read back."""
-    out = scratch_path(spark, "csv-export")
-    f = fact(spark, folder)
-    marts_by_name = {
-        "mart_daily_revenue": marts.build_mart_daily_revenue(f),
-        "mart_top_products": marts.build_mart_top_products(f, dim_products(spark, folder)),
-        "mart_customer_ltv": marts.build_mart_customer_ltv(f, dim_customers(spark, folder)),
-    }
-    for name, df in marts_by_name.items():
-        exports.write_csv(df, f"{out}/{name}")
-    daily = marts_by_name["mart_daily_revenue"]
-    return exports.read_csv_as(spark, f"{out}/mart_daily_revenue", daily.schema)
+    """Build the marts and write the stored ones as CSV folders; returns the daily mart read back."""
+    store, out = new_store(spark, "export"), scratch_path(spark, "csv-export")
+    refresh.register_staging(store, folder)
+    refresh.build_models(spark, store)
+    refresh.build_marts(spark, store)
+    refresh.export_marts(store, out)
+    return exports.read_csv_as(spark, f"{out}/mart_daily_revenue",
+                               store.read("mart_daily_revenue").schema)
 
 
 def export_customers_nested_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ store, so a repeated load never doubles rows.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from starmart.sources import csv_lines, json_lines, workbooks
 from starmart.schemas import ADDRESS_FIELDS
 from starmart.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 # Catalogue sheets read from each workbook and their columns.
 CATALOG_SHEETS = ("US", "EU")
 CATALOG_COLUMNS = ["product_id", "name", "category", "unit_price", "stock_quantity", "supplier"]
@@ -45,6 +48,21 @@ def stage_customers_json(lines: DataFrame, ingested_at=None) -> tuple[DataFrame,
             json_lines.quarantined_customers(parsed))
 
 
+def stage_customers_json_arrays(spark: SparkSession, path: str,
+                                manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Files of one JSON array each to ``(staged flat rows, quarantined elements)``.
+
+    ``manifest`` gives each file's load instant as ``(file_name, ingested_at)``,
+    ``file_name`` being its full path; a file it lacks fails the load.
+    """
+    files = json_lines.read_whole_files(spark, path).join(manifest, "file_name", "left").withColumn(
+        "ingested_at", F.coalesce("ingested_at", F.raise_error(
+            F.concat(F.lit("no load instant for "), F.col("file_name"))).cast("timestamp")))
+    parsed = json_lines.parse_customer_arrays(files)
+    return (json_lines.staged_customers(parsed, F.col("ingested_at")),
+            json_lines.quarantined_customers(parsed))
+
+
 def stage_products_workbooks(spark: SparkSession, path: str, manifest: DataFrame,
                              sheets=CATALOG_SHEETS) -> DataFrame:
     """Catalogue rows from the named sheets of every workbook under ``path``.
@@ -67,6 +85,14 @@ def nest_address(flat_customers: DataFrame) -> DataFrame:
                                  address.alias("address"), "created_at", "ingested_at")
 
 
-def load_to_staging(store: TableStore, rows: DataFrame, table: str) -> int:
-    """Replace ``table`` with ``rows`` keeping its schema; returns the loaded row count."""
-    return store.reload(rows, table)
+def load_to_staging(store: TableStore, rows: DataFrame, table: str,
+                    rejected: DataFrame | None = None, run_id: str | None = None) -> int:
+    """Replace ``table`` with ``rows`` keeping its schema; returns the loaded row count.
+
+    Rejected input goes to a table of its own, ``quarantine_`` and the staged name.
+    """
+    if rejected is not None:
+        store.write(rejected, table.replace("stg_", "quarantine_"), run_id=run_id)
+    count = store.reload(rows, table, run_id)
+    log.info("staged %d rows in %s", count, table)
+    return count

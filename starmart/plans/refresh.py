@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators.checks import DataQualityError, collect_report, gate, orphan_count
 from starmart.plans import loads, marts, models, quality
+from starmart.sources import exports
 from starmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -75,12 +76,14 @@ def _skip(store: TableStore, name: str, run_id: str | None) -> int | None:
     return None
 
 
-def build_models(spark: SparkSession, store: TableStore, run_id: str | None = None) -> DataFrame:
+def build_models(spark: SparkSession, store: TableStore, run_id: str | None = None,
+                 skip_null_ids: bool = False) -> DataFrame:
     """Rebuild dim_customers, dim_products, then fact_orders from stored staging tables.
 
     Returns ``(table_name, row_count)``. A failure stops later tables and
     leaves the failed table's previous version current. With ``run_id``,
-    tables already committed by that run are skipped (restart).
+    tables already committed by that run are skipped (restart). Orders without an
+    id reject the fact, unless ``skip_null_ids`` leaves them out.
     """
     counts = []
     for name, build, source in [
@@ -93,7 +96,10 @@ def build_models(spark: SparkSession, store: TableStore, run_id: str | None = No
         counts.append((name, done))
     done = _skip(store, "fact_orders", run_id)
     if done is None:
-        fact = models.build_fact_orders(store.read("stg_orders"))
+        orders = store.read("stg_orders")
+        if skip_null_ids:
+            orders = orders.where("order_id is not null")
+        fact = models.build_fact_orders(orders)
         done = write_model(store, "fact_orders", fact, run_id)
         warn_orphans(store.read("fact_orders"), store.read("dim_customers"),
                      store.read("dim_products"))
@@ -166,13 +172,15 @@ def stage_tables(store: TableStore, staging: dict[str, DataFrame],
 
 
 def run_gated_layers(spark: SparkSession, store: TableStore, run_id: str,
-                     raise_on_failure: bool = True) -> DataFrame:
+                     raise_on_failure: bool = True, lenient: bool = False) -> DataFrame:
     """Checks, models, checks, marts, checks over the staging tables already stored.
 
     Returns the report rows of every layer that ran (also stored as
     ``check_report``). When a check failed, nothing after its layer is built
     and :class:`DataQualityError` is raised with the report, unless
-    ``raise_on_failure`` is false.
+    ``raise_on_failure`` is false. A ``lenient`` run builds and checks every
+    layer: failed checks are reported but stop nothing, and orders without an id
+    stay out of the fact instead of rejecting it.
     """
     rows: list[dict] = []
     failure: DataQualityError | None = None
@@ -184,6 +192,9 @@ def run_gated_layers(spark: SparkSession, store: TableStore, run_id: str,
         try:
             gate(layer_rows)
         except DataQualityError as err:
+            if lenient:
+                log.warning("%s", err)
+                return True
             failure = err
             return False
         return True
@@ -191,7 +202,7 @@ def run_gated_layers(spark: SparkSession, store: TableStore, run_id: str,
     if run_layer(quality.staging_checks(spark, store.read("stg_orders"),
                                         store.read("stg_customers"),
                                         store.read("stg_products"))):
-        build_models(spark, store, run_id)
+        build_models(spark, store, run_id, skip_null_ids=lenient)
         if run_layer(quality.model_checks(spark, store.read("dim_customers"),
                                           store.read("dim_products"),
                                           store.read("fact_orders"))):
@@ -220,28 +231,36 @@ def gated_refresh(spark: SparkSession, staging: dict[str, DataFrame], store: Tab
     return run_gated_layers(spark, store, run_id, raise_on_failure)
 
 
-def refresh_from_files(spark: SparkSession, store: TableStore, order_lines: DataFrame,
-                       customer_lines: DataFrame, products: DataFrame, ingested_at=None,
+def refresh_from_files(spark: SparkSession, store: TableStore,
+                       orders: tuple[DataFrame, DataFrame],
+                       customers: tuple[DataFrame, DataFrame], products: DataFrame,
+                       export_path: str | None = None, lenient: bool = False,
                        raise_on_failure: bool = True) -> DataFrame:
-    """The daily refresh from raw exports: load staging, then the gated layers.
-
-    ``order_lines`` and ``customer_lines`` are ``(file_name, line_no, line)``
-    of the CSV order exports and JSON Lines sign-ups (see
-    ``sources.csv_lines.read_text_lines``); ``products`` are catalogue rows
-    read from the workbooks (``loads.stage_products_workbooks``). Rejected
-    lines go to ``quarantine_orders`` and ``quarantine_customers``; each
-    staging table is replaced by its load, keeping its schema.
+    """The daily refresh from raw exports: load staging, build and check every layer, export.
+
+    ``orders`` and ``customers`` are accepted and rejected rows as
+    ``loads.stage_orders_csv``, ``loads.stage_customers_json`` and
+    ``loads.stage_customers_json_arrays`` return them; ``products`` are catalogue
+    rows read from the workbooks (``loads.stage_products_workbooks``). Rejected
+    input goes to ``quarantine_orders`` and ``quarantine_customers``; each
+    staging table is replaced by its load, keeping its schema. For ``lenient``
+    see :func:`run_gated_layers`. The stored marts are written as CSV folders under ``export_path``, if given,
+    once all layers are built.
     """
     run_id = uuid.uuid4().hex
-    ingested_at = loads.load_instant(ingested_at)
-    orders, bad_orders = loads.stage_orders_csv(order_lines, ingested_at)
-    customers, bad_customers = loads.stage_customers_json(customer_lines, ingested_at)
-    store.reload(orders, "stg_orders", run_id)
-    store.reload(loads.nest_address(customers), "stg_customers", run_id)
-    store.reload(products, "stg_products", run_id)
-    store.write(bad_orders, "quarantine_orders", run_id=run_id)
-    store.write(bad_customers, "quarantine_customers", run_id=run_id)
-    return run_gated_layers(spark, store, run_id, raise_on_failure)
+    loads.load_to_staging(store, orders[0], "stg_orders", orders[1], run_id)
+    loads.load_to_staging(store, loads.nest_address(customers[0]), "stg_customers", customers[1], run_id)
+    loads.load_to_staging(store, products, "stg_products", run_id=run_id)
+    report = run_gated_layers(spark, store, run_id, raise_on_failure, lenient)
+    if export_path and store.committed_in_run(MART_TABLES[-1], run_id):
+        export_marts(store, export_path)
+    return report
+
+
+def export_marts(store: TableStore, path: str) -> None:
+    """Write the stored marts as CSV folders of their names under ``path``."""
+    for name in MART_TABLES:
+        exports.write_csv(store.read(name), f"{path}/{name}")
 
 
 def full_refresh(spark: SparkSession, staging: dict[str, DataFrame], store: TableStore,

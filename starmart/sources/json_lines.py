@@ -41,11 +41,32 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     a string), 'no_address' (absent, null or not an object).
     """
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    v = F.call_function("try_parse_json", text)
-    parsed = lines.withColumn("_text", text).withColumn("_v", v)
-    is_object = (F.col("_text").startswith("{") & F.col("_text").endswith("}")
-                 & F.col("_v").isNotNull()
-                 & _kind(F.col("_v")).startswith("OBJECT"))
+    parsed = lines.withColumn("_text", text).withColumn("_v", F.call_function("try_parse_json", text))
+    return _flattened(parsed, F.col("_text").startswith("{") & F.col("_text").endswith("}"))
+
+
+def parse_customer_arrays(files: DataFrame) -> DataFrame:
+    """One row per element of the JSON arrays in ``files``, as ``parse_customer_lines`` gives them.
+
+    ``files`` has ``file_name`` and the whole ``text`` of each file; its other
+    columns are kept. ``line_no`` is the element's place in its array, from 0, and
+    ``line`` its JSON text. A file that is not one complete array is an error.
+    """
+    # Inside brackets, a second value after the array is a second element, not a silent rest.
+    outer = F.call_function("parse_json", F.concat(F.lit("["), F.col("text"), F.lit("]")))
+    whole = (F.coalesce(_kind(_member(F.col("_outer"), "$[0]")).startswith("ARRAY"), F.lit(False))
+             & _member(F.col("_outer"), "$[1]").isNull())
+    elements = F.when(whole, _get(F.col("_outer"), "$[0]", "array<variant>")).otherwise(
+        F.raise_error(F.concat(F.lit("not one JSON array: "), F.col("file_name"))))
+    others = [c for c in files.columns if c not in ("file_name", "text")]
+    rows = (files.withColumn("_outer", outer)
+            .select("file_name", *others, F.posexplode(elements).alias("line_no", "_v"))
+            .withColumn("line", F.to_json("_v")))
+    return _flattened(rows, F.lit(True), others)
+
+
+def _flattened(parsed: DataFrame, whole: Column, others: list[str] | None = None) -> DataFrame:
+    is_object = whole & F.col("_v").isNotNull() & _kind(F.col("_v")).startswith("OBJECT")
     cid_kind = _kind(_member(F.col("_v"), "$.customer_id"))
     addr_kind = _kind(_member(F.col("_v"), "$.address"))
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), "not_json")
@@ -54,15 +75,19 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     fields = [_get(F.col("_v"), f"$.{name}").alias(name) for name in CUSTOMER_FIELDS]
     address = [_get(F.col("_v"), f"$.address.{name}").alias(f"address_{name}")
                for name in ADDRESS_FIELDS]
-    return parsed.select("file_name", "line_no", "line", *fields, *address,
+    return parsed.select("file_name", "line_no", "line", *(others or []), *fields, *address,
                          reason.alias("reason"))
 
 
 def staged_customers(parsed: DataFrame, ingested_at) -> DataFrame:
-    """Accepted records in the flat customer staging shape, stamped with the load instant."""
+    """Accepted records in the flat customer staging shape, stamped with the load instant.
+
+    ``ingested_at`` is an instant, or a column of ``parsed`` where each file has its own.
+    """
+    instant = ingested_at if isinstance(ingested_at, Column) else F.lit(ingested_at)
     return (parsed.where(F.col("reason").isNull())
             .select(*CUSTOMER_FIELDS, *[f"address_{n}" for n in ADDRESS_FIELDS],
-                    F.lit(ingested_at).cast("timestamp").alias("ingested_at")))
+                    instant.cast("timestamp").alias("ingested_at")))
 
 
 def quarantined_customers(parsed: DataFrame) -> DataFrame:
@@ -98,6 +123,12 @@ def read_customer_json_arrays(spark, path: str, ingested_at) -> DataFrame:
         F.lit(ingested_at).cast("timestamp").alias("ingested_at"))
 
 
+def read_whole_files(spark, path: str) -> DataFrame:
+    """``(file_name, text)`` of the files under ``path``; each is read whole by one task."""
+    return (spark.read.text(path, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text")))
+
+
 def read_json_lines(spark, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` for the JSON Lines files under ``path``."""
     from starmart.sources.csv_lines import read_text_lines

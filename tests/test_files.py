@@ -211,6 +211,22 @@ def test_json_array_file(spark, tmp_path):
         jl.read_customer_json_arrays(spark, str(truncated), "2024-01-01T06:00:00Z").collect()
 
 
+def test_array_elements_are_staged_or_quarantined(spark):
+    from starmart.sources import json_lines as jl
+    # Made-up file contents: one array over several lines, and files that are not one array.
+    text = ('[\n {"customer_id": "c1",\n  "address": {"zip": 1234}, "name": " Zoë "},\n 7, null,\n'
+            ' {"customer_id": 5, "address": {}}, {"customer_id": "c2", "address": null}\n]\n')
+    files = spark.createDataFrame([("a.json", text, 1), ("b.json", "[]", 2)],
+                                  "file_name string, text string, load int")
+    rows = jl.parse_customer_arrays(files).orderBy("line_no").collect()
+    assert [r.reason for r in rows] == [None, "not_json", "not_json", "no_customer_id", "no_address"]
+    assert (rows[0].name, rows[0].address_zip, rows[0].load) == (" Zoë ", "1234", 1)
+    for broken in ('[{"customer_id": "c1"}', "[] []", "[1], [2]", '{"customer_id": "c1"}', ""):
+        bad = spark.createDataFrame([("c.json", broken)], "file_name string, text string")
+        with pytest.raises(Exception):
+            jl.parse_customer_arrays(bad).collect()
+
+
 def test_external_staging_is_registered_without_copying(spark, tmp_path):
     from starmart.sources.store import TableStore
     path = f"{sf_dir('sf0.001')}/order_feed.parquet"

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import DataQualityError
-from starmart.plans import refresh
+from starmart.plans import loads, refresh
+from starmart.sources import exports
 from starmart.sources.store import TableStore
 from starmart.sources.tables import read_staging
 from tests.conftest import sf_dir
@@ -106,9 +107,11 @@ def test_refresh_from_files_passes_gates_and_quarantines(spark, tmp_path):
         "product_id string, name string, category string, unit_price double, "
         "stock_quantity long, supplier string, region string, ingested_at timestamp")
     store = TableStore(spark, str(tmp_path / "wh"))
+    instant = "2024-03-03T06:00:00Z"
     report = refresh.refresh_from_files(
-        spark, store, read_text_lines(spark, str(orders_dir)),
-        read_text_lines(spark, str(customers_dir)), products, "2024-03-03T06:00:00Z").collect()
+        spark, store, loads.stage_orders_csv(read_text_lines(spark, str(orders_dir)), instant),
+        loads.stage_customers_json(read_text_lines(spark, str(customers_dir)), instant), products,
+        export_path=str(tmp_path / "out")).collect()
     assert [r.layer for r in report] == ["staging"] * 5 + ["models"] * 6 + ["marts"] * 5
     assert all(r.passed for r in report)
     assert store.read("stg_orders").count() == 3
@@ -119,6 +122,10 @@ def test_refresh_from_files_passes_gates_and_quarantines(spark, tmp_path):
     daily = {r.order_date: r.gross_revenue for r in store.read("mart_daily_revenue").collect()}
     assert {str(k): str(v) for k, v in daily.items()} == {"2024-03-01": "10.00",
                                                          "2024-03-02": "7.50"}
+    for name in refresh.MART_TABLES:
+        stored = store.read(name)
+        back = exports.read_csv_as(spark, str(tmp_path / "out" / name), stored.schema)
+        assert sorted(back.collect()) == sorted(stored.collect())
 
 
 def test_failed_mart_does_not_stop_the_others(spark, tmp_path, monkeypatch):

@@ -9,6 +9,10 @@ sampled splitters cut the range of leading bytes into partitions, each
 partition is sorted, and suffixes that start alike are compared window by
 window. Equal leading bytes never straddle two partitions, and a group that
 straddles two batches of a partition is carried over.
+
+A common line can start millions of suffixes, each with other text around it.
+Sorting would gather them all in one partition, so the windows that such leading
+bytes mark are compared by their hashes instead, which spread over all tasks.
 """
 
 from __future__ import annotations
@@ -17,12 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import blocks as B
 
 LEAD = 64
+# Leading bytes that more suffixes share are not sorted.
+MOST_SORTED = 1_000
+# How many suffixes share their leading bytes; 0 stands for a single one.
+FEW, MANY = 1, 2
 SUFFIX_SCHEMA = "lead binary, around binary, block long, place int, several boolean"
 
 
@@ -43,7 +52,8 @@ class _Suffixes:
     """The marked suffixes of a block and the windows that each stands for."""
 
     def __init__(self, block: B.Block, window: int) -> None:
-        hashes = B.RollingHash(block.bytes).windows(LEAD)
+        self.rolling = B.RollingHash(block.bytes)
+        hashes = self.rolling.windows(LEAD)
         marks = _marks(hashes, window - LEAD + 1)
         valid = np.zeros(len(block.bytes) + 1, np.int64)
         long = block.ends - block.starts >= window
@@ -56,16 +66,28 @@ class _Suffixes:
         self.mark = marks[new]
         self.first = starts[new]
         self.count = np.diff(np.append(new, len(starts)))
-        self.keys, self.key = B.distinct(hashes[self.mark])
+        # The smallest hashes are all low; mixed again, they spread over all buckets.
+        self.keys, self.key = B.distinct(B.mixed(hashes[self.mark]))
 
     def repeated(self, block: B.Block, shared: np.ndarray, window: int):
-        """Suffixes with shared leading bytes: their text, and its place among the distinct ones."""
-        found = np.flatnonzero(shared[self.key] > 0)
+        """Suffixes to be sorted: their text, and its place among the distinct ones."""
+        found = np.flatnonzero(shared[self.key] == FEW)
         spans = zip(self.first[found].tolist(), (self.first + self.count)[found].tolist())
         texts: dict[bytes, int] = {}
         place = [texts.setdefault(block.raw[a:b + window - 1], len(texts)) for a, b in spans]
         return found, list(texts), np.array(place, np.int64)
 
+    def common(self, shared: np.ndarray, window: int):
+        """Starts of the windows marked by common leading bytes, their distinct hashes, and each one's place there."""
+        found = np.flatnonzero(shared[self.key] == MANY)
+        starts = np.repeat(self.first[found], self.count[found]) + _steps(self.count[found])
+        return starts, *B.distinct(self.rolling.of(starts, starts + window))
+
+
+def _steps(counts: np.ndarray) -> np.ndarray:
+    """The numbers from 0 up to each count, one run after the other."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
 
 def _compare(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     """Per sorted suffix, which of its windows occur in another one too, as packed bits."""
@@ -107,22 +129,40 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, _ in B.read_blocks(batches):
             found = _Suffixes(block, window)
-            several = (np.bincount(found.key, minlength=len(found.keys)) > 1).astype(np.uint8)
-            yield B.requests(block.number, found.keys, buckets, several)
+            yield B.requests(block.number, found.keys, buckets,
+                             np.bincount(found.key, minlength=len(found.keys)).astype(np.uint32))
+
+    def how_many(group: np.ndarray, groups: int, suffixes: np.ndarray) -> np.ndarray:
+        total = np.bincount(group, suffixes, groups)
+        return np.where(total > MOST_SORTED, MANY, np.where(total > 1, FEW, 0)).astype(np.uint8)[group]
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Requests for the windows under common leading bytes, and one row with the suffixes to be sorted."""
+        for block, row in B.read_blocks(batches):
+            found, shared = _Suffixes(block, window), B.joined(row.shared, np.uint8)
+            _, keys, place = found.common(shared, window)
+            several = (np.bincount(place, minlength=len(keys)) > 1).astype(np.uint8)
+            yield B.requests(block.number, keys, buckets, several).assign(texts=None, shape=None)
+            which, texts, place = found.repeated(block, shared, window)
+            if texts:
+                one = which[np.unique(place, return_index=True)[1]]
+                shape = np.stack((np.fromiter(map(len, texts), np.int64, len(texts)), (found.mark - found.first)[one],
+                                  np.bincount(place) > 1))
+                yield pd.DataFrame({"bucket": [-1], "block": [block.number], "keys": [None], "vals": [None],
+                                    "texts": [zstandard.compress(b"".join(texts), 1)], "shape": [B.pack(shape)]})
 
     def more_than_once(group: np.ndarray, groups: int, several: np.ndarray) -> np.ndarray:
         return (np.bincount(group, 1 + several, groups) > 1)[group].astype(np.uint8)
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, row in B.read_blocks(batches):
-            found = _Suffixes(block, window)
-            which, texts, place = found.repeated(block, B.joined(row.shared, np.uint8), window)
-            _, one = np.unique(place, return_index=True)
-            one = which[one]
-            lead = (found.mark - found.first)[one].tolist()
-            yield pd.DataFrame({"lead": [t[n:n + LEAD] for t, n in zip(texts, lead)], "around": texts,
-                                "block": block.number, "place": np.arange(len(texts), dtype=np.int32),
-                                "several": np.bincount(place, minlength=len(texts)) > 1})
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                sizes, leads, several = B.unpack(row.shape, np.int64).reshape(3, -1)
+                raw, ends = zstandard.decompress(row.texts), np.cumsum(sizes)
+                texts = [raw[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
+                yield pd.DataFrame({"lead": [t[n:n + LEAD] for t, n in zip(texts, leads.tolist())], "around": texts,
+                                    "block": row.block, "place": np.arange(len(texts), dtype=np.int32),
+                                    "several": several > 0})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -141,18 +181,22 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, row in B.read_blocks(batches):
             found = _Suffixes(block, window)
-            which, texts, place = found.repeated(block, B.joined(row.shared, np.uint8), window)
-            cover = np.zeros(len(block.bytes) + 1, np.int64)
+            shared = B.joined(row.shared, np.uint8)
+            starts, _, place = found.common(shared, window)
+            gone = [starts[B.joined(row.windows, np.uint8)[place] > 0]]
+            which, _, place = found.repeated(block, shared, window)
             if len(which):
                 bits = [np.unpackbits(np.frombuffer(x, np.uint8)) for x in row.bits]
                 offsets = np.cumsum([0, *map(len, bits)])
                 counts = found.count[which]
-                step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                step = _steps(counts)
                 twice = np.concatenate(bits)[np.repeat(offsets[place], counts) + step] > 0
                 again = np.repeat(np.bincount(place)[place] > 1, counts)
-                gone = (np.repeat(found.first[which], counts) + step)[twice | again]
-                cover[gone] += 1
-                cover[gone + window] -= 1
+                gone.append((np.repeat(found.first[which], counts) + step)[twice | again])
+            cover = np.zeros(len(block.bytes) + 1, np.int64)
+            for begin in gone:
+                cover[begin] += 1
+                cover[begin + window] -= 1
             lost = np.cumsum(cover)[:-1] > 0
             total = np.concatenate(([0], np.cumsum(lost)))
             begun = np.concatenate(([0], np.cumsum(np.diff(lost, prepend=False) & lost)))
@@ -163,13 +207,15 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
                                 "n_removed": removed, "n_spans": begun[block.ends] - begun[block.starts],
                                 "kept": kept})
 
-    shared = B.answer(packed.mapInPandas(ask, B.REQUEST_SCHEMA), np.uint8, more_than_once).checkpoint()
-    near = B.with_replies(packed, shared=shared)
-    sorted_suffixes = (near.mapInPandas(suffixes, SUFFIX_SCHEMA)
+    shared = B.answer(packed.mapInPandas(ask, B.REQUEST_SCHEMA), np.uint32, how_many).checkpoint()
+    found = B.with_replies(packed, shared=shared).mapInPandas(
+        split, f"{B.REQUEST_SCHEMA}, texts binary, shape binary").checkpoint()
+    windows = B.answer(found.where("bucket >= 0").select("bucket", "block", "keys", "vals"), np.uint8, more_than_once)
+    sorted_suffixes = (found.where("bucket < 0").select("block", "texts", "shape").mapInPandas(suffixes, SUFFIX_SCHEMA)
                        .repartitionByRange(buckets, "lead").sortWithinPartitions("lead", "around"))
     bits = (sorted_suffixes.mapInPandas(compare, "block long, place int, bits binary")
             .groupBy("block").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "bits"))),
                                               lambda x: x["bits"]).alias("bits")))
-    return near.join(bits, "block", "left").mapInPandas(
+    return B.with_replies(packed, shared=shared, windows=windows).join(bits, "block", "left").mapInPandas(
         cut_out, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     ).withColumnRenamed("id", id_col)

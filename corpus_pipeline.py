@@ -29,10 +29,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the document with the smallest id of each group of near duplicates.
 
     Documents without an id are told apart by their text and come after the others.
-    Rows that share an id count as one document.
+    Rows that share both id and text count as one document.
     """
     key = F.struct(F.col("doc_id").isNull().alias("last"), F.coalesce(
-        "doc_id", F.xxhash64("text")).alias("number"))
+        "doc_id", F.xxhash64("text")).alias("number"), F.xxhash64("text").alias("content"))
     named = docs.withColumn("key", key)
     groups = simhash.near_duplicate_groups(named, "key", "text", SIMHASH_SHINGLE, SIMHASH_RADIUS)
     kept = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()

@@ -438,7 +438,7 @@ def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versioned customer attributes, merged load by load into a stored history."""
     store = new_store(spark, "customer-history")
     return incremental.merge_customer_history(
-        spark, store, read_table(spark, folder, "customer_feed"), LOADS_PER_MERGE)
+        spark, store, read_table(spark, folder, "customer_feed"))
 
 
 # --- loads from raw files ------------------------------------------------------------
@@ -537,22 +537,17 @@ def write_fact_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- incremental maintenance -------------------------------------------------------------
 
-# Loads merged per step by the incremental jobs (about a quarter of daily loads).
-LOADS_PER_MERGE = 92
-
-
 def merge_order_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the order feed's loads, oldest first, into an initially empty stored fact."""
     store = new_store(spark, "merge-orders")
-    return incremental.merge_order_loads(spark, store, read_table(spark, folder, "order_feed"),
-                                         LOADS_PER_MERGE)
+    return incremental.merge_order_loads(spark, store, read_table(spark, folder, "order_feed"))
 
 
 def merge_customer_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the customer feed's loads into an initially empty stored dimension."""
     store = new_store(spark, "merge-customers")
     return incremental.merge_customer_loads(
-        spark, store, read_table(spark, folder, "customer_feed"), LOADS_PER_MERGE)
+        spark, store, read_table(spark, folder, "customer_feed"))
 
 
 # Date range recomputed by the range refresh job.

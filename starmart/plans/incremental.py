@@ -1,25 +1,30 @@
 """Incremental maintenance: merging new loads into stored tables.
 
-A merge keeps, per key, the latest row among the stored row and the new
-load's rows under the same tie rule as the full build, so merging every
-load once (in any grouping) gives exactly the full build, and merging a
-load again changes nothing. Only keys present in the new rows are
-re-ranked. The order fact is stored by order month and a merge rewrites
-only the months it touches (loads bring mostly recent orders); the
-customer dimension, whose loads touch customers everywhere, is rewritten
-with the untouched rows copied through an anti-join with the changed keys.
-
-Applied loads are recorded in a log next to the table, after the table's
-new version is committed; a restart resumes at the first unrecorded load,
-and re-merging a load whose record was lost is harmless.
+Loads are merged on read (:class:`MergedTable`): a load is appended as a part of its
+own, which costs as much as the load has rows, and reading picks each key's row among
+the stored table and the parts since. Once the parts hold a fair share of the rows they
+are folded into the table. A load that arrives late is one more part: its rows lose
+against newer ones, as they would in a full build.
+
+Applied loads are recorded in a log next to the table, after their rows are committed.
+A restart resumes with the loads that are not recorded, and rows appended twice because
+their record was lost change nothing. Loads without an instant count as one load.
+
+Customer versions depend on all loads of a customer, so a history part holds the whole
+history of the customers that its loads touch, rebuilt from the feed.
+
+The streaming jobs keep the order fact by order month instead and rewrite the months
+that a batch touches (:func:`merge_fact_rows`).
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import first_per_key, latest_per_key
@@ -35,6 +40,9 @@ log = logging.getLogger(__name__)
 FACT_TIE_COLUMNS = ["customer_id", "product_id", "quantity", "unit_price", "total_price",
                     "order_date", "status"]
 
+# Parts are folded into their table once they hold this share of its rows.
+FOLD_SHARE = 0.1
+
 
 def _fact_order() -> list[Column]:
     return ([F.col("ingested_at").desc_nulls_first()]
@@ -52,22 +60,151 @@ def merge_latest(current: DataFrame | None, new_rows: DataFrame, key: str,
     return untouched.unionByName(first_per_key(touched, key, order))
 
 
-def pending_loads(feed: DataFrame, store: TableStore, log_name: str) -> list[dt.datetime]:
-    """Load instants of ``feed`` not yet recorded as applied, oldest first.
+# --- merge on read ------------------------------------------------------------------------
+
+@dataclass
+class MergedTable:
+    """A stored table and the parts appended to it since it was last folded.
 
-    One value per load comes back to the driver (a few hundred a year).
+    ``resolve`` gets all rows of the keys that the parts touch, from the table (``part``
+    is -1) and from the parts (numbered as they came), and returns the current ones.
+    ``unique`` is the key that the table is checked for when it is folded.
     """
-    loads = feed.select("ingested_at").distinct()
+
+    store: TableStore
+    name: str
+    key: str
+    unique: list[str]
+    resolve: Callable[[DataFrame], DataFrame]
+
+    @property
+    def parts(self) -> str:
+        return f"{self.name}_parts"
+
+    def _recent(self) -> tuple[list[int], int]:
+        """The parts not folded yet, and their rows."""
+        stored = self.store.current_version(self.parts)
+        if stored is None:
+            return [], 0
+        base = self.store.current_version(self.name)
+        folded = (base["run_id"] or "") if base else ""
+        first = int(folded.removeprefix("parts-")) if folded.startswith("parts-") else 0
+        manifest = json.loads(stored["manifest"])
+        recent = [int(part) for part in manifest if int(part) >= first]
+        return sorted(recent), sum(manifest[str(part)]["rows"] for part in recent)
+
+    def append(self, rows: DataFrame) -> int:
+        """Add the rows of new loads as a part of their own; returns how many there were."""
+        return self.store.append(rows, self.parts)
+
+    def read(self) -> DataFrame:
+        """The table as of all its parts; only the keys that the parts touch are compared."""
+        recent, _ = self._recent()
+        if not recent:
+            return self.store.read(self.name)
+        rows = self.store.read_partitions(self.parts, recent).withColumn("part", self._part_number())
+        if not self.store.exists(self.name):
+            return self.resolve(rows).drop("part")
+        stored = self.store.read(self.name)
+        keys = rows.select(self.key).distinct()
+        touched = stored.join(keys, self.key, "left_semi").withColumn("part", F.lit(-1))
+        untouched = stored.join(keys, self.key, "left_anti")
+        return untouched.unionByName(self.resolve(touched.unionByName(rows)).drop("part"))
+
+    @staticmethod
+    def _part_number() -> Column:
+        """A row's part, from the folder that holds its file."""
+        return F.regexp_extract(F.col("_metadata.file_path"), "/part=([0-9]+)/", 1).cast("int")
+
+    def fold(self) -> None:
+        """Write the table anew with its parts merged in, if they hold enough of its rows."""
+        recent, rows = self._recent()
+        stored = self.store.current_version(self.name)
+        if recent and (stored is None or rows >= FOLD_SHARE * stored["row_count"]):
+            self.store.write(self.read(), self.name, key=self.unique, run_id=f"parts-{recent[-1] + 1}")
+            log.info("folded %d parts into %s", len(recent), self.name)
+
+
+def latest_row_table(store: TableStore, name: str, key: str, order: list[Column] | None = None) -> MergedTable:
+    """A table with one row per key: the one of the latest load."""
+    order = order or [F.col("ingested_at").desc_nulls_first()]
+    return MergedTable(store, name, key, [key], lambda rows: first_per_key(rows, key, order))
+
+
+def fact_table(store: TableStore) -> MergedTable:
+    """The stored order fact."""
+    return latest_row_table(store, "fact_orders", "order_id", _fact_order())
+
+
+def history_table(store: TableStore) -> MergedTable:
+    """The stored customer history: a customer's last part replaces all earlier versions."""
+    def newest(rows: DataFrame) -> DataFrame:
+        last = F.max("part").over(Window.partitionBy("customer_id"))
+        return rows.withColumn("last", last).where("part = last").drop("last")
+
+    return MergedTable(store, "customer_history", "customer_id", ["customer_id", "version"], newest)
+
+
+def new_loads(feed: DataFrame, store: TableStore, log_name: str) -> DataFrame:
+    """The rows of ``feed`` from loads not recorded as applied yet."""
     applied = store.read_log(log_name)
-    if applied is not None:
-        loads = loads.join(applied.select("ingested_at"), "ingested_at", "left_anti")
-    return [r.ingested_at for r in loads.orderBy("ingested_at").collect()]
+    if applied is None:
+        return feed
+    applied = applied.select(F.col("ingested_at").alias("applied_at")).distinct()
+    return feed.join(applied, F.col("ingested_at").eqNullSafe(F.col("applied_at")), "left_anti")
+
+
+def record_loads(rows: DataFrame, store: TableStore, log_name: str) -> None:
+    """Record the loads of ``rows`` as applied."""
+    store.append_log(rows.select("ingested_at").distinct(), log_name)
+
+
+def _merge(table: MergedTable, feed: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append what ``prepare`` makes of the loads not applied yet, record them and fold if due."""
+    log_name = f"{table.name}_loads"
+    pending = new_loads(feed, table.store, log_name)
+    if not pending.isEmpty():
+        table.append(prepare(pending))
+        record_loads(pending, table.store, log_name)
+        table.fold()
+    return table.read()
+
+
+def merge_order_loads(spark: SparkSession, store: TableStore, order_feed: DataFrame) -> DataFrame:
+    """Merge every unapplied load of ``order_feed`` into the stored ``fact_orders``.
+
+    Each load's own row of an order is kept until it is read, so loads that are merged
+    together give what merging them one at a time gives, in any order.
+    """
+    return _merge(fact_table(store), order_feed, lambda pending: type_order_rows(
+        latest_per_key(pending, ["order_id", "ingested_at"])))
+
+
+def merge_customer_loads(spark: SparkSession, store: TableStore, customer_feed: DataFrame) -> DataFrame:
+    """Merge every unapplied load of ``customer_feed`` into the stored ``dim_customers``.
+
+    A load's row of a customer is chosen by the full tie rule on the raw records, then
+    cleaned; among loads the newest wins.
+    """
+    return _merge(latest_row_table(store, "dim_customers", "customer_id"), customer_feed,
+                  lambda pending: clean_customer_rows(latest_per_key(pending, ["customer_id", "ingested_at"])))
 
 
-def _batches(items: list, size: int):
-    for start in range(0, len(items), size):
-        yield items[start:start + size]
+def merge_customer_history(spark: SparkSession, store: TableStore, customer_feed: DataFrame) -> DataFrame:
+    """Merge every unapplied load of ``customer_feed`` into the stored ``customer_history``.
+
+    The customers that the loads touch get their versions rebuilt from all of their
+    loads, so a load that arrives late opens and closes versions where it belongs.
+    """
+    def renewed(pending: DataFrame) -> DataFrame:
+        rows = customer_feed.join(pending.select("customer_id").distinct(), "customer_id", "left_semi")
+        return versions(clean_customer_rows(latest_per_key(rows, ["customer_id", "ingested_at"])),
+                        ["customer_id"], CUSTOMER_TRACKED)
 
+    return _merge(history_table(store), customer_feed, renewed)
+
+
+# --- the fact by order month ----------------------------------------------------------------
 
 # Partition column of the stored fact: months since 1970-01 of order_date, -1 when null.
 MONTH_PART = "order_month"
@@ -114,84 +251,6 @@ def _by_month(rows: DataFrame) -> DataFrame:
             .repartitionByRange(n, F.col(MONTH_PART), F.col("order_id")))
 
 
-def merge_order_loads(spark: SparkSession, store: TableStore, order_feed: DataFrame,
-                      loads_per_merge: int = 1) -> DataFrame:
-    """Merge every unapplied load of ``order_feed`` into the stored ``fact_orders``.
-
-    The fact is stored by order month, and a merge rewrites only the months
-    its orders touch (see :func:`merge_fact_rows`).
-    """
-    for batch in _batches(pending_loads(order_feed, store, "fact_orders_loads"),
-                          loads_per_merge):
-        rows = order_feed.where(F.col("ingested_at").isin(batch))
-        merge_fact_rows(store, type_order_rows(latest_per_key(rows, "order_id")))
-        store.append_log(spark.createDataFrame([(t,) for t in batch], "ingested_at timestamp"),
-                         "fact_orders_loads")
-        log.info("merged %d order loads up to %s", len(batch), batch[-1])
-    return store.read("fact_orders")
-
-
-def merge_customer_loads(spark: SparkSession, store: TableStore, customer_feed: DataFrame,
-                         loads_per_merge: int = 1) -> DataFrame:
-    """Merge every unapplied load of ``customer_feed`` into the stored ``dim_customers``.
-
-    Rows are chosen within the new loads by the full tie rule on the raw
-    record, then cleaned; against the stored row the newer load wins.
-    """
-    order = [F.col("ingested_at").desc_nulls_first()]
-    for batch in _batches(pending_loads(customer_feed, store, "dim_customers_loads"),
-                          loads_per_merge):
-        rows = customer_feed.where(F.col("ingested_at").isin(batch))
-        cleaned = clean_customer_rows(latest_per_key(rows, "customer_id"))
-        current = store.read("dim_customers") if store.exists("dim_customers") else None
-        merged = merge_latest(current, cleaned, "customer_id", order)
-        store.write(merged, "dim_customers", key="customer_id")
-        store.append_log(spark.createDataFrame([(t,) for t in batch], "ingested_at timestamp"),
-                         "dim_customers_loads")
-    return store.read("dim_customers")
-
-
-def extend_history(stored: DataFrame, per_load: DataFrame) -> DataFrame:
-    """A versioned customer history with newer loads merged in.
-
-    ``per_load`` has one cleaned row per customer and load. Only the open version
-    of each customer in it is compared and, when a value changed, closed; closed
-    versions and other customers stay as they are. Rows from before the open
-    version are skipped, so a load merged again changes nothing.
-    """
-    keys = per_load.select("customer_id").distinct()
-    touched = stored.where("is_current").join(keys, "customer_id", "left_semi")
-    base = touched.select("customer_id", F.col("version").alias("base"),
-                          F.col("valid_from").alias("since"))
-    newer = (per_load.join(base, "customer_id", "left")
-             .where(F.col("since").isNull() | (F.col("ingested_at") > F.col("since"))))
-    state = ["customer_id", *CUSTOMER_TRACKED]
-    rows = (touched.select(*state, F.col("valid_from").alias("ingested_at"))
-            .unionByName(newer.select(*state, "ingested_at")))
-    renewed = (versions(rows, ["customer_id"], CUSTOMER_TRACKED).join(base, "customer_id", "left")
-               .withColumn("version", (F.col("version") + F.coalesce("base", F.lit(1)) - 1).cast("int")))
-    return (stored.where(~F.col("is_current"))
-            .unionByName(stored.where("is_current").join(keys, "customer_id", "left_anti"))
-            .unionByName(renewed.select(*stored.columns)))
-
-
-def merge_customer_history(spark: SparkSession, store: TableStore, customer_feed: DataFrame,
-                           loads_per_merge: int = 1) -> DataFrame:
-    """Merge every unapplied load of ``customer_feed`` into the stored ``customer_history``."""
-    for batch in _batches(pending_loads(customer_feed, store, "customer_history_loads"),
-                          loads_per_merge):
-        rows = customer_feed.where(F.col("ingested_at").isin(batch))
-        per_load = clean_customer_rows(latest_per_key(rows, ["customer_id", "ingested_at"]))
-        if store.exists("customer_history"):
-            merged = extend_history(store.read("customer_history"), per_load)
-        else:
-            merged = versions(per_load, ["customer_id"], CUSTOMER_TRACKED)
-        store.write(merged, "customer_history", key=["customer_id", "version"])
-        store.append_log(spark.createDataFrame([(t,) for t in batch], "ingested_at timestamp"),
-                         "customer_history_loads")
-    return store.read("customer_history")
-
-
 def refresh_daily_range(store: TableStore, fact: DataFrame, start, end) -> DataFrame:
     """Recompute the stored daily mart's rows from ``start`` to ``end`` (inclusive).
 
@@ -214,4 +273,3 @@ def refresh_daily_range(store: TableStore, fact: DataFrame, start, end) -> DataF
     store.write(kept.unionByName(recomputed), "mart_daily_revenue", key="order_date",
                 sort_by=["order_date"])
     return store.read("mart_daily_revenue").where(F.col("order_date").between(lo, hi))
-

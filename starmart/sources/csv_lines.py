@@ -27,7 +27,8 @@ ORDER_COLUMNS = [("order_id", "string"), ("customer_id", "string"), ("product_id
 NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a", "#N/A", "#NA", "<NA>"]
 
 # One field after a comma: a quoted field ("" escapes a quote) or unquoted text.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*"|[^,]*)'
+# Possessive groups keep no way back, so the number of quotes in a field is unbounded.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 _WHOLE = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

@@ -235,3 +235,11 @@ def test_external_staging_is_registered_without_copying(spark, tmp_path):
     assert rows == spark.read.parquet(path).count()
     assert store.read("stg_orders").inputFiles() == spark.read.parquet(path).inputFiles()
     assert not (tmp_path / "wh" / "stg_orders" / "versions").exists()
+
+
+def test_field_of_many_doubled_quotes_loads(spark):
+    # A made-up line whose last field holds 100,000 quotes.
+    quotes = '"' * 100_000
+    line = f'O1,C1,P1,1,2.0,2.0,2024-01-01,"{quotes * 2}"'
+    fields = spark.createDataFrame([(line,)], "line string").select(csv_lines.split_fields(F.col("line")).alias("f")).first().f
+    assert len(fields) == 8 and fields[-1] == f'"{quotes * 2}"'

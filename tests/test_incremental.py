@@ -36,35 +36,47 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("per_merge", [1, 2, 10])
-def test_merges_equal_full_build(spark, feed, tmp_path, per_merge):
+def _loads(feed):
+    """The feed's loads one by one, oldest first."""
+    times = [r[0] for r in feed.select("ingested_at").distinct().orderBy("ingested_at").collect()]
+    return [feed.where(F.col("ingested_at").eqNullSafe(F.lit(t))) for t in times]
+
+
+@pytest.mark.parametrize("fold_share, step", [(0.0, 1), (10.0, -1)])
+def test_merging_load_by_load_in_any_order_equals_full_build(spark, feed, tmp_path, monkeypatch, fold_share, step):
+    monkeypatch.setattr(incremental, "FOLD_SHARE", fold_share)
+    # A made-up load without an instant: one new order and one known one.
+    timeless = feed.where("order_id in ('O1', 'O4')").withColumn("ingested_at", F.lit(None).cast("timestamp")).withColumn(
+        "order_id", F.regexp_replace("order_id", "O4", "O8")).distinct()
+    everything = feed.unionByName(timeless)
     store = TableStore(spark, str(tmp_path / "wh"))
-    got = incremental.merge_order_loads(spark, store, feed, per_merge)
-    assert _same(got, models.build_fact_orders(feed))
+    for load in _loads(everything)[::step]:
+        got = incremental.merge_order_loads(spark, store, load)
+    assert _same(got, models.build_fact_orders(everything))
 
 
 def test_reapplied_load_changes_nothing_and_restart_resumes(spark, feed, tmp_path):
     root = str(tmp_path / "wh")
     early = feed.where(F.col("ingested_at") < "2024-01-06")
-    incremental.merge_order_loads(spark, TableStore(spark, root), early, 1)
+    incremental.merge_order_loads(spark, TableStore(spark, root), early)
     # A new process resumes: only the unapplied load is merged.
     store = TableStore(spark, root)
-    assert len(incremental.pending_loads(feed, store, "fact_orders_loads")) == 1
-    got = incremental.merge_order_loads(spark, store, feed, 1)
-    assert _same(got, models.build_fact_orders(feed))
-    # Re-merging an applied load by hand leaves the fact unchanged.
+    assert incremental.new_loads(feed, store, "fact_orders_loads").select("ingested_at").distinct().count() == 1
+    got = incremental.merge_order_loads(spark, store, feed)
+    want = models.build_fact_orders(feed)
+    assert _same(got, want)
+    # A load whose record was lost is appended again and changes nothing.
     load = feed.where(F.col("ingested_at") == "2024-01-05 06:00:00")
-    typed = models.type_order_rows(load)
-    again = incremental.merge_latest(store.read("fact_orders"), typed, "order_id",
-                                     incremental._fact_order())
-    assert _same(again, got)
+    fact = incremental.fact_table(store)
+    fact.append(models.type_order_rows(latest_per_key(load, "order_id")))
+    assert _same(fact.read(), want)
 
 
 def test_customer_merge_equals_dimension(spark, tmp_path):
     path = sf_dir("sf0.001")
     store = TableStore(spark, str(tmp_path / "wh"))
     feed = spark.read.parquet(f"{path}/customer_feed.parquet")
-    got = incremental.merge_customer_loads(spark, store, feed, 16)
+    got = incremental.merge_customer_loads(spark, store, feed)
     assert _same(got, models.build_dim_customers(feed))
 
 
@@ -81,14 +93,16 @@ def test_customer_history_grows_load_by_load(spark, tmp_path):
         F.col("ts").cast("timestamp").alias("ingested_at"))
     want = history.customer_scd2_history(feed)
     assert want.count() == 6
-    root = str(tmp_path / "wh")
-    early = feed.where(F.col("ingested_at") < "2024-01-03")
-    incremental.merge_customer_history(spark, TableStore(spark, root), early)
-    store = TableStore(spark, root)
-    assert _same(incremental.merge_customer_history(spark, store, feed), want)
-    # Every load merged once more leaves the history as it is.
-    per_load = models.clean_customer_rows(latest_per_key(feed, ["customer_id", "ingested_at"]))
-    assert _same(incremental.extend_history(store.read("customer_history"), per_load), want)
+    # Load by load, in time order and with the second load arriving last.
+    first, second, *rest = _loads(feed)
+    for name, order in (("on-time", [first, second, *rest]), ("late", [first, *rest, second])):
+        store = TableStore(spark, str(tmp_path / name))
+        arrived = None
+        for load in order:
+            arrived = load if arrived is None else arrived.unionByName(load)
+            got = incremental.merge_customer_history(spark, store, arrived)
+        assert _same(got, want)
+        assert _same(incremental.merge_customer_history(spark, store, feed), want)
 
 
 def test_range_refresh_equals_full_rebuild(spark):

@@ -3,6 +3,7 @@
 import pytest
 
 from starmart import jobs
+from starmart.plans import marts, sales
 from tests.conftest import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -20,7 +21,7 @@ def folder():
 
 
 def test_region_filter_reaches_the_scan(spark, folder):
-    plan = jobs.build_dim_products(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    plan = jobs.dim_products(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(region), EqualTo(region,US)]" in plan
 
 
@@ -34,14 +35,15 @@ def test_projection_is_pruned_at_the_scan(spark, folder):
     assert "ReadSchema: struct<order_id:string,status:string>" in plan
 
 
-@pytest.mark.parametrize("name", ["build_mart_daily_revenue", "build_mart_top_products",
-                                  "build_mart_customer_ltv", "revenue_by_month"])
-def test_marts_have_no_expand_and_no_python(spark, folder, name):
-    plan = _plan(getattr(jobs, name)(spark, folder))
+@pytest.mark.parametrize("report", [marts.build_mart_daily_revenue, marts.product_sales, marts.customer_sales,
+                                    sales.revenue_by_month])
+def test_order_figures_have_no_expand_and_no_python(spark, folder, report):
+    plan = _plan(report(jobs.fact(spark, folder)))
+    assert "HashAggregate" in plan and "FileScan" in plan
     assert "Expand" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_dedup_limits_rows_before_the_shuffle(spark, folder):
-    plan = jobs.build_fact_orders(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    plan = jobs.fact(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") == 2

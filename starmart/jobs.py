@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.checks import DataQualityError, custom_check
 from starmart.operators.ranking import materialize
-from starmart.plans import (approx, audits, catalog, cross_selling, customers, graphs, history,
+from starmart.plans import (approx, audits, catalog, cross_selling, customers, erasure, graphs, history,
                             incremental, learning, loads, lookup, marts, models, pricing, quality, refresh,
-                            sales)
+                            sales, updates)
 from starmart.sources import exports
 from starmart.sources import json_lines as json_parse
 from starmart.streaming import orders as stream_orders
@@ -550,6 +550,33 @@ def merge_customer_loads(spark: SparkSession, folder: str) -> DataFrame:
         spark, store, read_table(spark, folder, "customer_feed"))
 
 
+# Rows loaded before this instant are in the tables that the incremental refresh starts from.
+UPDATE_FROM = "2024-06-01T00:00:00Z"
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the models and marts as of an instant, then take in all later loads; returns what changed."""
+    store, feeds = new_store(spark, "incremental-refresh"), read_staging(spark, folder)
+    earlier = F.col("ingested_at") < F.lit(UPDATE_FROM).cast("timestamp")
+    updates.build_tables(spark, store, {name: feed.where(earlier) for name, feed in feeds.items()})
+    return updates.update_tables(spark, store, feeds)
+
+
+# Customers without an order from this date on are erased by the erasure job.
+INACTIVE_SINCE = "2024-01-01"
+
+
+def erase_customer_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the tables with customer data, then erase the customers who stopped ordering."""
+    store, feeds = new_store(spark, "erasure"), read_staging(spark, folder)
+    store.write(feeds["customer_feed"], "stg_customers")
+    incremental.merge_customer_loads(spark, store, feeds["customer_feed"])
+    incremental.merge_customer_history(spark, store, feeds["customer_feed"])
+    refresh.write_mart(store, "mart_customer_ltv", customer_mart(spark, folder))
+    active = feeds["order_feed"].where(F.col("order_date") >= INACTIVE_SINCE).select("customer_id")
+    return erasure.erase_customers(store, feeds["customer_feed"].join(active, "customer_id", "left_anti"))
+
+
 # Date range recomputed by the range refresh job.
 REFRESH_RANGE = ("2024-06-01", "2024-06-30")
 

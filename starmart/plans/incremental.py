@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from starmart.operators.dedup import first_per_key, latest_per_key
 from starmart.plans import marts
 from starmart.plans.history import CUSTOMER_TRACKED, versions
-from starmart.plans.models import clean_customer_rows, type_order_rows
+from starmart.plans.models import DIMENSION_REGION, clean_customer_rows, clean_product_rows, type_order_rows
 from starmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -121,9 +121,15 @@ class MergedTable:
         recent, rows = self._recent()
         stored = self.store.current_version(self.name)
         if recent and (stored is None or rows >= FOLD_SHARE * stored["row_count"]):
-            self.store.write(self.read(), self.name, key=self.unique, run_id=f"parts-{recent[-1] + 1}")
+            self.replace(self.read())
             log.info("folded %d parts into %s", len(recent), self.name)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Write the table anew; the parts so far count as merged in."""
+        stored = self.store.current_version(self.parts)
+        parts = len(json.loads(stored["manifest"])) if stored else 0
+        self.store.write(rows, self.name, key=self.unique, cluster_by=self.unique, run_id=f"parts-{parts}")
+
 
 def latest_row_table(store: TableStore, name: str, key: str, order: list[Column] | None = None) -> MergedTable:
     """A table with one row per key: the one of the latest load."""
@@ -190,6 +196,15 @@ def merge_customer_loads(spark: SparkSession, store: TableStore, customer_feed:
                   lambda pending: clean_customer_rows(latest_per_key(pending, ["customer_id", "ingested_at"])))
 
 
+def merge_product_loads(spark: SparkSession, store: TableStore, catalog_sheets: DataFrame) -> DataFrame:
+    """Merge every unapplied load of ``catalog_sheets`` into the stored ``dim_products``."""
+    def rows(pending: DataFrame) -> DataFrame:
+        sheet = pending.where(F.col("region") == DIMENSION_REGION)
+        return clean_product_rows(latest_per_key(sheet, ["product_id", "ingested_at"]))
+
+    return _merge(latest_row_table(store, "dim_products", "product_id"), catalog_sheets, rows)
+
+
 def merge_customer_history(spark: SparkSession, store: TableStore, customer_feed: DataFrame) -> DataFrame:
     """Merge every unapplied load of ``customer_feed`` into the stored ``customer_history``.
 

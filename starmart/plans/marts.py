@@ -89,10 +89,15 @@ def product_sales(fact: DataFrame) -> DataFrame:
 
 def build_mart_top_products(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Per sold catalogue product: sales, mean price, buyers and three ranks (unordered)."""
+    return rank_products(product_figures(fact, dim_products))
+
+
+def product_figures(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """The product mart's columns that depend on one product only."""
     sales = product_sales(fact).join(
         dim_products.select("product_id", "product_name", "category", "supplier"),
         "product_id", "inner")
-    sales = sales.select(
+    return sales.select(
         "product_id", "product_name", "category", "supplier",
         F.col("total_orders").cast("long").alias("total_orders"),
         F.col("units_sold").cast("long").alias("units_sold"),
@@ -100,9 +105,12 @@ def build_mart_top_products(fact: DataFrame, dim_products: DataFrame) -> DataFra
         cents_to_money(mean_cents(F.col("price_cents"), F.col("priced_orders")))
         .alias("avg_selling_price"),
         F.col("unique_buyers").cast("long").alias("unique_buyers"))
+
+
+def rank_products(figures: DataFrame) -> DataFrame:
+    """The product mart from its products' figures."""
     # One row per product: stored once, then ranked (by one task when small).
-    sales = materialize(sales)
-    ranked = rank_desc(sales, "gross_revenue", "revenue_rank")
+    ranked = rank_desc(materialize(figures), "gross_revenue", "revenue_rank")
     ranked = rank_desc(ranked, "units_sold", "volume_rank")
     return rank_desc(ranked, "gross_revenue", "category_rank", partition_by=["category"])
 
@@ -131,11 +139,16 @@ def build_mart_customer_ltv(fact: DataFrame, dim_customers: DataFrame) -> DataFr
 
     Rows are unordered here; the stored mart is written by lifetime value.
     """
+    return grade_customers(customer_figures(fact, dim_customers))
+
+
+def customer_figures(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """The lifetime-value mart's columns that depend on one customer only."""
     ltv = customer_sales(fact).join(
         dim_customers.select("customer_id", "full_name", "email", "address_state",
                              "customer_since"),
         "customer_id", "inner")
-    ltv = ltv.select(
+    return ltv.select(
         "customer_id", "full_name", "email", "address_state", "customer_since",
         F.col("total_orders").cast("long").alias("total_orders"),
         cents_to_money("revenue_cents").alias("lifetime_value"),
@@ -143,8 +156,11 @@ def build_mart_customer_ltv(fact: DataFrame, dim_customers: DataFrame) -> DataFr
         .alias("avg_order_value"),
         "first_order_date", "last_order_date",
         F.datediff("last_order_date", "first_order_date").cast("int").alias("active_days"))
-    ltv = materialize(ltv)
-    ltv = ntile(ltv, LTV_BUCKETS, [F.col("lifetime_value").desc_nulls_first(),
+
+
+def grade_customers(figures: DataFrame) -> DataFrame:
+    """The lifetime-value mart from its customers' figures."""
+    ltv = ntile(materialize(figures), LTV_BUCKETS, [F.col("lifetime_value").desc_nulls_first(),
                                    F.col("customer_id").asc()], "ltv_quartile")
     return ltv.select(*[c for c in ltv.columns if c != "ltv_quartile"],
                       segment_label(F.col("ltv_quartile")).alias("customer_segment"),

@@ -22,7 +22,9 @@ touches, not the table.
 
 The commit log is appended with ordinary Spark writes; each commit is one
 small file, so the log grows by one file per refresh. Old versions are kept
-for reproducing earlier reports; removing them is left to retention tooling.
+for reproducing earlier reports; removing them is left to retention tooling,
+except that a store can remove versions that it wrote itself
+(:meth:`TableStore.remove_old_versions`).
 """
 
 from __future__ import annotations
@@ -61,6 +63,8 @@ class TableStore:
         # Commits made through this object, so that reading a table it just
         # wrote does not need a job over the commit log.
         self._known: dict[str, dict] = {}
+        # Version folders written through this object: the only ones it may remove.
+        self._written: dict[str, list[str]] = {}
 
     def _commits_path(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
@@ -68,6 +72,37 @@ class TableStore:
     def _version_path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/versions/{version}"
 
+    def _new_version(self, name: str) -> str:
+        version = (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+                   + "-" + uuid.uuid4().hex[:8])
+        self._written.setdefault(name, []).append(version)
+        return version
+
+    def remove_old_versions(self, name: str, keep_current: bool = True) -> list[str]:
+        """Remove the table's versions that this object wrote, but for the current one.
+
+        Returns the folders of other old versions that are still there. They were written
+        by earlier runs and are left to retention tooling. Without ``keep_current`` the
+        table must not be read again before it is written anew.
+        """
+        current = self.current_version(name)
+        keep = {current["version"]} if current and keep_current else set()
+        if current and keep_current and current.get("manifest"):
+            keep |= {entry["version"] for entry in json.loads(current["manifest"]).values()}
+        mine = [version for version in self._written.get(name, []) if version not in keep]
+        files = self.spark._jvm.org.apache.hadoop.fs
+        settings = self.spark._jsc.hadoopConfiguration()
+        for version in mine:
+            path = files.Path(self._version_path(name, version))
+            path.getFileSystem(settings).delete(path, True)
+        self._written[name] = [version for version in self._written.get(name, []) if version in keep]
+        left = []
+        for row in self.commits(name).where("external is null").select("version").distinct().toLocalIterator():
+            path = files.Path(self._version_path(name, row.version))
+            if row.version not in keep and path.getFileSystem(settings).exists(path):
+                left.append(path.toString())
+        return left
+
     def commits(self, name: str) -> DataFrame:
         """The table's commit log (empty when it was never written)."""
         try:
@@ -150,8 +185,7 @@ class TableStore:
         Returns ``(version, row_count)`` for :meth:`publish`; until then
         readers keep seeing the previous version.
         """
-        version = (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-                   + "-" + uuid.uuid4().hex[:8])
+        version = self._new_version(name)
         path = self._version_path(name, version)
         out = df.orderBy(*sort_by) if sort_by else df
         writer = out.write.mode("errorifexists")
@@ -185,8 +219,7 @@ class TableStore:
                                  run_id)
 
     def _write_parts(self, df, name, part_col, manifest, replaced, key, run_id) -> int:
-        version = (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-                   + "-" + uuid.uuid4().hex[:8])
+        version = self._new_version(name)
         path = self._version_path(name, version)
         df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
         # The schema is given because a write without rows leaves no file to take it from.

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.operators.dedup import latest_per_key
-from starmart.plans import history, incremental, marts, models
+from starmart.plans import history, incremental, marts, models, updates
 from starmart.schemas import ORDER_FEED
 from starmart.sources.store import TableStore
+from starmart.sources.tables import read_staging
 from tests.conftest import sf_dir
 
 # Made-up order loads: a status change, a tie inside one load, nulls, an exact copy.
@@ -141,3 +142,22 @@ def test_merge_rewrites_only_touched_months(spark, feed, tmp_path):
     assert after[jan]["version"] != before[jan]["version"] and mar in after
     assert _same(store.read("fact_orders"), models.build_fact_orders(base.unionByName(later)))
     assert str(54 * 12 + 1) in untouched
+
+
+def test_updated_tables_equal_a_rebuild_and_changes_are_counted(spark, tmp_path):
+    feeds = read_staging(spark, sf_dir("sf0.001"))
+    early = F.col("ingested_at") < "2024-06-01"
+    store, full = TableStore(spark, str(tmp_path / "wh")), TableStore(spark, str(tmp_path / "full"))
+    updates.build_tables(spark, store, {name: feed.where(early) for name, feed in feeds.items()})
+    before = {name: {r[key]: r for r in store.read(name).collect()} for name, key in updates.TABLE_KEYS.items()}
+    report = {r.table_name: r for r in updates.update_tables(spark, store, feeds).collect()}
+    updates.build_tables(spark, full, feeds)
+    for name, key in updates.TABLE_KEYS.items():
+        now = updates.model_table(store, name).read() if name in updates.MODEL_FEEDS else store.read(name)
+        assert _same(now, full.read(name)), name
+        old, new = before[name], {r[key]: r for r in now.collect()}
+        counts = (len(new.keys() - old.keys()), sum(k in new and new[k] != r for k, r in old.items()),
+                  len(old.keys() - new.keys()), sum(k in new and new[k] == r for k, r in old.items()))
+        assert tuple(report[name][1:]) == counts, name
+    again = updates.update_tables(spark, store, feeds).collect()
+    assert all((r.inserted, r.updated, r.deleted) == (0, 0, 0) for r in again)

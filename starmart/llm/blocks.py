@@ -49,6 +49,16 @@ def unpack(data: bytes, dtype) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), dtype)
 
 
+def pack_bytewise(values: np.ndarray) -> bytes:
+    """Values byte by byte, lowest first: the high bytes of mostly small numbers take no room."""
+    return pack(values.view(np.uint8).reshape(-1, values.itemsize).T)
+
+
+def unpack_bytewise(data: bytes, dtype) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(unpack(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
+
+
 def pack_keys(keys: np.ndarray) -> bytes:
     """Sorted keys as the bytes of their differences, most of whose high bytes are zero."""
     steps = np.diff(keys, prepend=np.uint64(0))
@@ -189,7 +199,7 @@ def requests(block: int, keys: np.ndarray, buckets: int, vals: np.ndarray | None
                          "vals": [b"" if vals is None else pack(vals[p]) for p in part]})
 
 
-def answer(asked: DataFrame, vals_type, combine: Callable) -> DataFrame:
+def answer(asked: DataFrame, vals_type, combine: Callable, packer: Callable = pack) -> DataFrame:
     """Answer every key from all blocks' values for it.
 
     ``combine(group, groups, vals)`` gets the number of the key each value
@@ -203,7 +213,7 @@ def answer(asked: DataFrame, vals_type, combine: Callable) -> DataFrame:
         vals = np.concatenate([unpack(v, vals_type) for v in rows["vals"]])
         out = np.split(combine(group, len(known), vals), np.cumsum(sizes)[:-1])
         once = np.arange(len(rows)) == 0
-        return pd.DataFrame({"bucket": rows["bucket"], "block": rows["block"], "reply": [pack(x) for x in out],
+        return pd.DataFrame({"bucket": rows["bucket"], "block": rows["block"], "reply": [packer(x) for x in out],
                              "held": once * len(np.unique(group[vals != 0])), "total": once * int(vals.sum())})
 
     return asked.groupBy("bucket").applyInPandas(reduce, REPLY_SCHEMA)
@@ -219,7 +229,7 @@ def with_replies(blocks: DataFrame, **replies: DataFrame) -> DataFrame:
     return blocks
 
 
-def joined(parts, dtype) -> np.ndarray:
+def joined(parts, dtype, unpacker: Callable = unpack) -> np.ndarray:
     """A block's answers as one array, in the order of its keys."""
-    found = [] if parts is None else [unpack(x, dtype) for x in parts]
+    found = [] if parts is None else [unpacker(x, dtype) for x in parts]
     return np.concatenate(found) if found else np.zeros(0, dtype)

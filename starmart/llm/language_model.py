@@ -63,7 +63,10 @@ class _Arcs:
         lengths = np.diff(breaks)
         # How many bytes lie between each byte and the line feed before it, that one included.
         self.context = np.arange(1, len(letters)) - np.repeat(self.spelled, lengths)
-        taught = np.repeat(learned[~self.is_end] > 0, lengths)
+        # A word teaches its spelling once per document, however documents are dealt to blocks.
+        document = np.repeat(np.arange(len(block.ids)), np.diff(np.append(self.begins, len(self.tokens))))
+        seen = pd.unique((document * len(singles) + self.word)[self.train]) % len(singles)
+        taught = np.repeat(np.bincount(seen, minlength=len(singles))[~self.is_end], lengths)
         code = np.zeros(len(self.context), np.uint64)
         keys, grams_learned, self.gram, known = [], [], [], 0
         for n in range(SPELLING_ORDER):
@@ -117,7 +120,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (words drawn independently, add-one smoothing over the
     vocabulary and one unknown word) and ``score``. Null and empty texts are a
-    lone end. Without any training text every word is spelled. Ids must be
+    lone end. A score depends on the texts alone, not on how rows are partitioned.
+    Without any training text every word is spelled. Ids must be
     integers or null; repeated rows are scored and learned as often as they occur.
     """
     packed = B.text_blocks(docs, id_col, F.col(f"`{text_col}`"), train)
@@ -129,16 +133,16 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
             yield B.requests(block.number, arcs.keys, buckets, arcs.learned)
 
     def total(group: np.ndarray, groups: int, learned: np.ndarray) -> np.ndarray:
-        return np.bincount(group, learned, groups)[group].astype(np.uint32)
+        return np.bincount(group, learned, groups)[group].astype(np.uint64)
 
-    counts = B.answer(packed.mapInPandas(ask, B.REQUEST_SCHEMA), np.uint32, total).checkpoint()
+    counts = B.answer(packed.mapInPandas(ask, B.REQUEST_SCHEMA), np.uint32, total, B.pack_bytewise).checkpoint()
     words, tokens = (int(x or 0) for x in counts.where(F.col("bucket") < buckets // 2).agg(
         F.sum("held"), F.sum("total")).first())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, row in B.read_blocks(batches):
             arcs = _Arcs(block)
-            count, chance = arcs.follow(B.joined(row.counts, np.uint32), tokens, words)
+            count, chance = arcs.follow(B.joined(row.counts, np.uint64, B.unpack_bytewise), tokens, words)
             base = np.log10((count + 1) / (tokens + words + 1))
             yield pd.DataFrame({
                 "id": pd.array(block.ids, "Int64"), "n_tokens": np.diff(np.append(arcs.begins, len(count))),

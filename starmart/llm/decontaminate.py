@@ -90,7 +90,8 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id"
                          ).where("text is not null")
     passes = 1 + int(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
     test_name = test_id_col if test_id_col != id_col else f"test_{test_id_col}"
-    source = docs.select(F.col(f"`{id_col}`"), F.lower(F.col(f"`{text_col}`").cast("string")).cast("binary").alias("text")
+    # Ids travel as text: whole numbers next to a null would lose digits in pandas.
+    source = docs.select(F.col(f"`{id_col}`").cast("string"), F.lower(F.col(f"`{text_col}`").cast("string")).cast("binary").alias("text")
                          ).where("text is not null")
     schema = T.StructType([source.schema[0], T.StructField(test_name, known.schema["id"].dataType),
                            T.StructField("coverage", T.DoubleType())])
@@ -128,4 +129,4 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id"
     for number in range(passes):
         part = search(numbered.where(F.col("pass") == number).collect())
         found = part if found is None else found.unionByName(part)
-    return found
+    return found.withColumn(id_col, F.col(f"`{id_col}`").cast(docs.schema[id_col].dataType))

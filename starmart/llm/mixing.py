@@ -87,12 +87,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, most: i
     ``source_targets``. Returns, per row of ``docs``: the id, ``source``, ``size``,
     ``source_size``, ``target``, ``rate``, ``copies`` (0 to ``most``) and ``taken``,
     the words taken with repeats. The same input gives the same copies again;
-    rows that repeat an id, a source and a size get equal copies.
+    rows that repeat an id, a source and a size (without an id: a text) get equal copies.
     """
     shared_dir(docs.sparkSession)
     sized = docs.select(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
-        F.coalesce(F.regexp_count(F.col(f"`{text_col}`").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+        F.coalesce(F.regexp_count(F.col(f"`{text_col}`").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.when(F.col(f"`{id_col}`").isNull(), F.xxhash64(F.col(f"`{text_col}`").cast("string"))).alias("content")
     ).withColumn("class", F.floor(F.log2(F.greatest("size", F.lit(1))) * CLASSES).cast("int")).checkpoint()
     classes = sized.groupBy("source", "class").agg(F.sum("size").cast("double").alias("size"),
                                                    F.count(F.lit(1)).alias("docs"))
@@ -111,7 +112,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, most: i
 
     # Each document has a fixed pseudo-random place in its source. Those whose rate has the
     # larger fraction tend to come first; they get one more copy until the target is reached.
-    chance = (F.xxhash64("id", "source", "size") / F.lit(2.0 ** 64) + 0.5)
+    # Documents without an id are told apart by their text.
+    chance = (F.xxhash64("id", "source", "size", "content") / F.lit(2.0 ** 64) + 0.5)
     rated = (sized.join(solved, F.col("source").eqNullSafe(F.col("s")))
              .withColumn("rate", _rate(F.col("multiplier"), F.pow(F.lit(2.0), F.col("class") / CLASSES) / F.col("mean"), most))
              .withColumn("whole", F.least(F.floor("rate"), F.lit(most - 1)))

@@ -124,6 +124,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     trigrams = sorted({t for query in queries.values() for part in query for option in part for t in option})
     text = F.col(f"`{text_col}`").cast("string")
     entry = F.xxhash64(F.col(f"`{id_col}`"), text)
+    # Names of the index's own columns that no column of docs has.
+    tail = "_" * (1 + max(map(len, docs.columns)))
+    entry_col, rules_col = f"entry{tail}", f"rules{tail}"
 
     # The inverted index: for each trigram of the rules, the documents that hold it.
     postings = (docs.select(entry.alias("entry"), F.lower(text).alias("low")).where("low is not null")
@@ -137,14 +140,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     numbers = list(queries)
     candidates = (postings.groupBy("entry").agg(F.array_compact(F.array(
-        *[F.when(wanted(queries[n]), F.lit(n)) for n in numbers])).alias("candidate_rules"))
-        .where(F.size("candidate_rules") > 0))
-    checked = docs.withColumn("candidate_entry", entry).join(
-        candidates.withColumnRenamed("entry", "candidate_entry"), "candidate_entry", "left")
+        *[F.when(wanted(queries[n]), F.lit(n)) for n in numbers])).alias(rules_col))
+        .where(F.size(rules_col) > 0))
+    checked = docs.withColumn(entry_col, entry).join(candidates.withColumnRenamed("entry", entry_col), entry_col, "left")
     none = F.array().cast("array<struct<start:int,kind_order:int,end:int,kind:string>>")
-    spans = [F.when(F.array_contains("candidate_rules", n) if n in queries else text.isNotNull(), _matches(text, rule, n))
+    spans = [F.when(F.array_contains(rules_col, n) if n in queries else text.isNotNull(), _matches(text, rule, n))
              .otherwise(none) for n, rule in enumerate(rules)]
-    return checked.withColumn(spans_col, F.array_sort(F.flatten(F.array(*spans)))).drop("candidate_entry", "candidate_rules")
+    return checked.withColumn(spans_col, F.array_sort(F.flatten(F.array(*spans)))).drop(entry_col, rules_col)
 
 
 def _all(conditions: list[Column]) -> Column:

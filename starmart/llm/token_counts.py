@@ -23,7 +23,6 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Characters a state map is made from, and arcs kept before compiling anew.
 CHUNK_CHARS = 1 << 16
@@ -119,13 +118,11 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         transducer = Transducer(model_file, model.value)
-        for batch in batches:
-            batch["n_tokens"] = [transducer.count(text) for text in batch.pop("text")]
-            yield batch
+        for texts in batches:
+            yield pd.Series([transducer.count(text) for text in texts], dtype="int64")
 
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
-    rows = docs.select(F.col(f"`{id_col}`"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    schema = T.StructType([*rows.schema.fields[:2], T.StructField("n_tokens", T.LongType())])
-    return rows.mapInPandas(count, schema)
+    return docs.select(F.col(f"`{id_col}`"), F.octet_length(text).cast("long").alias("n_bytes"),
+                       F.pandas_udf(count, "long")(text).alias("n_tokens"))

@@ -36,29 +36,29 @@ MOST_BOXES = 4_096
 SAMPLE_WORDS = 100_000
 # Points that are compared with a query one by one, and comparisons made at a time.
 POINTS_PER_LEAF = 16
-COMPARED_AT_ONCE = 1 << 18
+COMPARED_AT_ONCE = 1 << 16
 # Distinct words that a task counts before it passes them on.
 COUNTED_AT_ONCE = 500_000
 
-LETTERS = "[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 
 
 def count_words(docs: DataFrame, text_col: str = "text", letters: str = LETTERS, least_length: int = 1) -> DataFrame:
     """Every word of the texts with its number of occurrences, as ``word`` and ``n``.
 
-    Words are the longest runs that match ``letters``, with A-Z in lower case; shorter ones
-    than ``least_length`` are left out. Null and empty texts have none. Tasks add up their
+    Words are the longest runs of ``letters`` (a character class), with A-Z in lower case;
+    shorter ones than ``least_length`` are left out. Null and empty texts have none. Tasks add up their
     own counts first, so a very frequent word takes one row per task.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find, seen = re.compile(letters).findall, Counter()
+        find, seen = re.compile(f"{letters}{{{least_length},}}").findall, Counter()
 
         def rows() -> pd.DataFrame:
             return pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
         for batch in batches:
             for text in batch["text"]:
-                seen.update(word for word in find(bytes(text).lower().decode()) if len(word) >= least_length)
+                seen.update(find(bytes(text).lower().decode()))
                 if len(seen) > COUNTED_AT_ONCE:
                     yield rows()
                     seen.clear()

@@ -117,6 +117,13 @@ def store_marts_for_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return lookup.lookup_totals(store)
 
 
+def store_fact_for_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the order fact for lookups by customer, product or date; returns it read back in full."""
+    store = new_store(spark, "fact-lookup")
+    lookup.store_fact_for_lookup(store, fact(spark, folder))
+    return lookup.whole_fact(store.read("fact_orders"))
+
+
 # --- checks and refresh ------------------------------------------------------
 
 def staging_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import cents
+from starmart.operators.ranking import materialize
 from starmart.plans.marts import qualifying_orders
 
 # --- k-means segments -------------------------------------------------------------------
@@ -26,8 +27,6 @@ from starmart.plans.marts import qualifying_orders
 SEGMENTS = 4
 KMEANS_STARTS = 10
 KMEANS_FEATURES = ("monetary", "frequency", "recency_days")
-# Lloyd steps that polish the best start to an exact fixed point.
-POLISH_STEPS = 100
 
 
 def _standardised(rfm: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -62,6 +61,7 @@ def kmeans_segments(rfm: DataFrame, k: int = SEGMENTS, starts: int = KMEANS_STAR
     its customers. Returns ``customer_id``, ``cluster`` and ``distance``.
     """
     z, cols = _standardised(rfm)
+    z = materialize(z)
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(z).cache()
     best = None
     for seed in range(starts):
@@ -70,7 +70,8 @@ def kmeans_segments(rfm: DataFrame, k: int = SEGMENTS, starts: int = KMEANS_STAR
             best = model
     data.unpersist()
     centers = [list(map(float, c)) for c in best.clusterCenters()]
-    for _ in range(POLISH_STEPS):
+    # Each step lowers the total distance and there are finitely many groupings, so this ends.
+    while True:
         assigned = _assign(z, cols, centers)
         means = {r.cluster: [r[c] for c in cols] for r in
                  assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()}

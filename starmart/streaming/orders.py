@@ -162,53 +162,32 @@ def load_stats(rows: DataFrame) -> DataFrame:
         "noncanonical_status_rows")
 
 
-def _append_stats(store: TableStore, stats: DataFrame, tag: str) -> None:
-    if store.committed_in_run("load_stats", tag):
-        return
-    if store.exists("load_stats"):
-        stats = store.read("load_stats").unionByName(stats)
-    store.write(stats, "load_stats", key="ingested_at", run_id=tag)
-
-
 def stream_load_monitor(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
-    """Per-load counters, each emitted once its load is complete.
+    """Per-load counters, kept current while rows of a load arrive.
 
-    The stream arrives in load order, so a load is complete when a row of a
-    later load arrives; until then its rows wait in a buffer table (at most
-    about one load). The last load is emitted when the stream ends.
+    Each batch is appended to the stored table ``monitored_orders``; the counters of the
+    loads it belongs to are then counted anew from all of their rows. Loads may come in
+    any order, in pieces, and again after others: only the span of loads in the batch is
+    read back, which Parquet statistics find without reading the rest.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(checkpoint, batch_id)
-        if store.committed_in_run("open_load", tag):
+        if store.committed_in_run("load_stats", tag):
             return
-        rows = batch
-        if store.exists("open_load"):
-            rows = store.read("open_load").unionByName(batch)
-        latest = rows.agg(F.max("ingested_at")).first()[0]
-        if latest is None:
+        first, last = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        if first is None:
             return
-        _append_stats(store, load_stats(rows.where(F.col("ingested_at") < F.lit(latest))), tag)
-        store.write(rows.where(F.col("ingested_at") == F.lit(latest)), "open_load", run_id=tag)
+        if not store.committed_in_run("monitored_orders", tag):
+            store.append(batch, "monitored_orders", run_id=tag)
+        loads = batch.select("ingested_at").distinct()
+        rows = store.read("monitored_orders").where(F.col("ingested_at").between(F.lit(first), F.lit(last)))
+        stats = load_stats(rows.join(loads, "ingested_at", "left_semi"))
+        if store.exists("load_stats"):
+            stats = store.read("load_stats").join(loads, "ingested_at", "left_anti").unionByName(stats)
+        store.write(stats, "load_stats", key="ingested_at", run_id=tag)
 
     run_to_end(stream, handle, checkpoint)
-    return load_monitor_view(store)
-
-
-def load_monitor_view(store: TableStore) -> DataFrame:
-    """Counters of completed loads plus the still-open last load (provisional).
-
-    The open load stays open in storage, so a restarted stream that brings
-    more of its rows completes it correctly.
-    """
-    parts = []
-    if store.exists("load_stats"):
-        parts.append(store.read("load_stats"))
-    if store.exists("open_load"):
-        parts.append(load_stats(store.read("open_load")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return store.read("load_stats")
 
 
 # --- on-time counts ---------------------------------------------------------------------------

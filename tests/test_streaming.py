@@ -114,6 +114,18 @@ def test_stream_load_monitor_matches_batch_stats(spark, tmp_path, feed_parts):
     assert _same(got, so.load_stats(feed))
 
 
+def test_load_monitor_counts_rows_that_come_after_later_loads(spark, tmp_path):
+    feed = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "order_feed.parquet"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    # Every load comes in two pieces, the second after all other loads.
+    for half in (0, 1):
+        piece = feed.where(F.pmod(F.xxhash64("order_id"), F.lit(2)) == half)
+        piece.coalesce(1).write.parquet(str(tmp_path / f"half{half}" / "order_feed.parquet"))
+        stream = so.feed_stream(spark, str(tmp_path / f"half{half}"))
+        got = so.stream_load_monitor(stream, store, str(tmp_path / f"ck{half}"))
+    assert _same(got, so.load_stats(feed))
+
+
 @pytest.mark.parametrize("restart", [False, True])
 def test_stream_on_time_counts_match_batch(spark, tmp_path, feed_parts, restart):
     got = _run(spark, tmp_path, feed_parts, so.stream_on_time_order_counts, restart)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.checks import DataQualityError, custom_check
 from starmart.operators.ranking import materialize
-from starmart.plans import (approx, audits, catalog, cross_selling, customers, erasure, graphs, history,
-                            incremental, learning, loads, lookup, marts, models, pricing, quality, refresh,
-                            sales, updates)
+from starmart.plans import (approx, audits, catalog, cross_selling, cube, customers, erasure, graphs, history,
+                            incremental, learning, loads, lookup, marts, models, pricing, quality, reach, refresh,
+                            restatements, sales, updates)
 from starmart.sources import exports
 from starmart.sources import json_lines as json_parse
 from starmart.streaming import orders as stream_orders
@@ -349,6 +349,38 @@ def customer_email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- catalogue ---------------------------------------------------------------------
 
+def customers_by_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the purchase day summary, then count the customers of every range of whole months from it."""
+    store = new_store(spark, "reach")
+    store.write(reach.purchase_day_pairs(fact(spark, folder)), "purchase_day_pairs")
+    summary = store.read("purchase_day_pairs")
+    return reach.customers_in_ranges(summary, reach.month_ranges(summary))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dashboard's table of sales with all subtotals; returns it."""
+    f, customers_now = materialize(fact(spark, folder)), dim_customers(spark, folder)
+    store = new_store(spark, "sales-cube")
+    store.write(cube.sales_cube(f, dim_products(spark, folder), customers_now,
+                                marts.build_mart_customer_ltv(f, customers_now)), "sales_cube")
+    return store.read("sales_cube")
+
+
+def fact_orders_with_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each order with the customer and price versions in force on its date; returns the table."""
+    store = new_store(spark, "fact-versions")
+    store.write(history.fact_orders_with_versions(
+        fact(spark, folder), history.customer_scd2_history(read_table(spark, folder, "customer_feed")),
+        history.product_price_history(read_table(spark, folder, "catalog_sheets"))),
+        "fact_orders_with_versions", key="order_id")
+    return store.read("fact_orders_with_versions")
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue as reported at the end of every later month of loads."""
+    return restatements.revenue_restatements(read_table(spark, folder, "order_feed"))
+
+
 def eu_us_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Current EU and US list prices per product on both sheets."""
     return catalog.eu_us_price_gap(read_table(spark, folder, "catalog_sheets"))

@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions import utc_date
 from starmart.operators.dedup import latest_per_key
-from starmart.plans.models import build_fact_orders, clean_customer_rows
+from starmart.plans.models import DIMENSION_REGION, FACT_ORDERS_SQL, build_fact_orders, clean_customer_rows
 
 CUSTOMER_TRACKED = ["full_name", "email", "phone", "address_street", "address_city",
                     "address_state", "address_zip", "address_country", "customer_since"]
@@ -76,6 +77,30 @@ def order_status_transitions(order_feed: DataFrame) -> DataFrame:
                  F.count_distinct("order_id").alias("orders")))
 
 
+def _in_force(history: DataFrame, key: str, *values: Column) -> DataFrame:
+    """Versions with the dates they hold for; one that is replaced on its first date never holds."""
+    first, until = utc_date("valid_from"), utc_date("valid_to")
+    return (history.select(key, *values, first.alias("first"), until.alias("until"))
+            .where("until is null or first < until"))
+
+
+def fact_orders_with_versions(fact: DataFrame, customer_history: DataFrame, price_history: DataFrame) -> DataFrame:
+    """Per order: the customer version and list-price version in force on its date, with state and price.
+
+    Both are null for an order without a date, or dated before the first version. Versions of one
+    key never overlap, so no order is doubled.
+    """
+    customers = _in_force(customer_history, "customer_id", F.col("version").alias("customer_version"), F.col("address_state"))
+    prices = _in_force(price_history.where(F.col("region") == DIMENSION_REGION), "product_id",
+                       F.col("version").alias("price_version"), F.col("unit_price").alias("list_price"))
+    rows = fact.select("order_id", "customer_id", "product_id", "order_date")
+    for key, held in (("customer_id", customers), ("product_id", prices)):
+        day = F.col("order_date")
+        match = (rows[key] == held[key]) & (day >= held["first"]) & (held["until"].isNull() | (day < held["until"]))
+        rows = rows.join(held, match, "left").drop(held[key], held["first"], held["until"])
+    return rows
+
+
 # --- reference SQL (DuckDB dialect) --------------------------------------------------
 
 FACT_ORDERS_AS_OF_INSTANT = "2024-01-01 00:00:00"
@@ -156,3 +181,14 @@ SELECT customer_id, CAST(version AS INTEGER) AS version, full_name, email, phone
        lead(ingested_at) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current
 FROM v WHERE new = 1
 """
+
+FACT_ORDERS_WITH_VERSIONS_SQL = f"""
+WITH f AS ({FACT_ORDERS_SQL}), c AS ({CUSTOMER_SCD2_HISTORY_SQL}), p AS ({PRODUCT_PRICE_HISTORY_SQL})
+SELECT f.order_id, f.customer_id, f.product_id, f.order_date, c.version AS customer_version, c.address_state,
+       p.version AS price_version, p.unit_price AS list_price
+FROM f
+LEFT JOIN c ON c.customer_id = f.customer_id AND f.order_date >= CAST(c.valid_from AS DATE)
+           AND (c.valid_to IS NULL OR f.order_date < CAST(c.valid_to AS DATE))
+LEFT JOIN p ON p.product_id = f.product_id AND p.region = 'US' AND f.order_date >= CAST(p.valid_from AS DATE)
+           AND (p.valid_to IS NULL OR f.order_date < CAST(p.valid_to AS DATE))
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import cents, cents_to_money, mean_cents
 from starmart.operators.ranking import cumulative_sum
+from starmart.operators.selection import nearest_rank
 from starmart.plans.marts import (MEAN_SQL, MONEY_SQL, TOP_PRODUCTS_BODY, qualifying_orders,
                                   with_models)
 
@@ -39,11 +40,6 @@ def _dated(fact: DataFrame) -> DataFrame:
     return qualifying_orders(fact).where(F.col("order_date").isNotNull())
 
 
-def _exact(p: float):
-    # The fraction as a decimal literal, so that ceil(p * n) is exact.
-    return F.lit(p).cast("string").cast("decimal(10,6)")
-
-
 def _share(part, whole):
     return F.when(whole != 0, part.cast("double") / whole.cast("double"))
 
@@ -232,23 +228,17 @@ def order_value_percentiles(fact: DataFrame, dim_products: DataFrame,
                             percentiles: tuple[float, ...] = PERCENTILES) -> DataFrame:
     """Per category: order count and exact nearest-rank percentiles of order value.
 
-    Orders are reduced to counts per distinct value first; the percentile
-    search then walks the sorted distinct values of each category, never
-    the orders themselves.
+    Orders are reduced to counts per distinct value first. Each percentile is then
+    found by narrowing a range of values, so a category with most orders is never
+    sorted in one task.
     """
     per_value = (qualifying_orders(fact).groupBy("product_id", "total_price")
                  .agg(F.count(F.lit(1)).alias("n")))
     values = (per_value.join(dim_products.select("product_id", "category"), "product_id")
               .groupBy("category", "total_price").agg(F.sum("n").alias("n")))
-    w_cum = (Window.partitionBy("category").orderBy(F.col("total_price").asc_nulls_last())
-             .rowsBetween(Window.unboundedPreceding, 0))
-    ranked = values.select("category", "total_price", F.sum("n").over(w_cum).alias("cum"),
-                           F.sum("n").over(Window.partitionBy("category")).alias("total"))
-    picks = [F.min_by("total_price", F.when(F.col("cum") >= F.ceil(F.col("total") * _exact(p)),
-                                            F.col("cum"))).alias(f"p{int(round(p * 100))}")
-             for p in percentiles]
-    return ranked.groupBy("category").agg(F.max("total").cast("long").alias("total_orders"),
-                                          *picks)
+    names = {f"p{int(round(p * 100))}": p for p in percentiles}
+    return (nearest_rank(values, "category", "total_price", "n", names)
+            .select("category", F.col("total").cast("long").alias("total_orders"), *names))
 
 
 # --- calendar series ---------------------------------------------------------------

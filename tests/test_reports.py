@@ -3,7 +3,7 @@
 import pytest
 
 from starmart import jobs
-from starmart.plans import audits, catalog, cross_selling, customers, history, pricing, sales
+from starmart.plans import audits, catalog, cross_selling, cube, customers, history, pricing, reach, restatements, sales
 from tests.conftest import assert_same_rows, sf_dir
 
 REPORTS = {
@@ -21,9 +21,12 @@ REPORTS = {
              "table_freshness", "order_load_changes", "invalid_price_rate_daily",
              "csv_header_drift"],
     history: ["fact_orders_as_of", "order_status_transitions", "product_price_history",
-              "customer_scd2_history"],
+              "customer_scd2_history", "fact_orders_with_versions"],
     cross_selling: ["product_cooccurrence_lift"],
     pricing: ["sales_by_price_version"],
+    cube: ["sales_cube"],
+    reach: ["customers_by_date_range"],
+    restatements: ["revenue_restatements"],
 }
 CASES = [(name, getattr(module, f"{name.upper()}_SQL"))
          for module, names in REPORTS.items() for name in names]

@@ -26,6 +26,9 @@ ORDER_COLUMNS = [("order_id", "string"), ("customer_id", "string"), ("product_id
 # Field values read as null (after unquoting).
 NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a", "#N/A", "#NA", "<NA>"]
 
+# Headers of all files are sent to every task up to this size.
+MOST_HEADER_BYTES = 8 << 20
+
 # One field after a comma: a quoted field ("" escapes a quote) or unquoted text.
 # Possessive groups keep no way back, so the number of quotes in a field is unbounded.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
@@ -69,14 +72,26 @@ def clean_fields(line: Column) -> Column:
         ~F.array_contains(tokens, unquote(f)), unquote(f)))
 
 
-def parse_csv_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = ORDER_COLUMNS
-                    ) -> DataFrame:
+def _sent_if_small(headers: DataFrame) -> DataFrame:
+    """``headers``, marked to be sent to every task if their text is small.
+
+    Otherwise the lines would be shuffled by file name, and those of a large file share one.
+    """
+    size = headers.agg(F.sum(F.octet_length("file_name") + F.octet_length("line"))).first()[0]
+    return F.broadcast(headers) if (size or 0) <= MOST_HEADER_BYTES else headers
+
+
+def parse_csv_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = ORDER_COLUMNS,
+                    headers: DataFrame | None = None) -> DataFrame:
     """Parse header-bound CSV lines; one row per data line with ``reason`` null when staged.
 
+    ``headers`` are the lines numbered 0, if they can be had without searching ``lines``.
     Output columns: file_name, line_no, line, the typed ``columns`` and
     ``reason`` ('field_count', 'bad_quantity', 'bad_price', 'bad_date').
     """
-    headers = (lines.where(F.col("line_no") == 0)
+    if headers is None:
+        headers = lines.where(F.col("line_no") == 0)
+    headers = (_sent_if_small(headers.select("file_name", "line"))
                .select("file_name", F.transform(split_fields(F.col("line")), unquote)
                        .alias("_header")))
     data = (lines.where(F.col("line_no") > 0)

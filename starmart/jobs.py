@@ -558,12 +558,12 @@ def orders_jdbc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     driver's JVM; on a cluster, point the URL at a shared database.
     """
     url = f"jdbc:derby:memory:starmart_{uuid.uuid4().hex[:8]};create=true"
-    props = {"driver": JDBC_DRIVER}
+    # Only text of a stated length can be compared in this database.
+    props = {"driver": JDBC_DRIVER, "createTableColumnTypes": "order_id VARCHAR(32672)"}
     f = fact(spark, folder)
     exports.jdbc_replace(f, url, "FACT_ORDERS", props)
     exports.jdbc_replace(f, url, "FACT_ORDERS", props)
-    back = exports.jdbc_read(spark, url, "FACT_ORDERS", f.schema, props)
-    return back
+    return exports.jdbc_read(spark, url, "FACT_ORDERS", f.schema, props, key="order_id")
 
 
 def write_fact_by_date(spark: SparkSession, folder: str) -> DataFrame:

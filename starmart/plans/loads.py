@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.ranking import materialize
 from starmart.sources import csv_lines, csv_records, json_lines, workbooks
 from starmart.schemas import ADDRESS_FIELDS
 from starmart.sources.store import TableStore
@@ -41,10 +42,13 @@ def stage_orders_csv(lines: DataFrame, ingested_at=None) -> tuple[DataFrame, Dat
 
 
 def stage_orders_csv_files(spark: SparkSession, path: str, ingested_at=None) -> tuple[DataFrame, DataFrame]:
-    """Order CSV files of any size, quoted line breaks included, to ``(staged rows, quarantined records)``."""
+    """Order CSV files of any size, quoted line breaks included, to ``(staged rows, quarantined records)``.
+
+    The parsed records are stored once in the shared folder, so that both results come from one pass.
+    """
     ingested_at = load_instant(ingested_at)
     records, headers = csv_records.read_csv_records(spark, path)
-    parsed = csv_lines.parse_csv_lines(records, headers=headers)
+    parsed = materialize(csv_lines.parse_csv_lines(records, headers=headers))
     return (csv_lines.staged_rows(parsed, ingested_at), csv_lines.quarantined_rows(parsed))
 
 

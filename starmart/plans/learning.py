@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -27,11 +29,14 @@ from starmart.plans.marts import qualifying_orders
 SEGMENTS = 4
 KMEANS_STARTS = 10
 KMEANS_FEATURES = ("monetary", "frequency", "recency_days")
+# Centroids that move by less have settled: sums over many customers are rounded about so much,
+# and one customer that changes its cluster moves them further.
+STILL = 1e-9
 
 
 def _standardised(rfm: DataFrame) -> tuple[DataFrame, list[str]]:
-    logs = rfm.select("customer_id", *[F.log1p(F.col(c).cast("double")).alias(c)
-                                       for c in KMEANS_FEATURES]).dropna()
+    logs = materialize(rfm.select("customer_id", *[F.log1p(F.col(c).cast("double")).alias(c)
+                                                   for c in KMEANS_FEATURES]).dropna())
     stats = logs.agg(*[F.avg(c).alias(f"m_{c}") for c in KMEANS_FEATURES],
                      *[F.stddev_pop(c).alias(f"s_{c}") for c in KMEANS_FEATURES]).first()
     cols = [f"z_{c}" for c in KMEANS_FEATURES]
@@ -52,34 +57,56 @@ def _assign(z: DataFrame, cols: list[str], centers: list[list[float]]) -> DataFr
     return z.withColumn("cluster", cluster.cast("int")).withColumn("distance", nearest)
 
 
+def _means(z: DataFrame, cols: list[str], starts: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, float]]:
+    """One k-means step for several sets of centroids, in one pass over the customers.
+
+    Per set: the mean of the customers nearest to each centroid (a centroid without
+    customers stays), and the sum of squared distances to the centroids given.
+    """
+    def partial(batches):
+        sums = {start: np.zeros((len(centers), len(cols) + 2)) for start, centers in starts.items()}
+        for batch in batches:
+            points = batch.to_numpy()
+            for start, centers in starts.items():
+                squares = sum((points[:, i, None] - centers[:, i]) ** 2 for i in range(len(cols)))
+                cluster = squares.argmin(axis=1)
+                for i, weights in enumerate([None, squares.min(axis=1), *points.T]):
+                    sums[start][:, i] += np.bincount(cluster, weights, len(centers))
+        yield pd.DataFrame([(start, j, *row) for start, rows in sums.items() for j, row in enumerate(rows)],
+                           columns=["start", "cluster", "n", "cost", *cols])
+
+    totals = {start: np.zeros((len(centers), len(cols) + 2)) for start, centers in starts.items()}
+    fields = ", ".join(f"{c} double" for c in ("n", "cost", *cols))
+    for row in (z.select(*cols).mapInPandas(partial, f"start int, cluster int, {fields}")
+                .groupBy("start", "cluster").agg(*[F.sum(c) for c in ("n", "cost", *cols)]).collect()):
+        totals[row[0]][row[1]] = row[2:]
+    return {start: (np.where(t[:, :1] > 0, t[:, 2:] / np.maximum(t[:, :1], 1), starts[start]), t[:, 1].sum())
+            for start, t in totals.items()}
+
+
 def kmeans_segments(rfm: DataFrame, k: int = SEGMENTS, starts: int = KMEANS_STARTS) -> DataFrame:
     """Behavioural segments: k-means on standardised log spend, frequency and recency.
 
-    The best of ``starts`` MLlib runs (lowest cost) is polished with Lloyd
-    steps until assignments and centroids no longer change, so every
-    customer sits at its nearest centroid and every centroid is the mean of
-    its customers. Returns ``customer_id``, ``cluster`` and ``distance``.
+    MLlib draws ``starts`` sets of first centroids (k-means||). All sets then take their steps
+    together, one pass over the customers each, until none of their centroids moves any more. In
+    the set with the lowest cost, every customer sits at its nearest centroid and every centroid
+    is the mean of its customers. Returns ``customer_id``, ``cluster`` and ``distance``.
     """
     z, cols = _standardised(rfm)
-    z = materialize(z)
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(z).cache()
-    best = None
-    for seed in range(starts):
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(data)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-    data.unpersist()
-    centers = [list(map(float, c)) for c in best.clusterCenters()]
+    moving = {seed: np.array(KMeans(k=k, seed=seed, maxIter=0).fit(data).clusterCenters())
+              for seed in range(starts)}
+    settled = []
     # Each step lowers the total distance and there are finitely many groupings, so this ends.
-    while True:
-        assigned = _assign(z, cols, centers)
-        means = {r.cluster: [r[c] for c in cols] for r in
-                 assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()}
-        new = [means.get(j, centers[j]) for j in range(k)]
-        if max(abs(a - b) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1)) < 1e-12:
-            break
-        centers = new
-    return _assign(z, cols, centers).select("customer_id", "cluster", "distance")
+    while moving:
+        for start, (means, cost) in _means(data, cols, moving).items():
+            if np.abs(means - moving[start]).max() < STILL:
+                settled.append((cost, start, moving.pop(start)))
+            else:
+                moving[start] = means
+    data.unpersist()
+    centers = min(settled, key=lambda s: s[:2])[2]
+    return _assign(z, cols, centers.tolist()).select("customer_id", "cluster", "distance")
 
 
 # --- return risk ------------------------------------------------------------------------

@@ -9,9 +9,9 @@ centroids, a coefficient vector) and scalar statistics travel to the driver.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -32,6 +32,10 @@ KMEANS_FEATURES = ("monetary", "frequency", "recency_days")
 # Centroids that move by less have settled: sums over many customers are rounded about so much,
 # and one customer that changes its cluster moves them further.
 STILL = 1e-9
+# Decimal places that the features of the customers in one cell share.
+CELL_DIGITS = 1
+# Customers close to a border between clusters that are looked at singly, about.
+NEAR_BORDER = 100_000
 
 
 def _standardised(rfm: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -46,66 +50,97 @@ def _standardised(rfm: DataFrame) -> tuple[DataFrame, list[str]]:
     return z, cols
 
 
-def _assign(z: DataFrame, cols: list[str], centers: list[list[float]]) -> DataFrame:
-    """Nearest centroid (ties to the lower number) and the distance to it."""
+def _assign(z: DataFrame, cols: list[str], centers: list[list[float]], margin: bool = False) -> DataFrame:
+    """Nearest centroid (ties to the lower number) and the distance to it.
+
+    With ``margin``, also half of what the second nearest centroid is further away.
+    """
     dists = [F.sqrt(sum((F.col(c) - float(center[i])) ** 2 for i, c in enumerate(cols)))
              for center in centers]
     nearest = F.least(*dists)
     cluster = F.when(dists[0] == nearest, 0)
     for j in range(1, len(dists)):
         cluster = cluster.when(dists[j] == nearest, j)
-    return z.withColumn("cluster", cluster.cast("int")).withColumn("distance", nearest)
+    placed = z.withColumn("cluster", cluster.cast("int")).withColumn("distance", nearest)
+    if margin:
+        second = F.coalesce(F.get(F.array_sort(F.array(*dists)), F.lit(1)), F.lit(math.inf))
+        placed = placed.withColumn("margin", (second - nearest) / 2)
+    return placed
+
+
+def _steps(points: np.ndarray, weights: np.ndarray, centers: np.ndarray, sums: np.ndarray | None = None,
+           reach: float = math.inf) -> tuple[np.ndarray, float, bool]:
+    """K-means steps over weighted ``points`` until no centroid moves or one has moved further than ``reach``.
+
+    ``sums`` holds, per centroid, the number and the sum of further points, which stay with it
+    within that reach. Returns the centroids, the weighted sum of squared distances of ``points``
+    to them, and whether they have settled. A centroid without points stays.
+    """
+    sums = np.zeros((len(centers), 1 + centers.shape[1])) if sums is None else sums
+    first = centers
+    # Each step lowers the total distance and there are finitely many groupings, so this ends.
+    while True:
+        distances = np.sqrt(sum((points[:, i, None] - centers[:, i]) ** 2 for i in range(centers.shape[1])))
+        cluster = distances.argmin(axis=1)
+        totals = sums + np.column_stack([np.bincount(cluster, w, len(centers)) for w in (weights, *(points.T * weights))])
+        means = np.where(totals[:, :1] > 0, totals[:, 1:] / np.maximum(totals[:, :1], 1), centers)
+        settled = np.abs(means - centers).max() < STILL
+        if settled or np.sqrt(((means - first) ** 2).sum(axis=1)).max() >= reach:
+            return means, float((distances.min(axis=1) ** 2 * weights).sum()), settled
+        centers = means
 
 
-def _means(z: DataFrame, cols: list[str], starts: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, float]]:
-    """One k-means step for several sets of centroids, in one pass over the customers.
+def _first_centroids(z: DataFrame, cols: list[str], k: int, starts: int) -> np.ndarray:
+    """The best of ``starts`` k-means runs over the customers summed up in small cells.
 
-    Per set: the mean of the customers nearest to each centroid (a centroid without
-    customers stays), and the sum of squared distances to the centroids given.
+    There are as many cells as the features' ranges have room for, however many customers.
     """
-    def partial(batches):
-        sums = {start: np.zeros((len(centers), len(cols) + 2)) for start, centers in starts.items()}
-        for batch in batches:
-            points = batch.to_numpy()
-            for start, centers in starts.items():
-                squares = sum((points[:, i, None] - centers[:, i]) ** 2 for i in range(len(cols)))
-                cluster = squares.argmin(axis=1)
-                for i, weights in enumerate([None, squares.min(axis=1), *points.T]):
-                    sums[start][:, i] += np.bincount(cluster, weights, len(centers))
-        yield pd.DataFrame([(start, j, *row) for start, rows in sums.items() for j, row in enumerate(rows)],
-                           columns=["start", "cluster", "n", "cost", *cols])
-
-    totals = {start: np.zeros((len(centers), len(cols) + 2)) for start, centers in starts.items()}
-    fields = ", ".join(f"{c} double" for c in ("n", "cost", *cols))
-    for row in (z.select(*cols).mapInPandas(partial, f"start int, cluster int, {fields}")
-                .groupBy("start", "cluster").agg(*[F.sum(c) for c in ("n", "cost", *cols)]).collect()):
-        totals[row[0]][row[1]] = row[2:]
-    return {start: (np.where(t[:, :1] > 0, t[:, 2:] / np.maximum(t[:, :1], 1), starts[start]), t[:, 1].sum())
-            for start, t in totals.items()}
+    cells = (z.groupBy(*[F.round(c, CELL_DIGITS) for c in cols])
+             .agg(F.count(F.lit(1)).cast("double").alias("n"), *[F.avg(c).alias(c) for c in cols]).select("n", *cols))
+    cells = materialize(cells.coalesce(1))
+    if cells.count() < k:
+        cells = materialize(z.select(F.lit(1.0).alias("n"), *cols))
+    data = VectorAssembler(inputCols=cols, outputCol="features").transform(cells).cache()
+    table = cells.toPandas().to_numpy()
+    runs = [_steps(table[:, 1:], table[:, 0], np.array(
+        KMeans(k=k, seed=seed, maxIter=0, weightCol="n").fit(data).clusterCenters())) for seed in range(starts)]
+    data.unpersist()
+    return min(runs, key=lambda run: run[1])[0]
+
+
+def _settle(z: DataFrame, cols: list[str], centers: np.ndarray) -> np.ndarray:
+    """Move the centroids until each is the mean of the customers nearest to it.
+
+    A customer changes its cluster only once a centroid has moved by half the difference between
+    its two smallest distances. So one pass over all customers serves many steps: those who are
+    close to a border, ``NEAR_BORDER`` at most, are looked at singly and the others by their sums.
+    """
+    customers = z.count()
+    settled = False
+    while not settled:
+        placed = _assign(z, cols, centers.tolist(), margin=True)
+        reach = placed.agg(F.percentile_approx("margin", min(1.0, NEAR_BORDER / max(customers, 1)))).first()[0] or 0.0
+        sums = np.zeros((len(centers), 1 + len(cols)))
+        for row in (placed.where(F.col("margin") > reach).groupBy("cluster")
+                    .agg(F.count(F.lit(1)), *[F.sum(c) for c in cols]).collect()):
+            sums[row[0]] = row[1:]
+        near = (placed.where(F.col("margin") <= reach).groupBy(*cols).agg(F.count(F.lit(1)).cast("double").alias("n"))
+                .toPandas().to_numpy(dtype=float))
+        everyone = not sums.any()
+        centers, _, settled = _steps(near[:, :-1], near[:, -1], centers, sums, math.inf if everyone else reach)
+    return centers
 
 
 def kmeans_segments(rfm: DataFrame, k: int = SEGMENTS, starts: int = KMEANS_STARTS) -> DataFrame:
     """Behavioural segments: k-means on standardised log spend, frequency and recency.
 
-    MLlib draws ``starts`` sets of first centroids (k-means||). All sets then take their steps
-    together, one pass over the customers each, until none of their centroids moves any more. In
-    the set with the lowest cost, every customer sits at its nearest centroid and every centroid
-    is the mean of its customers. Returns ``customer_id``, ``cluster`` and ``distance``.
+    MLlib draws ``starts`` sets of first centroids (k-means||). The best set then takes steps over
+    all customers until none of its centroids moves any more: every customer sits at its nearest
+    centroid and every centroid is the mean of its customers. Returns ``customer_id``, ``cluster``
+    and ``distance``.
     """
     z, cols = _standardised(rfm)
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(z).cache()
-    moving = {seed: np.array(KMeans(k=k, seed=seed, maxIter=0).fit(data).clusterCenters())
-              for seed in range(starts)}
-    settled = []
-    # Each step lowers the total distance and there are finitely many groupings, so this ends.
-    while moving:
-        for start, (means, cost) in _means(data, cols, moving).items():
-            if np.abs(means - moving[start]).max() < STILL:
-                settled.append((cost, start, moving.pop(start)))
-            else:
-                moving[start] = means
-    data.unpersist()
-    centers = min(settled, key=lambda s: s[:2])[2]
+    centers = _settle(z, cols, _first_centroids(z, cols, k, starts))
     return _assign(z, cols, centers.tolist()).select("customer_id", "cluster", "distance")
 
 

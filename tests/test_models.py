@@ -95,6 +95,18 @@ def test_kmeans_is_a_fixed_point(spark, folder):
         assert abs(d[r.cluster] - r.distance) <= 1e-6
 
 
+def test_kmeans_needs_few_passes(spark):
+    # Made-up customers without any clusters: centroids take many steps until they settle.
+    rfm = spark.range(20000).select(
+        F.col("id").cast("string").alias("customer_id"), *[F.floor(F.rand(seed) * 1000).alias(c)
+                                                           for seed, c in enumerate(learning.KMEANS_FEATURES)])
+    spark.sparkContext.setJobGroup("kmeans", "segments")
+    got = learning.kmeans_segments(rfm, starts=1)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans")) < 60
+    assert got.select("cluster").distinct().count() == 4
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_predictions_cover_population_in_range(spark, folder):
     path = sf_dir(folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import cents, cents_to_money, is_qualifying, price_is_valid, utc_date
@@ -141,32 +141,37 @@ def stream_drop_exact_duplicates(stream: DataFrame, store: TableStore,
 # --- per-load monitor ----------------------------------------------------------------------
 
 def load_stats(rows: DataFrame) -> DataFrame:
-    """Data-quality counters per load (distinct ``ingested_at``)."""
+    """Data-quality counters per load (distinct ``ingested_at``).
+
+    Rows are dealt out by load and order first. Grouping them where they are read would hold all
+    rows of a file part in one task's memory, as few are copies.
+    """
     flag = price_is_valid()
     order_day = F.col("order_date").try_cast("date")
-    per_load = rows.groupBy("ingested_at").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("order_id").alias("distinct_orders"),
-        F.count_if(~flag).alias("invalid_price_rows"),
-        F.count_if(flag.isNull()).alias("null_flag_rows"),
-        F.count_if(F.col("order_date").isNull()).alias("null_date_rows"),
-        F.count_if(order_day < F.date_sub(utc_date("ingested_at"), 1)).alias("late_rows"),
-        F.count_if(F.coalesce(~F.col("status").isin(*CANONICAL_STATUSES), F.lit(True)))
-        .alias("noncanonical_status_rows"))
-    distinct_rows = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
-                     .groupBy("ingested_at").agg(F.count(F.lit(1)).alias("_distinct")))
-    return per_load.join(distinct_rows, "ingested_at").select(
-        "ingested_at", "row_count", "distinct_orders",
-        (F.col("row_count") - F.col("_distinct")).alias("copy_rows"),
-        "invalid_price_rows", "null_flag_rows", "null_date_rows", "late_rows",
-        "noncanonical_status_rows")
+    n = F.col("_n")
+
+    def rows_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0))
+
+    dealt = rows.where(F.col("ingested_at").isNotNull()).repartition("ingested_at", "order_id")
+    per_order = dealt.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy("ingested_at", "order_id").agg(
+        F.sum(n).alias("row_count"),
+        F.sum(n - 1).alias("copy_rows"),
+        rows_if(~flag).alias("invalid_price_rows"),
+        rows_if(flag.isNull()).alias("null_flag_rows"),
+        rows_if(F.col("order_date").isNull()).alias("null_date_rows"),
+        rows_if(order_day < F.date_sub(utc_date("ingested_at"), 1)).alias("late_rows"),
+        rows_if(F.coalesce(~F.col("status").isin(*CANONICAL_STATUSES), F.lit(True))).alias("noncanonical_status_rows"))
+    return per_order.groupBy("ingested_at").agg(
+        F.sum("row_count").alias("row_count"), F.count("order_id").alias("distinct_orders"),
+        *[F.sum(c).alias(c) for c in per_order.columns[3:]])
 
 
 def stream_load_monitor(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Per-load counters, kept current while rows of a load arrive.
 
-    Each batch is appended to the stored table ``monitored_orders``; the counters of the
-    loads it belongs to are then counted anew from all of their rows. Loads may come in
+    Each batch is appended to the stored table ``monitored_orders``; the counters of all loads
+    in the batch's span are then counted anew from all of their rows. Loads may come in
     any order, in pieces, and again after others: only the span of loads in the batch is
     read back, which Parquet statistics find without reading the rest.
     """
@@ -179,11 +184,11 @@ def stream_load_monitor(stream: DataFrame, store: TableStore, checkpoint: str) -
             return
         if not store.committed_in_run("monitored_orders", tag):
             store.append(batch, "monitored_orders", run_id=tag)
-        loads = batch.select("ingested_at").distinct()
-        rows = store.read("monitored_orders").where(F.col("ingested_at").between(F.lit(first), F.lit(last)))
-        stats = load_stats(rows.join(loads, "ingested_at", "left_semi"))
+        # Picking the batch's own loads by a join would bring all rows of a load into one task.
+        in_span = F.col("ingested_at").between(F.lit(first), F.lit(last))
+        stats = load_stats(store.read("monitored_orders").where(in_span))
         if store.exists("load_stats"):
-            stats = store.read("load_stats").join(loads, "ingested_at", "left_anti").unionByName(stats)
+            stats = store.read("load_stats").where(~in_span).unionByName(stats)
         store.write(stats, "load_stats", key="ingested_at", run_id=tag)
 
     run_to_end(stream, handle, checkpoint)

@@ -114,6 +114,12 @@ def test_stream_load_monitor_matches_batch_stats(spark, tmp_path, feed_parts):
     assert _same(got, so.load_stats(feed))
 
 
+def test_load_stats_group_no_rows_before_dealing_them_out(spark):
+    feed = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "order_feed.parquet"))
+    plan = so.load_stats(feed)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_load_monitor_counts_rows_that_come_after_later_loads(spark, tmp_path):
     feed = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "order_feed.parquet"))
     store = TableStore(spark, str(tmp_path / "store"))

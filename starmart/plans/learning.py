@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starmart.functions import cents
 from starmart.operators.ranking import materialize
 from starmart.plans.marts import qualifying_orders
+from starmart.session import stored
 
 # --- k-means segments -------------------------------------------------------------------
 
@@ -150,6 +151,8 @@ PREDICTION_CUTOFF = dt.date(2024, 7, 1)
 # Prior weight (in orders) that pulls sparse return rates toward the overall rate.
 RATE_PRIOR = 20.0
 RETURNED = "returned"
+# Category of products that the catalogue lacks.
+NO_CATEGORY = "(none)"
 
 
 def _label_counts(history: DataFrame, key: str, name: str) -> DataFrame:
@@ -172,24 +175,29 @@ def order_return_risk(fact: DataFrame, dim_products: DataFrame,
     toward the overall rate; leave-one-out on training rows so an order
     never sees its own label), and its price against the list price.
     """
-    cut = F.lit(cutoff)
-    delivered = (fact.where(F.col("status").isin("completed", RETURNED)
-                            & F.col("order_date").isNotNull())
-                 .withColumn("label", (F.col("status") == RETURNED).cast("double")))
-    history = delivered.where(F.col("order_date") < cut)
+    delivered = stored(
+        fact.where(F.col("status").isin("completed", RETURNED) & F.col("order_date").isNotNull())
+        .select("order_id", "product_id", "customer_id", "quantity", "unit_price", "total_price", "price_is_valid",
+                (F.col("status") == RETURNED).cast("double").alias("label"),
+                (F.col("order_date") < F.lit(cutoff)).alias("is_train")), "delivered-orders")
+    history = delivered.where("is_train")
     prior = history.agg(F.avg("label")).first()[0] or 0.0
-    products = dim_products.select("product_id", "category",
-                                   F.col("unit_price").alias("list_price"))
-    rows = delivered.join(products, "product_id", "left")
-    rows = rows.withColumn("category", F.coalesce("category", F.lit("(none)")))
-    h = rows.where(F.col("order_date") < cut)
-    for key, name in (("product_id", "p"), ("customer_id", "c"), ("category", "g")):
-        rows = rows.join(_label_counts(h, key, name), key, "left")
-    train = F.col("order_date") < cut
-    own = F.when(train, F.col("label")).otherwise(F.lit(0.0))
-    one = F.when(train, F.lit(1.0)).otherwise(F.lit(0.0))
+    # Categories are counted from the products' counts, so that orders are joined only twice.
+    products = dim_products.select("product_id", "category", F.col("unit_price").alias("list_price"))
+    products = materialize(products.join(_label_counts(history, "product_id", "p"), "product_id", "full")
+                           .withColumn("category", F.coalesce("category", F.lit(NO_CATEGORY))))
+    categories = materialize(products.groupBy("category").agg(F.sum("p_s").alias("g_s"), F.sum("p_n").alias("g_n")))
+    uncatalogued = categories.where(F.col("category") == NO_CATEGORY).first()
+    customers = materialize(_label_counts(history, "customer_id", "c"))
+    rows = (delivered.join(materialize(products.join(categories, "category")), "product_id", "left")
+            .join(customers, "customer_id", "left"))
+    for name in ("g_s", "g_n"):
+        other = F.lit(uncatalogued[name] if uncatalogued else None)
+        rows = rows.withColumn(name, F.when(F.col("category").isNull(), other).otherwise(F.col(name)))
+    own = F.when(F.col("is_train"), F.col("label")).otherwise(F.lit(0.0))
+    one = F.when(F.col("is_train"), F.lit(1.0)).otherwise(F.lit(0.0))
     feats = rows.select(
-        "order_id", "label", (F.col("order_date") < cut).alias("is_train"),
+        "order_id", "label", "is_train",
         F.log1p(F.greatest(F.col("quantity").cast("double"), F.lit(0.0))).alias("f_qty"),
         F.log1p(F.greatest(F.col("unit_price"), F.lit(0.0))).alias("f_price"),
         F.log1p(F.abs(F.col("total_price"))).alias("f_total"),

@@ -107,6 +107,27 @@ def test_kmeans_needs_few_passes(spark):
     assert got.select("cluster").distinct().count() == 4
 
 
+def test_return_risk_builds_the_fact_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(order_id):
+        built.add(1)
+        return order_id
+
+    # Made-up orders, every fifth of them returned.
+    n = F.col("id")
+    fact = spark.range(200).select(
+        counted.asNondeterministic()(n.cast("string")).alias("order_id"), (n % 7).cast("string").alias("product_id"),
+        (n % 11).cast("string").alias("customer_id"), F.lit(1).cast("long").alias("quantity"), F.lit(2.0).alias("unit_price"),
+        F.lit(2.0).alias("total_price"), F.lit(True).alias("price_is_valid"),
+        F.when(n % 5 == 0, "returned").otherwise("completed").alias("status"),
+        F.date_add(F.lit("2024-04-01").cast("date"), n.cast("int")).alias("order_date"))
+    products = spark.createDataFrame([("1", "Toys", 2.0)], "product_id string, category string, unit_price double")
+    assert learning.order_return_risk(fact, products).count() == 109
+    assert built.value == 200
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_predictions_cover_population_in_range(spark, folder):
     path = sf_dir(folder)

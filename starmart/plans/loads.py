@@ -14,9 +14,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.ranking import materialize
 from starmart.sources import csv_lines, csv_records, json_lines, workbooks
 from starmart.schemas import ADDRESS_FIELDS
+from starmart.session import stored
 from starmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,9 @@ def stage_orders_csv_files(spark: SparkSession, path: str, ingested_at=None) ->
     """
     ingested_at = load_instant(ingested_at)
     records, headers = csv_records.read_csv_records(spark, path)
-    parsed = materialize(csv_lines.parse_csv_lines(records, headers=headers))
+    parsed = csv_lines.parse_csv_lines(records, headers=headers)
+    # Only rejected records are shown as they were.
+    parsed = stored(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), "parsed-records")
     return (csv_lines.staged_rows(parsed, ingested_at), csv_lines.quarantined_rows(parsed))
 
 

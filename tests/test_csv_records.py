@@ -52,6 +52,14 @@ def test_stray_and_unclosed_quotes(spark, tmp_path, block_size):
     assert _records(spark, path) == list(enumerate(lines))
 
 
+def test_only_incomplete_records_are_shuffled(spark, tmp_path):
+    path = tmp_path / "orders.csv"
+    path.write_text('h\n"1\n2"\n3')
+    records, _ = read_csv_records(spark, str(path))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_empty_file_and_several_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text("")
     (tmp_path / "b.csv").write_text('h\n"1\n2"\n')

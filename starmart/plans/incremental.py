@@ -31,6 +31,7 @@ from starmart.operators.dedup import first_per_key, latest_per_key
 from starmart.plans import marts
 from starmart.plans.history import CUSTOMER_TRACKED, versions
 from starmart.plans.models import DIMENSION_REGION, clean_customer_rows, clean_product_rows, type_order_rows
+from starmart.session import stored as written
 from starmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -60,6 +61,16 @@ def merge_latest(current: DataFrame | None, new_rows: DataFrame, key: str,
     return untouched.unionByName(first_per_key(touched, key, order))
 
 
+def shared_keys(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The keys of ``stored`` that ``new`` has too, found by comparing the keys alone.
+
+    Most rows of new loads are new orders, so these keys are few next to either side. They are
+    kept in a file whose size Spark knows: joining whole rows with them then moves no row.
+    """
+    found = stored.select(key).join(new.select(key).hint("shuffle_hash"), key, "left_semi")
+    return written(found.distinct(), "shared-keys")
+
+
 # --- merge on read ------------------------------------------------------------------------
 
 @dataclass
@@ -68,7 +79,8 @@ class MergedTable:
 
     ``resolve`` gets all rows of the keys that the parts touch, from the table (``part``
     is -1) and from the parts (numbered as they came), and returns the current ones.
-    ``unique`` is the key that the table is checked for when it is folded.
+    ``unique`` is the key that the table is checked for when it is folded, and ``cluster_by``
+    the columns that its tasks then sort their rows by, if not the key.
     """
 
     store: TableStore
@@ -76,6 +88,7 @@ class MergedTable:
     key: str
     unique: list[str]
     resolve: Callable[[DataFrame], DataFrame]
+    cluster_by: list[str] | None = None
 
     @property
     def parts(self) -> str:
@@ -102,15 +115,21 @@ class MergedTable:
         recent, _ = self._recent()
         if not recent:
             return self.store.read(self.name)
-        rows = self.store.read_partitions(self.parts, recent).withColumn("part", self._part_number())
+        rows = self._part_rows(recent)
         if not self.store.exists(self.name):
             return self.resolve(rows).drop("part")
+        return self._merged(rows, rows.select(self.key).distinct())
+
+    def _merged(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The stored table with the parts' ``rows``, which share only ``keys`` with it."""
         stored = self.store.read(self.name)
-        keys = rows.select(self.key).distinct()
         touched = stored.join(keys, self.key, "left_semi").withColumn("part", F.lit(-1))
         untouched = stored.join(keys, self.key, "left_anti")
         return untouched.unionByName(self.resolve(touched.unionByName(rows)).drop("part"))
 
+    def _part_rows(self, parts: list[int]) -> DataFrame:
+        return self.store.read_partitions(self.parts, parts).withColumn("part", self._part_number())
+
     @staticmethod
     def _part_number() -> Column:
         """A row's part, from the folder that holds its file."""
@@ -121,25 +140,31 @@ class MergedTable:
         recent, rows = self._recent()
         stored = self.store.current_version(self.name)
         if recent and (stored is None or rows >= FOLD_SHARE * stored["row_count"]):
-            self.replace(self.read())
+            if stored is None:
+                self.replace(self.read())
+            else:
+                new = self._part_rows(recent)
+                self.replace(self._merged(new, shared_keys(self.store.read(self.name), new, self.key)))
             log.info("folded %d parts into %s", len(recent), self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Write the table anew; the parts so far count as merged in."""
         stored = self.store.current_version(self.parts)
         parts = len(json.loads(stored["manifest"])) if stored else 0
-        self.store.write(rows, self.name, key=self.unique, cluster_by=self.unique, run_id=f"parts-{parts}")
+        self.store.write(rows, self.name, key=self.unique, cluster_by=self.cluster_by or self.unique,
+                         run_id=f"parts-{parts}")
 
 
-def latest_row_table(store: TableStore, name: str, key: str, order: list[Column] | None = None) -> MergedTable:
+def latest_row_table(store: TableStore, name: str, key: str, order: list[Column] | None = None,
+                     cluster_by: list[str] | None = None) -> MergedTable:
     """A table with one row per key: the one of the latest load."""
     order = order or [F.col("ingested_at").desc_nulls_first()]
-    return MergedTable(store, name, key, [key], lambda rows: first_per_key(rows, key, order))
+    return MergedTable(store, name, key, [key], lambda rows: first_per_key(rows, key, order), cluster_by)
 
 
 def fact_table(store: TableStore) -> MergedTable:
-    """The stored order fact."""
-    return latest_row_table(store, "fact_orders", "order_id", _fact_order())
+    """The stored order fact, laid out by date as a full build lays it out."""
+    return latest_row_table(store, "fact_orders", "order_id", _fact_order(), ["order_date", "order_id"])
 
 
 def history_table(store: TableStore) -> MergedTable:

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +56,17 @@ def write_mart(store: TableStore, name: str, df: DataFrame, run_id: str | None =
     return store.write(df, name, key=key, sort_by=sort_by, run_id=run_id)
 
 
+def run_together(tasks: dict[str, Callable[[], Any]]) -> dict[str, Any]:
+    """Run independent tasks from a thread each, so that their jobs share the executors.
+
+    Returns each task's result. A failed task does not stop the others; the first failure
+    is raised once all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
 def _counts(spark: SparkSession, pairs: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(pairs, schemas.TABLE_COUNTS)
 
@@ -110,9 +124,7 @@ def build_models(spark: SparkSession, store: TableStore, run_id: str | None = No
 def build_marts(spark: SparkSession, store: TableStore, run_id: str | None = None) -> DataFrame:
     """Rebuild the three marts from the stored models; returns ``(table_name, row_count)``.
 
-    The marts are independent, so their jobs are submitted from three
-    threads and share the executors; a failed mart does not stop the others,
-    and the first failure is raised once all three have finished.
+    The marts are independent, so they are built together (:func:`run_together`).
     """
     fact = store.read("fact_orders")
     plans = {
@@ -129,12 +141,7 @@ def build_marts(spark: SparkSession, store: TableStore, run_id: str | None = Non
             done = write_mart(store, name, plans[name](), run_id)
         return done
 
-    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
-        futures = {name: pool.submit(build, name) for name in plans}
-        errors = [f.exception() for f in futures.values() if f.exception() is not None]
-    if errors:
-        raise errors[0]
-    return _counts(spark, [(name, futures[name].result()) for name in plans])
+    return _counts(spark, list(run_together({name: partial(build, name) for name in plans}).items()))
 
 
 def register_staging(store: TableStore, folder: str, run_id: str | None = None

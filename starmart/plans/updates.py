@@ -14,15 +14,20 @@ between the two finishes the marts when it is run again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import parse_date
-from starmart.operators.ranking import materialize
 from starmart.plans import incremental, marts, models, refresh
+from starmart.session import stored
 from starmart.sources.store import TableStore
 
-FEEDS = ("order_feed", "customer_feed", "catalog_sheets")
+# The staging feeds, and the columns that say what a row of theirs may change.
+FEEDS = {"order_feed": ["order_id", "order_date", "product_id", "customer_id"], "customer_feed": ["customer_id"],
+         "catalog_sheets": ["product_id"]}
 TABLE_KEYS = {"dim_customers": "customer_id", "dim_products": "product_id", "fact_orders": "order_id",
               "mart_daily_revenue": "order_date", "mart_top_products": "product_id", "mart_customer_ltv": "customer_id"}
 MODEL_FEEDS = {"dim_customers": "customer_feed", "dim_products": "catalog_sheets", "fact_orders": "order_feed"}
@@ -32,12 +37,14 @@ def build_tables(spark: SparkSession, store: TableStore, feeds: dict[str, DataFr
     """Build and store the six tables from all rows of the feeds, and record their loads as applied."""
     build = {"dim_customers": models.build_dim_customers, "dim_products": models.build_dim_products,
              "fact_orders": models.build_fact_orders}
-    for name, feed in MODEL_FEEDS.items():
+
+    def write(name: str, feed: str) -> None:
         refresh.write_model(store, name, build[name](feeds[feed]))
         incremental.record_loads(feeds[feed], store, f"{name}_loads")
+
+    refresh.run_together({name: partial(write, name, feed) for name, feed in MODEL_FEEDS.items()})
     refresh.build_marts(spark, store)
-    for feed in FEEDS:
-        incremental.record_loads(feeds[feed], store, f"marts_{feed}")
+    refresh.run_together({feed: partial(incremental.record_loads, feeds[feed], store, f"marts_{feed}") for feed in FEEDS})
 
 
 def model_table(store: TableStore, name: str) -> incremental.MergedTable:
@@ -55,60 +62,77 @@ def update_tables(spark: SparkSession, store: TableStore, feeds: dict[str, DataF
     run; a run without new loads changes nothing. Afterwards each table equals the one
     built from all rows of the feeds; models are read through :func:`model_table`.
     """
-    new = {feed: materialize(incremental.new_loads(feeds[feed], store, f"marts_{feed}")) for feed in FEEDS}
+    new = refresh.run_together({feed: partial(_new_rows, store, feeds[feed], feed) for feed in FEEDS})
     before = {name: model_table(store, name).read() for name in MODEL_FEEDS}
     before |= {name: store.read(name) for name in refresh.MART_TABLES}
-    after = {"dim_customers": incremental.merge_customer_loads(spark, store, feeds["customer_feed"]),
-             "dim_products": incremental.merge_product_loads(spark, store, feeds["catalog_sheets"]),
-             "fact_orders": incremental.merge_order_loads(spark, store, feeds["order_feed"])}
+    # The keys of the new rows that the models held before; all their other keys are new.
+    known = refresh.run_together({name: partial(incremental.shared_keys, before[name], new[feed], TABLE_KEYS[name])
+                                  for name, feed in MODEL_FEEDS.items()})
+    merge = {"dim_customers": incremental.merge_customer_loads, "dim_products": incremental.merge_product_loads,
+             "fact_orders": incremental.merge_order_loads}
+    after = refresh.run_together({name: partial(merge[name], spark, store, feeds[feed])
+                                  for name, feed in MODEL_FEEDS.items()})
     if not all(rows.isEmpty() for rows in new.values()):
-        _update_marts(store, feeds["order_feed"], new, after)
+        _update_marts(store, feeds["order_feed"].join(known["fact_orders"], "order_id", "left_semi"), new, after)
         for feed, rows in new.items():
             incremental.record_loads(rows, store, f"marts_{feed}")
-    changes = []
-    for name, key in TABLE_KEYS.items():
-        touched = new[MODEL_FEEDS[name]].select(key).distinct() if name in MODEL_FEEDS else None
-        now = after[name] if name in after else store.read(name)
-        changes.append((name, *count_changes(before[name], now, key, touched)))
-    return spark.createDataFrame(changes, "table_name string, inserted long, updated long, deleted long, unchanged long")
+    after |= {name: store.read(name) for name in refresh.MART_TABLES}
+    changes = refresh.run_together({
+        name: partial(count_changes, before[name], after[name], key, known.get(name)) for name, key in TABLE_KEYS.items()})
+    return spark.createDataFrame([(name, *counts) for name, counts in changes.items()],
+                                 "table_name string, inserted long, updated long, deleted long, unchanged long")
+
 
+def _new_rows(store: TableStore, rows: DataFrame, feed: str) -> DataFrame:
+    """The ids and dates in the loads of a feed that the marts have not taken in yet."""
+    return stored(incremental.new_loads(rows, store, f"marts_{feed}").select(*FEEDS[feed], "ingested_at"), f"new-{feed}")
 
-def _update_marts(store: TableStore, order_feed: DataFrame, new: dict[str, DataFrame],
+
+def _update_marts(store: TableStore, known_orders: DataFrame, new: dict[str, DataFrame],
                   model: dict[str, DataFrame]) -> None:
-    """Recompute what the new loads may have changed in each mart, and keep the rest."""
+    """Recompute what the new loads may have changed in each mart, and keep the rest.
+
+    ``known_orders`` are the staged rows, of all loads, of the orders in ``new`` that were there before.
+    """
     fact, (daily, products, customers) = model["fact_orders"], refresh.MART_TABLES
     # Wherever a changed order belongs or belonged, by any of its rows.
-    places = materialize(order_feed.join(new["order_feed"].select("order_id").distinct(), "order_id", "left_semi").select(
-        parse_date("order_date").alias("order_date"), "product_id", "customer_id").distinct())
-
-    dates = places.select("order_date").distinct()
-    kept = store.read(daily).join(dates, "order_date", "left_anti").select(
-        "order_date", "total_orders", "unique_customers", (F.col("gross_revenue") * 100).cast("long").alias("revenue_cents"),
-        "units_sold")
-    fresh = marts.daily_revenue_base(fact.join(dates, "order_date", "left_semi"))
-    refresh.write_mart(store, daily, marts.daily_revenue_from_base(kept.unionByName(fresh)))
-
-    for name, key, feed, figures, finish, dimension in (
-            (products, "product_id", "catalog_sheets", marts.product_figures, marts.rank_products, "dim_products"),
-            (customers, "customer_id", "customer_feed", marts.customer_figures, marts.grade_customers, "dim_customers")):
+    columns = FEEDS["order_feed"]
+    places = new["order_feed"].select(*columns).unionByName(stored(known_orders.select(*columns), "earlier-places"))
+
+    def update_days() -> None:
+        # One row per day, so the dates are few at any volume.
+        dates = F.broadcast(places.select(parse_date("order_date").alias("order_date")).distinct())
+        kept = store.read(daily).join(dates, "order_date", "left_anti").select(
+            "order_date", "total_orders", "unique_customers", (F.col("gross_revenue") * 100).cast("long").alias("revenue_cents"),
+            "units_sold")
+        fresh = marts.daily_revenue_base(fact.join(dates, "order_date", "left_semi"))
+        refresh.write_mart(store, daily, marts.daily_revenue_from_base(kept.unionByName(fresh)))
+
+    def update_figures(name: str, key: str, feed: str, figures: Callable, finish: Callable, dimension: str) -> None:
         touched = places.select(key).union(new[feed].select(key)).distinct()
         fresh = figures(fact.join(touched, key, "left_semi"), model[dimension])
         kept = store.read(name).join(touched, key, "left_anti").select(fresh.columns)
         refresh.write_mart(store, name, finish(kept.unionByName(fresh)))
 
+    refresh.run_together({
+        daily: update_days,
+        products: partial(update_figures, products, "product_id", "catalog_sheets", marts.product_figures,
+                          marts.rank_products, "dim_products"),
+        customers: partial(update_figures, customers, "customer_id", "customer_feed", marts.customer_figures,
+                           marts.grade_customers, "dim_customers")})
+
 
 def count_changes(before: DataFrame, after: DataFrame, key: str, touched: DataFrame | None = None) -> tuple:
     """How many keys were inserted, updated, deleted and left unchanged.
 
-    With ``touched``, only those keys are compared and all others count as unchanged.
+    With ``touched``, only those of the earlier keys are compared; all others count as unchanged.
     """
-    total = before.count()
+    total, now = before.count(), after.agg(F.count(key)).first()[0]
     if touched is not None:
         before, after = (rows.join(touched, key, "left_semi") for rows in (before, after))
     old = before.select(F.col(key).alias("old_key"), F.struct(*sorted(before.columns)).alias("old"))
     new = after.select(F.col(key).alias("new_key"), F.struct(*sorted(before.columns)).alias("new"))
-    inserted, deleted = F.col("old_key").isNull(), F.col("new_key").isNull()
-    counts = old.join(new, F.col("old_key") == F.col("new_key"), "full").agg(
-        F.count_if(inserted), F.count_if(~inserted & ~deleted & ~F.col("old").eqNullSafe(F.col("new"))),
-        F.count_if(deleted)).first()
-    return *counts, total - counts[1] - counts[2]
+    updated, deleted = old.join(new, F.col("old_key") == F.col("new_key"), "left").agg(
+        F.count_if(F.col("new_key").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))),
+        F.count_if(F.col("new_key").isNull())).first()
+    return now - total + deleted, updated, deleted, total - updated - deleted

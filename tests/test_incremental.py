@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.operators.dedup import latest_per_key
-from starmart.plans import history, incremental, marts, models, updates
+from starmart.plans import history, incremental, marts, models, refresh, updates
 from starmart.schemas import ORDER_FEED
 from starmart.sources.store import TableStore
 from starmart.sources.tables import read_staging
@@ -161,3 +161,47 @@ def test_updated_tables_equal_a_rebuild_and_changes_are_counted(spark, tmp_path)
         assert tuple(report[name][1:]) == counts, name
     again = updates.update_tables(spark, store, feeds).collect()
     assert all((r.inserted, r.updated, r.deleted) == (0, 0, 0) for r in again)
+
+
+def test_update_finishes_marts_that_an_interrupted_one_left(spark, tmp_path):
+    feeds = read_staging(spark, sf_dir("sf0.001"))
+    early = F.col("ingested_at") < "2024-06-01"
+    store, full = TableStore(spark, str(tmp_path / "wh")), TableStore(spark, str(tmp_path / "full"))
+    updates.build_tables(spark, store, {name: feed.where(early) for name, feed in feeds.items()})
+    # The orders got into the fact, but the marts were not reached.
+    incremental.merge_order_loads(spark, store, feeds["order_feed"])
+    updates.update_tables(spark, store, feeds)
+    updates.build_tables(spark, full, feeds)
+    for name in refresh.MART_TABLES:
+        assert _same(store.read(name), full.read(name)), name
+
+
+def test_folding_does_not_move_stored_rows(spark, tmp_path, monkeypatch):
+    def orders(first, last, time):
+        # Made-up orders, one per number.
+        return spark.range(first, last).select(
+            F.concat(F.lit("O"), "id").alias("order_id"), F.lit("C1").alias("customer_id"), F.lit("P1").alias("product_id"),
+            F.lit(1).cast("long").alias("quantity"), F.lit(2.0).alias("unit_price"), F.lit(2.0).alias("total_price"),
+            F.lit("2024-01-01").alias("order_date"), F.lit("completed").alias("status"),
+            F.lit(time).cast("timestamp").alias("ingested_at"))
+
+    store = TableStore(spark, str(tmp_path / "wh"))
+    early, late = orders(0, 50_000, "2024-01-02 06:00:00"), orders(49_990, 100_000, "2024-01-03 06:00:00")
+    incremental.merge_order_loads(spark, store, early)
+    plans, write = [], incremental.MergedTable.replace
+
+    def replace(table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(table, rows)
+
+    monkeypatch.setattr(incremental.MergedTable, "replace", replace)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Room for the few orders that both loads have, not for all orders of a load.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        merged = incremental.merge_order_loads(spark, store, late)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert _same(merged, models.build_fact_orders(early.unionByName(late)))
+    # One shuffle: the new rows and the few stored ones that they replace.
+    assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning(order_id") == 1

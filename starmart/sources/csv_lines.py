stage_orders_large_csv: look up each CSV field once a line

Symptom: loading a large order CSV spends most of its time on parsing lines, not on reading or writing them.
Evidence: the plan looked up a field's place in the header and its text again for every check and cast, and both passes over the text turned all of its records into rows, although one of them needs only the records that cross a chunk's end.
Fix: find the header's column places once per file and each field once per line, before the checks; each pass over the text now returns only its own records, and headers are read from the first block of a file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1817 -> 901 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 6.24 GB, longest task 80 -> 36 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9277 -> 4098 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 49.30 -> 37.01 GB, longest task 266 -> 290 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 1676 -> 885 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 5.84 GB, longest task 77 -> 42 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -67,9 +67,7 @@ def unquote(field: Column) -> Column:
 
 def clean_fields(line: Column) -> Column:
     """Fields unquoted, null tokens mapped to null."""
-    tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
-    return F.transform(split_fields(line), lambda f: F.when(
-        ~F.array_contains(tokens, unquote(f)), unquote(f)))
+    return F.transform(F.transform(split_fields(line), unquote), lambda f: F.when(~f.isin(NULL_TOKENS), f))
 
 
 def _sent_if_small(headers: DataFrame) -> DataFrame:
@@ -91,30 +89,31 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = ORDER
     """
     if headers is None:
         headers = lines.where(F.col("line_no") == 0)
+    header = F.transform(split_fields(F.col("line")), unquote)
     headers = (_sent_if_small(headers.select("file_name", "line"))
-               .select("file_name", F.transform(split_fields(F.col("line")), unquote)
-                       .alias("_header")))
+               .select("file_name", header.alias("_header"))
+               .select("file_name", F.size("_header").alias("_width"),
+                       *[F.array_position("_header", F.lit(n)).cast("int").alias(f"_{n}_at") for n, _ in columns]))
     data = (lines.where(F.col("line_no") > 0)
             .join(headers, "file_name", "left")
             .withColumn("_fields", clean_fields(F.col("line"))))
-    raw = {}
-    for name, _ in columns:
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        raw[name] = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
-    bad_count = F.size("_fields") != F.size("_header")
-    bad_quantity = raw["quantity"].isNotNull() & ~raw["quantity"].rlike(_WHOLE)
-    bad_price = ((raw["unit_price"].isNotNull() & ~raw["unit_price"].rlike(_DECIMAL))
-                 | (raw["total_price"].isNotNull() & ~raw["total_price"].rlike(_DECIMAL)))
-    date = raw["order_date"]
-    bad_date = date.isNotNull() & (~date.rlike(_ISO_DATE)
-                                   | F.try_to_date(date, "yyyy-MM-dd").isNull())
-    reason = (F.when(F.col("_header").isNull() | bad_count, "field_count")
-              .when(bad_quantity, "bad_quantity")
-              .when(bad_price, "bad_price")
+    # The checks and casts use a field several times, so it is looked up before, once a line.
+    raw = data.select(
+        "file_name", "line_no", "line",
+        (F.col("_width").isNull() | (F.size("_fields") != F.col("_width"))).alias("_bad_count"),
+        *[F.when(F.col(f"_{n}_at") > 0, F.try_element_at("_fields", F.col(f"_{n}_at"))).alias(n) for n, _ in columns])
+
+    def fails(name: str, pattern: str) -> Column:
+        return F.col(name).isNotNull() & ~F.col(name).rlike(pattern)
+
+    bad_date = fails("order_date", _ISO_DATE) | (
+        F.col("order_date").isNotNull() & F.try_to_date("order_date", "yyyy-MM-dd").isNull())
+    reason = (F.when(F.col("_bad_count"), "field_count")
+              .when(fails("quantity", _WHOLE), "bad_quantity")
+              .when(fails("unit_price", _DECIMAL) | fails("total_price", _DECIMAL), "bad_price")
               .when(bad_date, "bad_date"))
-    typed = [raw[n].try_cast(t).alias(n) if t != "string" else raw[n].alias(n)
-             for n, t in columns]
-    return data.select("file_name", "line_no", "line", *typed, reason.alias("reason"))
+    typed = [F.col(n).try_cast(t).alias(n) if t != "string" else F.col(n) for n, t in columns]
+    return raw.select("file_name", "line_no", "line", *typed, reason.alias("reason"))
 
 
 def staged_rows(parsed: DataFrame, ingested_at, columns=ORDER_COLUMNS) -> DataFrame:

@@ -80,8 +80,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @F.udf(_PIECES, useArrow=False)
-def _cut(text: str, line_no: int, inside: int, begun: int, number: int, unclosed_from: int | None) -> list[tuple]:
-    """The records of a chunk; ``begun`` is the chunk in which an incomplete one began, else null.
+def _cut(text: str, line_no: int, inside: int, begun: int, number: int, unclosed_from: int | None,
+         incomplete: bool) -> list[tuple]:
+    """The whole records of a chunk, or its pieces of ``incomplete`` ones with the chunk in which each began.
 
     Lines after the last complete record of a file, from chunk ``unclosed_from`` on, stand alone.
     """
@@ -91,16 +92,17 @@ def _cut(text: str, line_no: int, inside: int, begun: int, number: int, unclosed
         # A quote in front puts the text into the field that is open at its beginning.
         text = '"' * inside + text + "\n"
         while record := whole.match(text, at):
-            first = inside and not at
-            found.append((line_no, text[at + bool(first):record.end() - 1], begun if first else None))
+            first = bool(inside and not at)
+            if first == incomplete:
+                found.append((line_no, text[at + first:record.end() - 1], begun))
             line_no += text.count("\n", at, record.end())
             at = record.end()
         if at == len(text):
             return found
         text = text[at + (inside if not at else 0):-1]
         if unclosed_from is None:
-            return [*found, (line_no, text, begun if inside and not at else number)]
-    return found + [(line_no + i, line, None) for i, line in enumerate(text.split("\n"))]
+            return [*found, (line_no, text, begun if inside and not at else number)] if incomplete else found
+    return found if incomplete else found + [(line_no + i, line, begun) for i, line in enumerate(text.split("\n"))]
 
 
 def read_csv_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -138,13 +140,17 @@ def read_csv_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
                       F.when(F.last("closed").over(everywhere) == 1, F.coalesce(F.max(last_end).over(everywhere), F.lit(0)))
                       .alias("unclosed_from")))
     placed = chunks.select("file_name", *order, "text").join(F.broadcast(materialize(places)), ["file_name", *order])
-    headers = placed.where("first_line = 0").select(
+    # A file's first line is in its first block, so the text of other blocks isn't read for it.
+    headers = placed.where("block = 0 AND first_line = 0").select(
         "file_name", F.lit(0).cast("long").alias("line_no"), _without_return(F.substring_index("text", "\n", 1)).alias("line"))
 
-    records = placed.select("file_name", F.inline(_cut("text", "first_line", "inside", "begun", "number", "unclosed_from")))
-    whole = records.where("begun IS NULL").select("file_name", "line_no", _without_return(F.col("line")).alias("line"))
+    def cut(incomplete: bool) -> DataFrame:
+        return placed.select("file_name", F.inline(_cut(
+            "text", "first_line", "inside", "begun", "number", "unclosed_from", F.lit(incomplete))))
+
+    whole = cut(incomplete=False).select("file_name", "line_no", _without_return(F.col("line")).alias("line"))
     pieces = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    joined = (records.where("begun IS NOT NULL").groupBy("file_name", "begun")
+    joined = (cut(incomplete=True).groupBy("file_name", "begun")
               .agg(F.min("line_no").alias("line_no"), pieces.alias("pieces"))
               .select("file_name", "line_no", _without_return(F.array_join("pieces.line", "\n")).alias("line")))
     return whole.unionByName(joined), headers

@@ -4,6 +4,7 @@ import pytest
 
 from starmart import jobs
 from starmart.plans import marts, sales
+from starmart.sources.csv_lines import ORDER_COLUMNS, parse_csv_lines
 from tests.conftest import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -47,3 +48,10 @@ def test_order_figures_have_no_expand_and_no_python(spark, folder, report):
 def test_dedup_limits_rows_before_the_shuffle(spark, folder):
     plan = jobs.fact(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_csv_fields_are_looked_up_once_a_line(spark):
+    lines = spark.createDataFrame([("a.csv", 0, "order_id,quantity"), ("a.csv", 1, "1,2")],
+                                  "file_name string, line_no long, line string")
+    plan = parse_csv_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("element_at(") == len(ORDER_COLUMNS)

sales_cube: count each buyer at their first row instead of copying rows 16 times

Symptom: the sales cube spills to disk once a task's memory is short.
Evidence: counting distinct buyers copied every row for each of the 16 subsets of attributes and kept all buyers of each group in hash tables; the customer dimension was also built twice, for the segment and for the state.
Fix: mark a buyer's first row in all, per month and per category, and sum the marks; states and segments only need these sums added up. The state now comes from the lifetime value mart, and orders are joined to products without a sum before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 942 -> 564 s, shuffle 6.65 -> 2.67 GB, spill 2.71 -> 0.00 GB, read 0.58 -> 0.48 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 1063 -> 422 MB; at 6 GB of input CPU 3947 -> 2022 s, shuffle 41.18 -> 17.48 GB, spill 16.97 -> 0.00 GB, read 3.47 -> 2.88 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 1063 -> 738 MB; with hot keys, at 1 GB of input CPU 718 -> 517 s, shuffle 6.22 -> 2.40 GB, spill 0.03 -> 0.00 GB, read 0.54 -> 0.44 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 963 -> 388 MB.

@@ -361,8 +361,7 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Store the dashboard's table of sales with all subtotals; returns it."""
     f, customers_now = materialize(fact(spark, folder)), dim_customers(spark, folder)
     store = new_store(spark, "sales-cube")
-    store.write(cube.sales_cube(f, dim_products(spark, folder), customers_now,
-                                marts.build_mart_customer_ltv(f, customers_now)), "sales_cube")
+    store.write(cube.sales_cube(f, dim_products(spark, folder), marts.build_mart_customer_ltv(f, customers_now)), "sales_cube")
     return store.read("sales_cube")
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from starmart import jobs
-from starmart.plans import marts, sales
+from starmart.plans import cube, marts, sales
 from starmart.sources.csv_lines import ORDER_COLUMNS, parse_csv_lines
 from tests.conftest import sf_dir
 
@@ -55,3 +55,8 @@ def test_csv_fields_are_looked_up_once_a_line(spark):
                                   "file_name string, line_no long, line string")
     plan = parse_csv_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("element_at(") == len(ORDER_COLUMNS)
+
+
+def test_cube_does_not_copy_buyers_for_every_subset(spark, folder):
+    plan = _plan(cube.sales_cube(jobs.fact(spark, folder), jobs.dim_products(spark, folder), jobs.customer_mart(spark, folder)))
+    assert "Expand" not in plan and "distinct" not in plan

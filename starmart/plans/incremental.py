@@ -135,8 +135,16 @@ class MergedTable:
         """A row's part, from the folder that holds its file."""
         return F.regexp_extract(F.col("_metadata.file_path"), "/part=([0-9]+)/", 1).cast("int")
 
-    def fold(self) -> None:
-        """Write the table anew with its parts merged in, if they hold enough of its rows."""
+    def row_count(self) -> int | None:
+        """The table's rows as stored, or None while parts wait to be folded."""
+        recent, _ = self._recent()
+        return None if recent else self.store.current_version(self.name)["row_count"]
+
+    def fold(self, shared: DataFrame | None = None) -> None:
+        """Write the table anew with its parts merged in, if they hold enough of its rows.
+
+        ``shared`` holds at least the keys that both the table and the parts have, if known.
+        """
         recent, rows = self._recent()
         stored = self.store.current_version(self.name)
         if recent and (stored is None or rows >= FOLD_SHARE * stored["row_count"]):
@@ -144,7 +152,9 @@ class MergedTable:
                 self.replace(self.read())
             else:
                 new = self._part_rows(recent)
-                self.replace(self._merged(new, shared_keys(self.store.read(self.name), new, self.key)))
+                if shared is None:
+                    shared = shared_keys(self.store.read(self.name), new, self.key)
+                self.replace(self._merged(new, shared))
             log.info("folded %d parts into %s", len(recent), self.name)
 
     def replace(self, rows: DataFrame) -> None:
@@ -185,49 +195,63 @@ def new_loads(feed: DataFrame, store: TableStore, log_name: str) -> DataFrame:
     return feed.join(applied, F.col("ingested_at").eqNullSafe(F.col("applied_at")), "left_anti")
 
 
+def loads_of(rows: DataFrame) -> DataFrame:
+    """The instants of the loads that ``rows`` come from, found once and stored."""
+    return written(rows.select("ingested_at").distinct(), "loads")
+
+
 def record_loads(rows: DataFrame, store: TableStore, log_name: str) -> None:
     """Record the loads of ``rows`` as applied."""
     store.append_log(rows.select("ingested_at").distinct(), log_name)
 
 
-def _merge(table: MergedTable, feed: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _merge(table: MergedTable, feed: DataFrame, prepare: Callable[[DataFrame], DataFrame],
+           shared: DataFrame | None = None) -> DataFrame:
     """Append what ``prepare`` makes of the loads not applied yet, record them and fold if due."""
     log_name = f"{table.name}_loads"
     pending = new_loads(feed, table.store, log_name)
-    if not pending.isEmpty():
+    loads = loads_of(pending)
+    if not loads.isEmpty():
         table.append(prepare(pending))
-        record_loads(pending, table.store, log_name)
-        table.fold()
+        record_loads(loads, table.store, log_name)
+        table.fold(shared)
     return table.read()
 
 
-def merge_order_loads(spark: SparkSession, store: TableStore, order_feed: DataFrame) -> DataFrame:
+def merge_order_loads(spark: SparkSession, store: TableStore, order_feed: DataFrame,
+                      shared: DataFrame | None = None) -> DataFrame:
     """Merge every unapplied load of ``order_feed`` into the stored ``fact_orders``.
 
     Each load's own row of an order is kept until it is read, so loads that are merged
-    together give what merging them one at a time gives, in any order.
+    together give what merging them one at a time gives, in any order. ``shared`` is for
+    :meth:`MergedTable.fold`.
     """
     return _merge(fact_table(store), order_feed, lambda pending: type_order_rows(
-        latest_per_key(pending, ["order_id", "ingested_at"])))
+        latest_per_key(pending, ["order_id", "ingested_at"])), shared)
 
 
-def merge_customer_loads(spark: SparkSession, store: TableStore, customer_feed: DataFrame) -> DataFrame:
+def merge_customer_loads(spark: SparkSession, store: TableStore, customer_feed: DataFrame,
+                         shared: DataFrame | None = None) -> DataFrame:
     """Merge every unapplied load of ``customer_feed`` into the stored ``dim_customers``.
 
     A load's row of a customer is chosen by the full tie rule on the raw records, then
-    cleaned; among loads the newest wins.
+    cleaned; among loads the newest wins. ``shared`` is for :meth:`MergedTable.fold`.
     """
     return _merge(latest_row_table(store, "dim_customers", "customer_id"), customer_feed,
-                  lambda pending: clean_customer_rows(latest_per_key(pending, ["customer_id", "ingested_at"])))
+                  lambda pending: clean_customer_rows(latest_per_key(pending, ["customer_id", "ingested_at"])), shared)
+
 
+def merge_product_loads(spark: SparkSession, store: TableStore, catalog_sheets: DataFrame,
+                        shared: DataFrame | None = None) -> DataFrame:
+    """Merge every unapplied load of ``catalog_sheets`` into the stored ``dim_products``.
 
-def merge_product_loads(spark: SparkSession, store: TableStore, catalog_sheets: DataFrame) -> DataFrame:
-    """Merge every unapplied load of ``catalog_sheets`` into the stored ``dim_products``."""
+    ``shared`` is for :meth:`MergedTable.fold`.
+    """
     def rows(pending: DataFrame) -> DataFrame:
         sheet = pending.where(F.col("region") == DIMENSION_REGION)
         return clean_product_rows(latest_per_key(sheet, ["product_id", "ingested_at"]))
 
-    return _merge(latest_row_table(store, "dim_products", "product_id"), catalog_sheets, rows)
+    return _merge(latest_row_table(store, "dim_products", "product_id"), catalog_sheets, rows, shared)
 
 
 def merge_customer_history(spark: SparkSession, store: TableStore, customer_feed: DataFrame) -> DataFrame:

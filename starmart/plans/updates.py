@@ -38,13 +38,16 @@ def build_tables(spark: SparkSession, store: TableStore, feeds: dict[str, DataFr
     build = {"dim_customers": models.build_dim_customers, "dim_products": models.build_dim_products,
              "fact_orders": models.build_fact_orders}
 
-    def write(name: str, feed: str) -> None:
+    def write(name: str, feed: str) -> DataFrame:
         refresh.write_model(store, name, build[name](feeds[feed]))
-        incremental.record_loads(feeds[feed], store, f"{name}_loads")
+        loads = incremental.loads_of(feeds[feed])
+        incremental.record_loads(loads, store, f"{name}_loads")
+        return loads
 
-    refresh.run_together({name: partial(write, name, feed) for name, feed in MODEL_FEEDS.items()})
+    loads = refresh.run_together({name: partial(write, name, feed) for name, feed in MODEL_FEEDS.items()})
     refresh.build_marts(spark, store)
-    refresh.run_together({feed: partial(incremental.record_loads, feeds[feed], store, f"marts_{feed}") for feed in FEEDS})
+    refresh.run_together({name: partial(incremental.record_loads, loads[name], store, f"marts_{feed}")
+                          for name, feed in MODEL_FEEDS.items()})
 
 
 def model_table(store: TableStore, name: str) -> incremental.MergedTable:
@@ -65,24 +68,33 @@ def update_tables(spark: SparkSession, store: TableStore, feeds: dict[str, DataF
     new = refresh.run_together({feed: partial(_new_rows, store, feeds[feed], feed) for feed in FEEDS})
     before = {name: model_table(store, name).read() for name in MODEL_FEEDS}
     before |= {name: store.read(name) for name in refresh.MART_TABLES}
+    rows_before = {name: _row_count(store, name) for name in TABLE_KEYS}
     # The keys of the new rows that the models held before; all their other keys are new.
     known = refresh.run_together({name: partial(incremental.shared_keys, before[name], new[feed], TABLE_KEYS[name])
                                   for name, feed in MODEL_FEEDS.items()})
     merge = {"dim_customers": incremental.merge_customer_loads, "dim_products": incremental.merge_product_loads,
              "fact_orders": incremental.merge_order_loads}
-    after = refresh.run_together({name: partial(merge[name], spark, store, feeds[feed])
-                                  for name, feed in MODEL_FEEDS.items()})
+    # Parts that wait from earlier runs may share more keys with their table.
+    after = refresh.run_together({
+        name: partial(merge[name], spark, store, feeds[feed], None if rows_before[name] is None else known[name])
+        for name, feed in MODEL_FEEDS.items()})
     if not all(rows.isEmpty() for rows in new.values()):
         _update_marts(store, feeds["order_feed"].join(known["fact_orders"], "order_id", "left_semi"), new, after)
         for feed, rows in new.items():
             incremental.record_loads(rows, store, f"marts_{feed}")
     after |= {name: store.read(name) for name in refresh.MART_TABLES}
     changes = refresh.run_together({
-        name: partial(count_changes, before[name], after[name], key, known.get(name)) for name, key in TABLE_KEYS.items()})
+        name: partial(count_changes, before[name], after[name], key, known.get(name), rows_before[name], _row_count(store, name))
+        for name, key in TABLE_KEYS.items()})
     return spark.createDataFrame([(name, *counts) for name, counts in changes.items()],
                                  "table_name string, inserted long, updated long, deleted long, unchanged long")
 
 
+def _row_count(store: TableStore, name: str) -> int | None:
+    """The rows of a table as noted when it was stored, or None if loads came since."""
+    return model_table(store, name).row_count() if name in MODEL_FEEDS else store.current_version(name)["row_count"]
+
+
 def _new_rows(store: TableStore, rows: DataFrame, feed: str) -> DataFrame:
     """The ids and dates in the loads of a feed that the marts have not taken in yet."""
     return stored(incremental.new_loads(rows, store, f"marts_{feed}").select(*FEEDS[feed], "ingested_at"), f"new-{feed}")
@@ -122,12 +134,15 @@ def _update_marts(store: TableStore, known_orders: DataFrame, new: dict[str, Dat
                            marts.grade_customers, "dim_customers")})
 
 
-def count_changes(before: DataFrame, after: DataFrame, key: str, touched: DataFrame | None = None) -> tuple:
+def count_changes(before: DataFrame, after: DataFrame, key: str, touched: DataFrame | None = None,
+                  total: int | None = None, now: int | None = None) -> tuple:
     """How many keys were inserted, updated, deleted and left unchanged.
 
     With ``touched``, only those of the earlier keys are compared; all others count as unchanged.
+    ``total`` and ``now`` are the rows before and after, counted here if not known.
     """
-    total, now = before.count(), after.agg(F.count(key)).first()[0]
+    total = before.count() if total is None else total
+    now = after.agg(F.count(key)).first()[0] if now is None else now
     if touched is not None:
         before, after = (rows.join(touched, key, "left_semi") for rows in (before, after))
     old = before.select(F.col(key).alias("old_key"), F.struct(*sorted(before.columns)).alias("old"))

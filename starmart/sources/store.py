@@ -224,7 +224,8 @@ class TableStore:
         df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
         # The schema is given because a write without rows leaves no file to take it from.
         written = self.spark.read.schema(df.schema).parquet(path)
-        rows = self._validate(written.drop(part_col), name, key)
+        if key:
+            self._validate(written.drop(part_col), name, key)
         # One row per partition value: the partition column comes from folder names.
         counts = {str(r[0]): r[1] for r in written.groupBy(part_col).count().collect()}
         new_manifest = {p: entry for p, entry in manifest.items() if p not in replaced}
@@ -234,7 +235,7 @@ class TableStore:
         self._commit(name, version, run_id, total,
                      extra={"part_col": part_col, "manifest": json.dumps(new_manifest),
                             "schema": schema})
-        return rows
+        return sum(counts.values())
 
     def register_external(self, name: str, path: str, run_id: str | None = None) -> int:
         """Make Parquet data that already exists at ``path`` the table's current version.

@@ -176,6 +176,29 @@ def test_update_finishes_marts_that_an_interrupted_one_left(spark, tmp_path):
         assert _same(store.read(name), full.read(name)), name
 
 
+def test_update_compares_each_models_keys_once(spark, tmp_path, monkeypatch):
+    feeds = read_staging(spark, sf_dir("sf0.001"))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    updates.build_tables(spark, store, {name: feed.where("ingested_at < '2024-06-01'") for name, feed in feeds.items()})
+    compared, find = [], incremental.shared_keys
+    monkeypatch.setattr(incremental, "shared_keys", lambda stored, new, key: compared.append(key) or find(stored, new, key))
+    updates.update_tables(spark, store, feeds)
+    assert sorted(compared) == ["customer_id", "order_id", "product_id"]
+
+
+def test_update_folds_in_rows_that_waited_since_an_earlier_one(spark, tmp_path):
+    feeds = read_staging(spark, sf_dir("sf0.001"))
+    store, full = TableStore(spark, str(tmp_path / "wh")), TableStore(spark, str(tmp_path / "full"))
+    updates.build_tables(spark, store, {name: feed.where("ingested_at < '2024-06-01'") for name, feed in feeds.items()})
+    updates.update_tables(spark, store, {name: feed.where("ingested_at < '2024-06-12'") for name, feed in feeds.items()})
+    assert updates.model_table(store, "fact_orders").row_count() is None
+    updates.update_tables(spark, store, feeds)
+    updates.build_tables(spark, full, feeds)
+    for name in updates.TABLE_KEYS:
+        now = updates.model_table(store, name).read() if name in updates.MODEL_FEEDS else store.read(name)
+        assert _same(now, full.read(name)), name
+
+
 def test_folding_does_not_move_stored_rows(spark, tmp_path, monkeypatch):
     def orders(first, last, time):
         # Made-up orders, one per number.
